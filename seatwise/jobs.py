@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise import settings
-from seatwise.plans import analytics
+from seatwise.operators import scd
+from seatwise.plans import analytics, files, maintenance, requests
+from seatwise.plans.maintenance import Maintenance
 from seatwise.plans.model import WorkforceModel
 from seatwise.sources.tables import RawTables
 
@@ -143,3 +145,138 @@ def seat_vacancy_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contractor_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.contractor_overlaps(_model(spark, data_dir))
+
+
+# inbox files -------------------------------------------------------------
+def route_inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load target and drop date of every listed inbox file."""
+    raw = RawTables(spark, data_dir)
+    return files.route_files(files.latest_listing(raw.inbox_files)).select(
+        "path", "inbox", "name", "target", "drop_date", "modification_time"
+    )
+
+
+def validate_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict per routed snapshot file."""
+    raw = RawTables(spark, data_dir)
+    return files.validate_snapshot_files(
+        files.latest_listing(raw.inbox_files), raw.erp_roster, raw.contractor_tracking, raw.excel_cross_reference
+    ).drop("drop_date")
+
+
+def latest_crossref_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One override record per position from the newest workbook drop."""
+    raw = RawTables(spark, data_dir)
+    return files.latest_crossref_overrides(files.latest_listing(raw.inbox_files), raw.excel_cross_reference)
+
+
+def positions_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position list with department cost centre and workbook overrides."""
+    raw = RawTables(spark, data_dir)
+    overrides = files.latest_crossref_overrides(files.latest_listing(raw.inbox_files), raw.excel_cross_reference)
+    return files.positions_with_overrides(raw.positions, raw.departments, overrides)
+
+
+# requests ----------------------------------------------------------------
+def validate_change_request_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return requests.validate_change_request_files(raw.inbox_files, raw.change_requests, raw.change_types)
+
+
+def validate_entity_request_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return requests.validate_entity_request_files(raw.inbox_files, raw.entity_requests)
+
+
+def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return requests.pending_requests(raw.change_requests, raw.entity_requests)
+
+
+def invalid_change_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return requests.invalid_change_types(raw.change_requests, raw.change_types)
+
+
+def _accepted_staged(m: WorkforceModel) -> DataFrame:
+    verdicts = requests.validate_change_request_files(m.raw.inbox_files, m.raw.change_requests, m.raw.change_types)
+    return requests.accepted_rows(m.stg_change_requests, verdicts)
+
+
+def change_request_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _model(spark, data_dir)
+    return requests.change_request_rule_check(
+        _accepted_staged(m), m.dim_position, m.dim_employee, m.raw.change_types, m.raw.change_reasons,
+        settings.REQUEST_AS_OF,
+    )
+
+
+def resolve_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _model(spark, data_dir)
+    return requests.resolve_request_keys(m.stg_change_requests, m.dim_position, m.dim_employee)
+
+
+def change_request_events(m: WorkforceModel, as_of=settings.REQUEST_AS_OF) -> DataFrame:
+    """Events of approved, rule-passing change requests of accepted files."""
+    staged = _accepted_staged(m)
+    checks = requests.change_request_rule_check(
+        staged, m.dim_position, m.dim_employee, m.raw.change_types, m.raw.change_reasons, as_of
+    )
+    keys = requests.resolve_request_keys(staged, m.dim_position, m.dim_employee)
+    return requests.apply_change_requests(staged, checks, keys, m.run_ts)
+
+
+def apply_change_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return change_request_events(_model(spark, data_dir))
+
+
+def pivot_entity_request_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.pivot_entity_request_fields(RawTables(spark, data_dir).entity_requests)
+
+
+# dimension maintenance ---------------------------------------------------
+def _maintenance(spark: SparkSession, data_dir: str) -> Maintenance:
+    return Maintenance(_model(spark, data_dir))
+
+
+def scd2_position_create(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _maintenance(spark, data_dir).positions(("CREATE",))[0]
+
+
+def scd2_position_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _maintenance(spark, data_dir).positions(("UPDATE",))[0]
+
+
+def scd2_position_deactivate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _maintenance(spark, data_dir).positions(("DEACTIVATE",))[0]
+
+
+def scd2_position_reactivate(spark: SparkSession, data_dir: str) -> DataFrame:
+    mt = _maintenance(spark, data_dir)
+    deactivated = mt.positions(("DEACTIVATE",))[0]
+    return mt.positions(("REACTIVATE",), start=deactivated)[0]
+
+
+def apply_entity_requests_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _maintenance(spark, data_dir).maintained_positions
+
+
+def apply_entity_requests_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _maintenance(spark, data_dir).maintained_employees
+
+
+def scd1_department_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _maintenance(spark, data_dir).departments()[0]
+
+
+def latest_closed_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scd.latest_closed_versions(_maintenance(spark, data_dir).maintained_positions)
+
+
+def entity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    mt = _maintenance(spark, data_dir)
+    return maintenance.entity_history(mt.maintained_positions, mt.maintained_employees)
+
+
+def position_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.position_as_of(_maintenance(spark, data_dir).maintained_positions, settings.POSITION_ON)
