@@ -8,13 +8,19 @@ publish tables write them below ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seatwise import settings
 from seatwise.operators import scd
-from seatwise.plans import analytics, files, maintenance, requests
+from seatwise.operators import browse
+from seatwise.plans import analytics, checks, files, maintenance, publish, requests
 from seatwise.plans.maintenance import Maintenance
 from seatwise.plans.model import WorkforceModel
+from seatwise.sources import sinks
+from seatwise.sources.store import TableStore
 from seatwise.sources.tables import RawTables
 
 
@@ -216,18 +222,8 @@ def resolve_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.resolve_request_keys(m.stg_change_requests, m.dim_position, m.dim_employee)
 
 
-def change_request_events(m: WorkforceModel, as_of=settings.REQUEST_AS_OF) -> DataFrame:
-    """Events of approved, rule-passing change requests of accepted files."""
-    staged = _accepted_staged(m)
-    checks = requests.change_request_rule_check(
-        staged, m.dim_position, m.dim_employee, m.raw.change_types, m.raw.change_reasons, as_of
-    )
-    keys = requests.resolve_request_keys(staged, m.dim_position, m.dim_employee)
-    return requests.apply_change_requests(staged, checks, keys, m.run_ts)
-
-
 def apply_change_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return change_request_events(_model(spark, data_dir))
+    return publish.change_request_events(_model(spark, data_dir), settings.REQUEST_AS_OF)
 
 
 def pivot_entity_request_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,3 +276,197 @@ def entity_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.position_as_of(_maintenance(spark, data_dir).maintained_positions, settings.POSITION_ON)
+
+
+# published builds and loads ----------------------------------------------
+def _store(spark: SparkSession, data_dir: str, namespace: str) -> TableStore:
+    return TableStore.for_inputs(spark, data_dir, namespace)
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full rebuild of the warehouse; returns the per-department measures."""
+    measures, _ = publish.build_warehouse(_model(spark, data_dir), _store(spark, data_dir, "warehouse"))
+    return measures
+
+
+def _built(spark: SparkSession, data_dir: str) -> TableStore:
+    return publish.build_warehouse(_model(spark, data_dir), _store(spark, data_dir, "warehouse"))[1]
+
+
+def gold_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven declarative data tests of a fresh build."""
+    return _built(spark, data_dir).read("gold_data_tests")
+
+
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _built(spark, data_dir)
+    return checks.check_unique_keys(b.read("dim_position"), b.read("dim_employee"), b.read("fact_position_occupancy_event"))
+
+
+def check_not_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _built(spark, data_dir)
+    return checks.check_not_null_keys(b.read("dim_position"), b.read("dim_employee"), b.read("fact_position_occupancy_event"))
+
+
+def check_interval_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _built(spark, data_dir)
+    return checks.check_interval_order(b.read("dim_position"), b.read("dim_employee"), b.read("bridge_position_occupancy"))
+
+
+def check_bridge_key_combination(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_bridge_key_combination(_built(spark, data_dir).read("bridge_position_occupancy"))
+
+
+def check_single_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    mt = _maintenance(spark, data_dir)
+    m = mt.model
+    return checks.check_single_current({
+        "dim_position": (m.dim_position, "position_id"),
+        "dim_employee": (m.dim_employee, "employee_id"),
+        "dim_position_maintained": (mt.maintained_positions, "position_id"),
+        "dim_employee_maintained": (mt.maintained_employees, "employee_id"),
+    })
+
+
+def check_no_version_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    mt = _maintenance(spark, data_dir)
+    return checks.check_no_version_overlap({
+        "dim_position": (mt.maintained_positions, "position_id"),
+        "dim_employee": (mt.maintained_employees, "employee_id"),
+    })
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _model(spark, data_dir)
+    return checks.check_relationships(
+        m.stg_hr_allocations, m.stg_erp_roster, m.dim_position, m.dim_employee, m.raw.positions, m.raw.departments
+    )
+
+
+def check_roster_id_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _model(spark, data_dir)
+    return checks.check_roster_id_format(m.stg_erp_roster, m.stg_hr_allocations)
+
+
+def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the bronze loads and the gold build were published and are
+    not empty."""
+    m = _model(spark, data_dir)
+    inbox = _store(spark, data_dir, "inbox")
+    publish.ingest_snapshot_inbox(m, inbox)
+    build = _built(spark, data_dir)
+    tables = [
+        ("erp_roster", inbox, "bronze_erp_roster"),
+        ("hr_allocations", None, None),
+        ("contractor_tracking", inbox, "bronze_contractor_tracking"),
+        ("dim_position", build, "dim_position"),
+        ("dim_employee", build, "dim_employee"),
+        ("bridge_position_occupancy", build, "bridge_position_occupancy"),
+        ("fact_position_occupancy_event", build, "fact_position_occupancy_event"),
+    ]
+    out = None
+    for name, store, stored in tables:
+        df = m.raw.hr_allocations if store is None else store.read(stored)
+        if df is None:
+            r = spark.createDataFrame([(name, False, None)], "table_name string, table_exists boolean, row_count bigint")
+        else:
+            r = df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+                F.lit(name).alias("table_name"), F.lit(True).alias("table_exists"), "row_count")
+        out = r if out is None else out.unionByName(r)
+    return out.withColumn("ok", F.col("table_exists") & F.coalesce(F.col("row_count") > 0, F.lit(False)))
+
+
+def ingest_snapshot_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the newest acceptable drop of every snapshot source; the ledger."""
+    return publish.ingest_snapshot_inbox(_model(spark, data_dir), _store(spark, data_dir, "inbox"))
+
+
+def latest_roster_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.latest_snapshot(_model(spark, data_dir), _store(spark, data_dir, "inbox"), "erp_roster")
+
+
+def latest_contractor_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.latest_snapshot(_model(spark, data_dir), _store(spark, data_dir, "inbox"), "contractor_tracking")
+
+
+def file_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disposition of every request file; writes the ledger and quarantine."""
+    raw = RawTables(spark, data_dir)
+    cv = requests.validate_change_request_files(raw.inbox_files, raw.change_requests, raw.change_types)
+    ev = requests.validate_entity_request_files(raw.inbox_files, raw.entity_requests)
+    store = _store(spark, data_dir, "requests")
+    ledger = store.publish("request_file_ledger", requests.file_disposition(cv, ev), partition_by=["disposition"])
+    store.publish("change_request_quarantine", requests.quarantine(raw.change_requests, cv))
+    store.publish("entity_request_quarantine", requests.quarantine(raw.entity_requests, ev))
+    return ledger.select("path", "disposition", "quarantined_rows", "errors")
+
+
+def dedupe_run_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run key per request file; recorded in the run-key ledger."""
+    raw = RawTables(spark, data_dir)
+    store = _store(spark, data_dir, "requests")
+    keys = files.run_keys(raw.inbox_files)
+    return store.publish("run_keys", requests.upsert_on(store.read("run_keys"), keys, "run_key"))
+
+
+def change_request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.change_request_intake(_model(spark, data_dir), _store(spark, data_dir, "requests"), settings.REQUEST_AS_OF)
+
+
+def entity_request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.entity_request_intake(_model(spark, data_dir), _store(spark, data_dir, "maintenance"))
+
+
+def fact_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, data_dir, f"fact-{uuid.uuid4().hex[:8]}")
+    return publish.fact_incremental_upsert(_model(spark, data_dir), store, settings.REQUEST_AS_OF)
+
+
+def change_request_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, data_dir, f"high-water-{uuid.uuid4().hex[:8]}")
+    return publish.change_request_high_water(_model(spark, data_dir), store, settings.HIGH_WATER_CUTOFF)
+
+
+# browsing and export -----------------------------------------------------
+def search_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    dim = _model(spark, data_dir).dim_position
+    keep = F.col("is_current") if settings.SEARCH_STATUS == "current" else ~F.col("is_current")
+    return browse.search(dim, ["position_id", "position_title"], settings.SEARCH_POSITIONS, keep, ["position_id"]).select(
+        "position_id", "position_sk", "position_title", "department_id", "cost_center",
+        "effective_start_date", "effective_end_date", "is_current",
+    )
+
+
+def search_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    dim = _model(spark, data_dir).dim_employee
+    keep = F.col("is_current") if settings.SEARCH_STATUS == "current" else ~F.col("is_current")
+    return browse.search(dim, ["employee_id", "employee_name"], settings.SEARCH_EMPLOYEES, keep, ["employee_id"]).select(
+        "employee_id", "employee_sk", "employee_name", "employee_type", "hire_date", "is_current"
+    )
+
+
+def search_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    dim = _model(spark, data_dir).dim_department
+    keep = F.col("is_active") if settings.SEARCH_STATUS == "current" else ~F.col("is_active")
+    return browse.search(dim, ["department_id", "department_name"], settings.SEARCH_DEPARTMENTS, keep, ["department_id"]).select(
+        "department_id", "department_name", "division", "is_active"
+    )
+
+
+def paginate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    dim = _model(spark, data_dir).dim_position.where("is_current")
+    order = ["position_id", "position_sk", "position_title", "department_id", "cost_center"]
+    return browse.paginate(dim.select(*order), order, settings.PAGE, settings.PAGE_SIZE).select("row_no", *order)
+
+
+def global_text_filter_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return browse.global_text_filter(_model(spark, data_dir).position_details, settings.GLOBAL_FILTER_TEXT)
+
+
+def export_position_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the detail model as JSON lines (a new export folder per run) and
+    return it."""
+    details = _model(spark, data_dir).position_details
+    store = _store(spark, data_dir, "exports")
+    folder = sinks.export_json_lines(details, store, "position_details")
+    return sinks.read_json_lines(spark, folder, details.schema)

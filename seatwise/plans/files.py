@@ -31,6 +31,11 @@ SNAPSHOT_PATTERNS = {
     "contractor_tracking": r"^sharepoint_tracking_([0-9]{8}).*\.csv$",
     "excel_cross_reference": r"^excel_crossref_([0-9]{8}).*\.xlsx$",
 }
+#: The same snapshot sources when they arrive as Parquet files.
+PARQUET_PATTERNS = {
+    "erp_roster": r"^erp_roster_([0-9]{8}).*\.parquet$",
+    "contractor_tracking": r"^sharepoint_tracking_([0-9]{8}).*\.parquet$",
+}
 REQUEST_PATTERNS = {
     "change_requests": r"^CR-.*\.csv$",
     "entity_requests": r"^ENT-.*\.csv$",
@@ -53,7 +58,7 @@ def latest_listing(inbox_files: DataFrame) -> DataFrame:
     )
 
 
-def route_files(listing: DataFrame) -> DataFrame:
+def route_files(listing: DataFrame, patterns: dict[str, str] = SNAPSHOT_PATTERNS) -> DataFrame:
     """Load target and drop date of each listed file, from its name.
 
     Names that match no pattern (``.tmp``, ``readme``) get NULL target.
@@ -61,7 +66,7 @@ def route_files(listing: DataFrame) -> DataFrame:
     name = file_name(F.col("path"))
     target = F.lit(None).cast("string")
     drop = F.lit(None).cast("date")
-    for tgt, pattern in reversed(list(SNAPSHOT_PATTERNS.items())):
+    for tgt, pattern in reversed(list(patterns.items())):
         stamp_date = F.try_to_date(F.regexp_extract(name, pattern, 1), "yyyyMMdd")
         hit = name.rlike(pattern) & stamp_date.isNotNull()
         target = F.when(hit, F.lit(tgt)).otherwise(target)
@@ -83,12 +88,13 @@ def _sorted_errors(*conditions: tuple[Column, str]) -> Column:
 
 
 def validate_snapshot_files(
-    listing: DataFrame, roster: DataFrame, contractors: DataFrame, crossref: DataFrame
+    listing: DataFrame, roster: DataFrame, contractors: DataFrame, crossref: DataFrame,
+    patterns: dict[str, str] = SNAPSHOT_PATTERNS,
 ) -> DataFrame:
     """Verdict per routed snapshot file: empty, no rows, missing columns,
     duplicate key (the last two for CSV targets only)."""
-    routed = route_files(listing.where(F.col("inbox") == "snapshots")).where(
-        F.col("target").isin(*SNAPSHOT_PATTERNS)
+    routed = route_files(listing.where(F.col("inbox") == "snapshots"), patterns).where(
+        F.col("target").isin(*patterns)
     )
 
     def keyed_stats(df: DataFrame, key: str | None, target: str) -> DataFrame:
@@ -130,14 +136,14 @@ def validate_snapshot_files(
     )
 
 
-def snapshot_ledger(listing: DataFrame, verdicts: DataFrame) -> DataFrame:
+def snapshot_ledger(listing: DataFrame, verdicts: DataFrame, patterns: dict[str, str] = SNAPSHOT_PATTERNS) -> DataFrame:
     """Disposition of every snapshot file: loaded, superseded, rejected or
     ignored. Per target, all accepted files of the newest accepted drop load."""
-    snaps = route_files(listing.where(F.col("inbox") == "snapshots")).select("path", "target", "drop_date")
+    snaps = route_files(listing.where(F.col("inbox") == "snapshots"), patterns).select("path", "target", "drop_date")
     newest = verdicts.where("accepted").groupBy(F.col("target").alias("t")).agg(F.max("drop_date").alias("newest"))
     v = verdicts.select(F.col("path").alias("vp"), "accepted", F.col("errors").alias("verr"))
     j = snaps.join(v, F.col("path") == F.col("vp"), "left").join(newest, F.col("target") == F.col("t"), "left")
-    routed = F.col("target").isin(*SNAPSHOT_PATTERNS)
+    routed = F.col("target").isin(*patterns)
     status = (
         F.when(~F.coalesce(routed, F.lit(False)), F.lit("ignored"))
         .when(~F.col("accepted"), F.lit("rejected"))

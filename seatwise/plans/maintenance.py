@@ -63,17 +63,13 @@ class Maintenance:
     def maintained_employees(self) -> DataFrame:
         return self.employees()[0]
 
-    def outcomes(self) -> DataFrame:
+    def statuses(self, results: DataFrame) -> DataFrame:
         """Per distinct trimmed request id: invalid_file, pending, applied or
-        no_change."""
-        results = (
-            self.positions()[1]
-            .unionByName(self.employees()[1])
-            .unionByName(self.departments()[1])
-            .groupBy("request_id")
-            .agg(F.max(F.col("outcome") == "applied").alias("applied"))
+        no_change, given each applied request's replay outcome."""
+        applied = results.groupBy("request_id").agg(F.max(F.col("outcome") == "applied").alias("applied"))
+        f = self.folded.join(applied, self.folded["request_id"].eqNullSafe(applied["request_id"]), "left").drop(
+            applied["request_id"]
         )
-        f = self.folded.join(results, self.folded["request_id"].eqNullSafe(results["request_id"]), "left").drop(results["request_id"])
         status = (
             F.when(~F.col("file_ok"), F.lit("invalid_file"))
             .when(~F.col("approved"), F.lit("pending"))
@@ -82,6 +78,11 @@ class Maintenance:
         )
         return f.select("request_id", "entity_type", "operation", status.alias("status"))
 
+    def outcomes(self) -> DataFrame:
+        return self.statuses(
+            self.positions()[1].unionByName(self.employees()[1]).unionByName(self.departments()[1])
+        )
+
 
 def entity_history(positions: DataFrame, employees: DataFrame) -> DataFrame:
     """All versions of positions and employees in date order, labelled."""

@@ -88,5 +88,52 @@ class TableStore:
         if stored is None:
             merged = batch
         else:
-            merged = stored.join(batch.select(key).distinct(), on=key, how="left_anti").unionByName(batch)
+            keys = batch.select(F.col(key).alias("_k")).distinct()
+            kept = stored.join(keys, F.col(key).eqNullSafe(F.col("_k")), "left_anti")
+            merged = kept.unionByName(batch)
         return self.publish(name, merged)
+
+
+class AppendLog:
+    """An append-only table written in batches, safe to retry.
+
+    Each batch goes to a fresh folder and is then committed in the log's
+    commit list; a batch id committed once is never written again, so a
+    replayed micro-batch adds nothing and a failed attempt stays invisible.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.spark = spark
+        self.folder = f"{root.rstrip('/')}/{name}"
+        self._commits = f"{self.folder}/_commits"
+
+    def committed(self) -> DataFrame | None:
+        try:
+            return self.spark.read.json(self._commits, schema="batch string, path string")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    def has(self, batch: str) -> bool:
+        c = self.committed()
+        return c is not None and c.where(F.col("batch") == batch).limit(1).count() > 0
+
+    def append(self, batch: str, df: DataFrame) -> bool:
+        """Write ``df`` as batch ``batch``; False when already committed."""
+        if self.has(batch):
+            return False
+        path = f"{self.folder}/batch={batch}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        self.spark.createDataFrame([(batch, path)], "batch string, path string").coalesce(1).write.mode(
+            "append"
+        ).json(self._commits)
+        return True
+
+    def read(self, schema) -> DataFrame:
+        """All committed rows (empty with ``schema`` when nothing is committed)."""
+        c = self.committed()
+        paths = [] if c is None else [r["path"] for r in c.dropDuplicates(["batch"]).collect()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)

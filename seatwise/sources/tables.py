@@ -33,6 +33,13 @@ class RawTables:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    def replaced(self, **tables: DataFrame) -> "RawTables":
+        """The same extracts with some tables replaced (e.g. by the rows a
+        stream has received so far)."""
+        other = RawTables(self.spark, self.folder)
+        other.__dict__.update(tables)
+        return other
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
