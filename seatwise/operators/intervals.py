@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -153,6 +154,9 @@ def overlap_flags(
         .distinct()
         .withColumn("s", day_number(F.col("sd")))
         .withColumn("e", day_number(F.col("ed")))
+        # The distinct intervals feed every branch of the sweep; keeping them
+        # avoids re-reading and re-deduplicating the allocations per branch.
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     regular = keyed.where(F.col("s") <= F.col("e"))
     reversed_ = keyed.where(F.col("s") > F.col("e"))

@@ -19,10 +19,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "seatwise") -> SparkSession:
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "seatwise", extra: dict[str, str] | None = None
+) -> SparkSession:
     """A local session for tests and trials, with the recommended settings."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
-    for k, v in RECOMMENDED_CONF.items():
+    for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)
     builder = (
         builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
