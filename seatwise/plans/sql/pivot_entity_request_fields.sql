@@ -9,12 +9,12 @@ head AS (
     FROM (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY source_file, line_no) AS _o FROM rows) WHERE _o = 1
 ),
 per_field AS (
-    SELECT rid, f, arg_max(new_value, {{'s': source_file, 'l': line_no}}) AS v
+    SELECT rid, f, arg_max_null(new_value, {'s': source_file, 'l': line_no}) AS v
     FROM (SELECT *, trim(field_name, ' ') AS f FROM rows) WHERE f IS NOT NULL AND f <> '' GROUP BY rid, f
 ),
 folded AS (
     SELECT h.rid AS request_id, h.entity_type, h.operation, h.entity_id, h.effective_date, h.approved,
-           coalesce((SELECT map_from_entries(list({{'k': p.f, 'v': p.v}})) FROM per_field p WHERE p.rid IS NOT DISTINCT FROM h.rid), MAP {{}}::MAP(VARCHAR, VARCHAR)) AS fields
+           coalesce((SELECT map_from_entries(list({'k': p.f, 'v': p.v})) FROM per_field p WHERE p.rid IS NOT DISTINCT FROM h.rid), MAP {}::MAP(VARCHAR, VARCHAR)) AS fields
     FROM head h
 )
 SELECT * FROM folded

@@ -20,8 +20,9 @@ def run(spark, dim, reqs, ops=("CREATE", "UPDATE", "DEACTIVATE", "REACTIVATE")):
     r = spark.createDataFrame([(rid, "POSITION", op, eid, eff, fields) for rid, op, eid, eff, fields in reqs], REQ_SCHEMA)
     new_dim, outcomes = scd.replay_type2(scd.POSITION_SPEC, dim, r, ops)
     versions = sorted(
-        (v.position_id, v.position_title, v.effective_start_date, v.effective_end_date, v.is_current, v.source_system)
-        for v in new_dim.collect()
+        ((v.position_id, v.position_title, v.effective_start_date, v.effective_end_date, v.is_current, v.source_system)
+         for v in new_dim.collect()),
+        key=lambda t: tuple((x is not None, x) for x in t),
     )
     return versions, {o.request_id: o.outcome for o in outcomes.collect()}
 
