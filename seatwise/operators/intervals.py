@@ -145,8 +145,7 @@ def overlap_flags(
     coverage: a row overlaps iff some day of it is covered by two members.
     A row whose end precedes its start overlaps a regular row only when the
     regular row contains its whole reversed span, and two such rows never
-    overlap; these rare rows are matched to regular rows of their seat by an
-    equi-join on ``group`` with the containment test as join condition.
+    overlap; see :func:`_containment_pairs`.
     """
     keyed = (
         rows.select(F.col(group).alias("g"), F.col(member).alias("m"), F.col(start).alias("sd"), F.col(end).alias("ed"))
@@ -177,19 +176,8 @@ def overlap_flags(
         .select("g", "m", "sd", "ed")
     )
 
-    r = reversed_.select(
-        F.col("g").alias("rg"), F.col("m").alias("rm"), F.col("sd").alias("rsd"), F.col("ed").alias("red"),
-        F.col("s").alias("rs"), F.col("e").alias("re"),
-    )
-    pairs = regular.join(
-        r,
-        (F.col("g") == F.col("rg")) & (F.col("m") != F.col("rm")) & (F.col("s") <= F.col("re")) & (F.col("e") >= F.col("rs")),
-    ).select("g", "m", "sd", "ed", "rm", "rsd", "red")
-    flagged = (
-        regular_flags.unionByName(pairs.select("g", "m", "sd", "ed"))
-        .unionByName(pairs.select("g", F.col("rm").alias("m"), F.col("rsd").alias("sd"), F.col("red").alias("ed")))
-        .distinct()
-    )
+    contained = _containment_pairs(regular, reversed_)
+    flagged = regular_flags.unionByName(contained).distinct()
     return flagged.select(
         F.col("g").alias(group), F.col("m").alias(member), F.col("sd").alias(start), F.col("ed").alias(end),
         F.lit(True).alias("is_overlap"),
@@ -286,3 +274,89 @@ def overlapping_counts(queries: DataFrame, usable: DataFrame, key: str = "positi
     return queries.join(started, [key, "qe"], "left").join(ended, [key, "qs"], "left").withColumn(
         "overlapping", F.coalesce(F.col("starts"), F.lit(0)) - F.coalesce(F.col("ends"), F.lit(0))
     ).drop("starts", "ends")
+
+
+_TOP2_SCHEMA = "g string, day int, e1 int, m1 string, e2 int, m2 string"
+
+
+def _top2_by_day(df: DataFrame, day: str, value: str, largest: bool) -> DataFrame:
+    """Per (group, day): the best two values of distinct members (largest or
+    smallest), from a per-member reduction and a rank filter."""
+    agg = F.max if largest else F.min
+    per_member = df.groupBy("g", F.col(day).alias("day"), "m").agg(agg(value).alias("v"))
+    w = Window.partitionBy("g", "day").orderBy(F.col("v").desc() if largest else F.col("v").asc(), F.col("m"))
+    ranked = per_member.withColumn("r", F.row_number().over(w)).where(F.col("r") <= 2)
+    return ranked.groupBy("g", "day").agg(
+        F.max(F.when(F.col("r") == 1, F.col("v"))).alias("e1"), F.max(F.when(F.col("r") == 1, F.col("m"))).alias("m1"),
+        F.max(F.when(F.col("r") == 2, F.col("v"))).alias("e2"), F.max(F.when(F.col("r") == 2, F.col("m"))).alias("m2"),
+    )
+
+
+def _running_top2(days: DataFrame, largest: bool, forward: bool) -> DataFrame:
+    """Running best two values of distinct members over days, per group.
+
+    ``days`` has at most one row per (group, day) - it is bounded by the
+    number of distinct days, not by the number of intervals - so one
+    group's rows fit one task whatever the group's share of the data.
+    """
+    import pandas as pd
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("day", ascending=forward)
+        best: list[tuple[int, str]] = []
+        out = []
+        for row in pdf.itertuples(index=False):
+            cands = best + [(v, m) for v, m in ((row.e1, row.m1), (row.e2, row.m2)) if m is not None and not pd.isna(v)]
+            cands.sort(key=lambda t: (-t[0] if largest else t[0], t[1]))
+            best = []
+            for v, m in cands:
+                if all(m != bm for _, bm in best):
+                    best.append((int(v), m))
+                if len(best) == 2:
+                    break
+            b1 = best[0] if best else (None, None)
+            b2 = best[1] if len(best) > 1 else (None, None)
+            out.append((row.g, int(row.day), b1[0], b1[1], b2[0], b2[1]))
+        return pd.DataFrame(out, columns=["g", "day", "e1", "m1", "e2", "m2"])
+
+    return days.groupBy("g").applyInPandas(run, _TOP2_SCHEMA)
+
+
+def _containment_pairs(regular: DataFrame, reversed_: DataFrame) -> DataFrame:
+    """Overlap flags between reversed rows and the regular rows containing
+    their span ``[e, s]`` (different members, same group).
+
+    A reversed row ``[lo, hi]`` (its end ``lo`` before its start ``hi``) is
+    contained by a regular row of another member iff, among regular rows
+    starting on or before ``lo``, the greatest end of a member other than its
+    own reaches ``hi``: a running top-two of ends by distinct member over
+    start days, read at ``lo``. Symmetrically, a regular row ``[s, e]``
+    contains a reversed span of another member iff, among reversed rows with
+    ``lo >= s``, the smallest ``hi`` of another member is at most ``e``: a
+    running top-two of smallest ``hi`` over ``lo`` days, read at ``s``. Both
+    read-outs are equi-joins on (group, day).
+    """
+    rev = reversed_.select("g", "m", "sd", "ed", F.col("e").alias("lo"), F.col("s").alias("hi"))
+    # Regular starts, plus the reversed rows' read-out days as empty rows.
+    starts = _top2_by_day(regular, "s", "e", largest=True).unionByName(
+        rev.select("g", F.col("lo").alias("day")).distinct().select(
+            "g", "day", *[F.lit(None).cast(t).alias(c) for c, t in (("e1", "int"), ("m1", "string"), ("e2", "int"), ("m2", "string"))]
+        )
+    )
+    by_start = _running_top2(starts.groupBy("g", "day").agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in ("e1", "m1", "e2", "m2")]), largest=True, forward=True)
+    rev_hit = rev.join(by_start.withColumnRenamed("day", "lo"), ["g", "lo"]).where(
+        F.when(F.col("m1") != F.col("m"), F.col("e1") >= F.col("hi")).otherwise(F.coalesce(F.col("e2") >= F.col("hi"), F.lit(False)))
+    ).select("g", "m", "sd", "ed")
+
+    ends = _top2_by_day(rev, "lo", "hi", largest=False).unionByName(
+        regular.select("g", F.col("s").alias("day")).distinct().join(rev.select("g").distinct(), "g", "left_semi").select(
+            "g", "day", *[F.lit(None).cast(t).alias(c) for c, t in (("e1", "int"), ("m1", "string"), ("e2", "int"), ("m2", "string"))]
+        )
+    )
+    by_lo = _running_top2(ends.groupBy("g", "day").agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in ("e1", "m1", "e2", "m2")]), largest=False, forward=False)
+    reg_hit = regular.join(by_lo.withColumnRenamed("day", "s"), ["g", "s"]).where(
+        F.when(F.col("m1") != F.col("m"), F.col("e1") <= F.col("e")).otherwise(F.coalesce(F.col("e2") <= F.col("e"), F.lit(False)))
+    ).select("g", "m", "sd", "ed")
+    return rev_hit.unionByName(reg_hit)

@@ -22,6 +22,7 @@ import json
 from dataclasses import dataclass, field
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -290,7 +291,12 @@ def replay_type2(
         out += [{"_kind": "o", "request_id": rid, "outcome": res, **{c: None for c in cols}} for rid, res in outcome.items()]
         return pd.DataFrame(out, columns=out_names)
 
-    replayed = version_rows.unionByName(request_rows).groupBy("_key").applyInPandas(run, out_schema)
+    # Versions and outcomes both come from one replay; keep it so the
+    # Python replay runs once.
+    replayed = (
+        version_rows.unionByName(request_rows).groupBy("_key").applyInPandas(run, out_schema)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     new_dim = untouched.unionByName(replayed.where(F.col("_kind") == "v").select(*cols))
     outcomes = replayed.where(F.col("_kind") == "o").select("request_id", "outcome").unionByName(
         reqs.where(F.col("_key").isNull() | (F.col("_key") == "")).select("request_id", F.lit("no_change").alias("outcome"))

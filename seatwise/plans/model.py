@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,9 +97,11 @@ class WorkforceModel:
         model before the event fan-out: enough for every distinct measure."""
         slim_bridge = self.bridge.select("position_sk", "employee_sk", "is_overlap").distinct()
         core = warehouse.occupancy_core(self.dim_position, slim_bridge.withColumn("allocation_factor", F.lit(None)), self.dim_employee)
+        # Every measure aggregates these rows at least twice (headcount and
+        # seat measures); keeping them avoids re-running the overlap sweep.
         return core.select(
             "position_id", "position_title", "cost_center", "department_id", "employee_id", "employee_type", "is_overlap"
-        ).distinct()
+        ).distinct().persist(StorageLevel.MEMORY_AND_DISK)
 
     def measure_rows_by_event(self, column: str, expr=None) -> DataFrame:
         """Measure rows paired with the distinct event values of their seat.
