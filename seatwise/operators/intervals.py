@@ -337,6 +337,8 @@ def _containment_pairs(regular: DataFrame, reversed_: DataFrame) -> DataFrame:
     read-outs are equi-joins on (group, day).
     """
     rev = reversed_.select("g", "m", "sd", "ed", F.col("e").alias("lo"), F.col("s").alias("hi"))
+    # Only seats holding a reversed row can have such an overlap.
+    regular = regular.join(rev.select("g").distinct(), "g", "left_semi")
     # Regular starts, plus the reversed rows' read-out days as empty rows.
     starts = _top2_by_day(regular, "s", "e", largest=True).unionByName(
         rev.select("g", F.col("lo").alias("day")).distinct().select(
@@ -350,7 +352,7 @@ def _containment_pairs(regular: DataFrame, reversed_: DataFrame) -> DataFrame:
     ).select("g", "m", "sd", "ed")
 
     ends = _top2_by_day(rev, "lo", "hi", largest=False).unionByName(
-        regular.select("g", F.col("s").alias("day")).distinct().join(rev.select("g").distinct(), "g", "left_semi").select(
+        regular.select("g", F.col("s").alias("day")).distinct().select(
             "g", "day", *[F.lit(None).cast(t).alias(c) for c, t in (("e1", "int"), ("m1", "string"), ("e2", "int"), ("m2", "string"))]
         )
     )
