@@ -22,10 +22,17 @@ def measures_by_change_type(model: WorkforceModel) -> DataFrame:
     return seat_measures(model.measure_rows_by_event("change_type_sk"), ["change_type_sk"])
 
 
+def measures_over_time(model: WorkforceModel, grain: str = "month") -> DataFrame:
+    """Measures bucketed by ``grain`` (week, month, quarter, year) of the
+    seat's hire-event dates; NULL dates form their own bucket."""
+    column = f"{grain}_start"
+    rows = model.measure_rows_by_event(column, F.date_trunc(grain, "effective_date").cast("date"))
+    return seat_measures(rows, [column]).select(column, *MEASURES)
+
+
 def measures_by_month(model: WorkforceModel) -> DataFrame:
     """Measures bucketed by the month of the seat's hire events."""
-    rows = model.measure_rows_by_event("month_start", F.trunc("effective_date", "month"))
-    return seat_measures(rows, ["month_start"]).select("month_start", *MEASURES)
+    return measures_over_time(model, "month")
 
 
 def approx_headcount_by_department(model: WorkforceModel, rsd: float) -> DataFrame:
