@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import StorageLevel
@@ -53,7 +53,6 @@ class Type2Spec:
     create_effective_attr: str | None = None
     start: str = "effective_start_date"
     end: str = "effective_end_date"
-    extra: tuple[str, ...] = field(default=())
 
     @property
     def columns(self) -> list[str]:

@@ -109,8 +109,8 @@ def validate_snapshot_files(
         ).withColumn("stat_target", F.lit(target))
 
     stats = (
-        keyed_stats(roster, "employee_id", "erp_roster")
-        .unionByName(keyed_stats(contractors, "contractor_id", "contractor_tracking"))
+        keyed_stats(roster, SNAPSHOT_KEYS["erp_roster"], "erp_roster")
+        .unionByName(keyed_stats(contractors, SNAPSHOT_KEYS["contractor_tracking"], "contractor_tracking"))
         .unionByName(keyed_stats(crossref, None, "excel_cross_reference"))
     )
     joined = routed.join(

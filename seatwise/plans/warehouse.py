@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.functions import OPEN_END, date_text, event_key, open_end_date, surrogate_key
+from seatwise.functions import OPEN_END, event_key, open_end_date, surrogate_key
 from seatwise.operators.intervals import with_overlap_flag
 from seatwise.settings import POSITION_START
 
@@ -228,8 +228,3 @@ def dim_date(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
         F.quarter(d).alias("fiscal_quarter"),
         F.year(d).alias("fiscal_year"),
     )
-
-
-def date_sk_text(d: Column) -> Column:
-    """Calendar key text of a date (``yyyy-MM-dd``)."""
-    return date_text(d)

@@ -8,10 +8,13 @@ from pyspark.sql import SparkSession
 
 #: Settings every job assumes: UTC dates, adaptive execution with skew-join
 #: splitting (pooled seats hold a large share of all allocations), and no UI.
+#: On a cluster, also raise ``spark.sql.shuffle.partitions`` to a few times
+#: the core count and let adaptive execution coalesce to the advisory size.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
