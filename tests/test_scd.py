@@ -137,3 +137,29 @@ def test_department_type1_changes(spark):
     o = {r.request_id: r.outcome for r in outcomes.collect()}
     assert o["R5"] == o["R6"] == o["R7"] == "no_change"
     assert o["R1"] == o["R2"] == o["R3"] == o["R4"] == "applied"
+
+
+def test_employee_create_defaults_and_date_fields(spark):
+    dim = spark.createDataFrame(
+        [(scd._sk("E1", D(2020, 5, 1)), "E1", "Ann Lee", "INTERN", D(2020, 5, 1), None, D(2020, 5, 1), OPEN, True, "ERP")],
+        scd.EMPLOYEE_SPEC.schema(),
+    )
+    reqs = spark.createDataFrame([
+        ("R1", "EMPLOYEE", "CREATE", "", D(2026, 2, 1), {"employee_id": "E2"}),
+        ("R2", "EMPLOYEE", "UPDATE", "E1", D(2026, 3, 1), {"employee_type": "FULL-TIME", "termination_date": "2026-13-01"}),
+        ("R3", "EMPLOYEE", "UPDATE", "E1", D(2026, 4, 1), {"termination_date": "2026-12-31", "salary": "ignored"}),
+    ], REQ_SCHEMA)
+    new_dim, outcomes = scd.replay_type2(scd.EMPLOYEE_SPEC, dim, reqs)
+    rows = {(r.employee_id, r.effective_start_date): r for r in new_dim.collect()}
+    created = rows[("E2", D(2026, 2, 1))]
+    assert (created.employee_name, created.employee_type, created.hire_date, created.termination_date) == (
+        "", "FULL-TIME", D(2026, 2, 1), None)
+    assert created.employee_sk == scd._sk("E2", D(2026, 2, 1)) and created.is_current
+    assert rows[("E1", D(2020, 5, 1))].effective_end_date == D(2026, 2, 28)
+    mid = rows[("E1", D(2026, 3, 1))]
+    assert (mid.employee_type, mid.termination_date, mid.effective_end_date, mid.is_current) == (
+        "FULL-TIME", None, D(2026, 3, 31), False)
+    last = rows[("E1", D(2026, 4, 1))]
+    assert (last.employee_name, last.employee_type, last.termination_date, last.is_current) == (
+        "Ann Lee", "FULL-TIME", D(2026, 12, 31), True)
+    assert {o.outcome for o in outcomes.collect()} == {"applied"}
