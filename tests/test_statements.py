@@ -31,7 +31,9 @@ ODD = ["stg_erp_roster", "stg_hr_allocations", "stg_change_requests", "bridge_po
        "fact_position_occupancy_event", "measures_by_department", "vacant_positions", "double_fill_days",
        "contractor_overlaps", "validate_change_request_files", "validate_entity_request_files",
        "change_request_rule_check", "pivot_entity_request_fields", "ingest_snapshot_inbox",
-       "latest_crossref_overrides", "positions_with_overrides", "pending_requests", "change_request_high_water"]
+       "latest_crossref_overrides", "positions_with_overrides", "pending_requests", "change_request_high_water",
+       "scd2_position_create", "scd2_position_update", "scd2_position_deactivate", "scd2_position_reactivate",
+       "scd1_department_changes", "apply_change_requests", "route_inbox_files", "dedupe_run_keys"]
 
 
 @pytest.mark.parametrize("name", ODD)
