@@ -305,8 +305,13 @@ def replay_type2(
 
 def latest_closed_versions(dim: DataFrame, spec: Type2Spec = POSITION_SPEC) -> DataFrame:
     """Per entity, its most recently closed version (greatest end, then
-    greatest start, then smallest surrogate key)."""
-    w = Window.partitionBy(spec.natural_key).orderBy(F.col(spec.end).desc(), F.col(spec.start).desc(), F.col(spec.sk).asc())
+    greatest start, then smallest surrogate key). Conflicting initial
+    versions share all three, so the smallest tie-break attributes (NULLs
+    first) decide, as when the replay carries attributes forward."""
+    w = Window.partitionBy(spec.natural_key).orderBy(
+        F.col(spec.end).desc(), F.col(spec.start).desc(), F.col(spec.sk).asc(),
+        *[F.col(c).asc_nulls_first() for c in spec.tie_break],
+    )
     closed = dim.where(~F.col("is_current"))
     return closed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
