@@ -34,10 +34,12 @@ class Maintenance:
             rows.join(accepted_files, "source_file", "left_anti")
             .select(trim_spaces("request_id").alias("b_rid"))
             .distinct()
+            .withColumn("_in_bad_file", F.lit(True))
         )
         pivot = rq.pivot_entity_request_fields(rows)
+        # The marker, not the key, tells a match: the key may itself be NULL.
         return pivot.join(in_bad, F.col("request_id").eqNullSafe(F.col("b_rid")), "left").select(
-            pivot["*"], F.col("b_rid").isNull().alias("file_ok")
+            pivot["*"], F.col("_in_bad_file").isNull().alias("file_ok")
         )
 
     @cached_property
