@@ -97,7 +97,8 @@ def entity_history(positions: DataFrame, employees: DataFrame) -> DataFrame:
         F.col("employee_name").alias("title"), "effective_start_date", "effective_end_date", "is_current",
     )
     w = Window.partitionBy("entity_type", "entity_id").orderBy(
-        F.col("effective_start_date").asc_nulls_first(), F.col("sk").asc_nulls_first()
+        F.col("effective_start_date").asc_nulls_first(), F.col("sk").asc_nulls_first(),
+        F.col("title").asc_nulls_first(), F.col("effective_end_date").asc_nulls_first(),
     )
     return p.unionByName(e).select(
         "entity_type", "entity_id", "sk", "title", "effective_start_date", "effective_end_date",
