@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm import packing, storage, token_files
+from seatwise.llm import packing, quality_rules, storage, token_files
 
 
 def _tokenizer(name: str) -> str:
@@ -38,3 +38,9 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), path)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text measures of every document and whether it passes the quality rules."""
+    return quality_rules.judge(_table(spark, data_dir, "documents")).select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
