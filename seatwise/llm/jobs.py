@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm import packing, quality_rules, storage, token_files
+from seatwise.llm import minmax_dedup, packing, quality_rules, storage, token_files
 
 
 def _tokenizer(name: str) -> str:
@@ -44,3 +44,8 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text measures of every document and whether it passes the quality rules."""
     return quality_rules.judge(_table(spark, data_dir, "documents")).select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near copies that every document belongs to."""
+    return minmax_dedup.near_duplicates(_table(spark, data_dir, "documents"))
