@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm import minmax_dedup, packing, quality_rules, storage, token_files
+from seatwise.llm import bloom_lm, minmax_dedup, packing, quality_rules, storage, token_files
 
 
 def _tokenizer(name: str) -> str:
@@ -49,3 +49,9 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near copies that every document belongs to."""
     return minmax_dedup.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document; one in ten is held out."""
+    training = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
+    return bloom_lm.score_texts(_table(spark, data_dir, "documents"), training)
