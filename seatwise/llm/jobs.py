@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm import bloom_lm, minmax_dedup, packing, quality_rules, storage, token_files
+from seatwise.llm import bloom_lm, embedding_dedup, minmax_dedup, packing, quality_rules, storage, token_files
 
 
 def _tokenizer(name: str) -> str:
@@ -55,3 +55,8 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model score of every document; one in ten is held out."""
     training = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
     return bloom_lm.score_texts(_table(spark, data_dir, "documents"), training)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every embedding among those of its label."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
