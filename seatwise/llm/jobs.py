@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm import bloom_lm, embedding_dedup, minmax_dedup, packing, quality_rules, storage, token_files
+from seatwise.llm import (
+    bloom_lm, embedding_dedup, minmax_dedup, packing, quality_model, quality_rules, storage, token_files,
+)
 
 
 def _tokenizer(name: str) -> str:
@@ -60,3 +62,25 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and group of every embedding among those of its label."""
     return embedding_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+#: Documents below this chance of being good count as bad.
+GOOD_FROM = 0.3
+
+
+def quality_column(spark: SparkSession, documents: DataFrame, data_dir: str) -> Column:
+    """Quality score for rows of ``documents``, learned from the labels of the
+    four fifths of them that are not held out."""
+    training = F.crc32(F.col("doc_id").cast("string")) % 5 != 0
+    labels = _table(spark, data_dir, "labels").where(training).select("doc_id", F.col("quality").alias("label"))
+    model = quality_model.fit(documents, labels, ("n_chars",))
+    return quality_model.quality(model, F.col("text"), F.col("n_chars"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score and prediction for every document; one in five is held
+    out from training."""
+    documents = _table(spark, data_dir, "documents")
+    scored = documents.select("doc_id", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"),
+                              quality_column(spark, documents, data_dir).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
