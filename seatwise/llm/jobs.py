@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.llm import (
-    bloom_lm, embedding_dedup, minmax_dedup, packing, quality_model, quality_rules, storage, token_files,
+    bloom_lm, embedding_dedup, minmax_dedup, packing, quality_model, quality_rules, repeated_spans, storage,
+    token_files,
 )
 
 
@@ -84,3 +85,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = documents.select("doc_id", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"),
                               quality_column(spark, documents, data_dir).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that earlier documents have."""
+    return repeated_spans.drop_repeated_spans(_table(spark, data_dir, "documents")).select(
+        "row.doc_id", "text", "removed_words")
