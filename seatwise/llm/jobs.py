@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.llm import (
-    bloom_lm, embedding_dedup, minmax_dedup, packing, quality_model, quality_rules, repeated_spans, storage,
-    token_files,
+    bloom_lm, embedding_dedup, merge_pieces, minmax_dedup, packing, quality_model, quality_rules, repeated_spans,
+    storage, token_files,
 )
 
 
@@ -91,3 +91,15 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that earlier documents have."""
     return repeated_spans.drop_repeated_spans(_table(spark, data_dir, "documents")).select(
         "row.doc_id", "text", "removed_words")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with a merge-type piece model and decode it
+    again; checksums of the ids and of the decoded text."""
+    model = _tokenizer("piece_bpe_32k.model")
+    encoded = _table(spark, data_dir, "documents").select("doc_id", merge_pieces.encode_pieces(F.col("text"), model).alias("ids"))
+    decoded = encoded.withColumn("decoded", merge_pieces.decode_pieces(F.col("ids"), model))
+    return decoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
