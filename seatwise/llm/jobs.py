@@ -19,7 +19,8 @@ from seatwise.llm import (
 )
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer(name: str) -> str:
+    """Path of a tokenizer file."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -30,7 +31,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 ids: where each
     piece lies, and a checksum of its ids."""
-    pieces = packing.pack_documents(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    pieces = packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
@@ -38,7 +39,7 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, read these back, and return each
     document's place and a checksum of its ids."""
     path = storage.new_path(spark, "token-files")
-    token_files.write_token_files(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), path)
+    token_files.write_token_files(_table(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"), path)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -96,7 +97,7 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with a merge-type piece model and decode it
     again; checksums of the ids and of the decoded text."""
-    model = _tokenizer("piece_bpe_32k.model")
+    model = tokenizer("piece_bpe_32k.model")
     encoded = _table(spark, data_dir, "documents").select("doc_id", merge_pieces.encode_pieces(F.col("text"), model).alias("ids"))
     decoded = encoded.withColumn("decoded", merge_pieces.decode_pieces(F.col("ids"), model))
     return decoded.select(

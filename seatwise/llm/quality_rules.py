@@ -8,6 +8,7 @@ only if it holds a word.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,102 +31,126 @@ class Rule:
     """A text passes if the measure lies between the bounds, these included."""
 
     name: str
-    measure: str  #: SQL expression over the columns that ``_measured`` makes
+    measure: str  #: a field that ``_measures`` makes
+    per: str | None = None  #: another one to divide it by
     low: float | None = None
     high: float | None = None
 
+    def passes(self, measures: Column) -> Column:
+        value = measures[self.measure] if self.per is None else F.try_divide(measures[self.measure], measures[self.per])
+        passed = F.lit(True)
+        if self.low is not None:
+            passed = passed & (value >= self.low)
+        if self.high is not None:
+            passed = passed & (value <= self.high)
+        return F.coalesce(passed, F.lit(False))
+
 
 #: Base rules decide first; they have a column of their own in the result.
 BASE_RULES = (
     Rule("length", "n_words", low=50),
-    Rule("repeated_words", "100 * n_repeat_words - 50 * n_words", high=0),
+    Rule("repeated_words", "n_repeat_words", per="n_words", high=0.5),
 )
 RULES = (
-    Rule("word_length", "try_divide(word_chars, n_words)", low=2.5, high=12),
-    Rule("symbols", "try_divide(n_symbols, n_words)", high=0.1),
+    Rule("word_length", "word_chars", per="n_words", low=2.5, high=12),
+    Rule("symbols", "n_symbols", per="n_words", high=0.1),
     Rule("stop_words", "n_stop_words", low=2),
-    Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", high=0.5),
-    Rule("bullet_lines", "try_divide(n_bullet_lines, n_lines)", high=0.9),
-    Rule("cut_lines", "try_divide(n_cut_lines, n_lines)", high=0.3),
-    Rule("capitals", "try_divide(n_capitals, word_chars)", high=0.4),
+    Rule("repeated_lines", "n_dup_lines", per="n_lines", high=0.5),
+    Rule("bullet_lines", "n_bullet_lines", per="n_lines", high=0.9),
+    Rule("cut_lines", "n_cut_lines", per="n_lines", high=0.3),
+    Rule("capitals", "n_capitals", per="word_chars", high=0.4),
 )
 
 
-def _passes(rule: Rule) -> Column:
-    value = F.expr(rule.measure)
-    checks = [value >= rule.low] if rule.low is not None else []
-    checks += [value <= rule.high] if rule.high is not None else []
-    return checks[0] if len(checks) == 1 else checks[0] & checks[1]
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, wherever the optimizer may
+    move the whole expression."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _size(array: Column) -> Column:
+    return F.size(array).cast("bigint")
 
 
-def _all_pass(rules: tuple[Rule, ...]) -> Column:
-    passed = F.lit(True)
-    for rule in rules:
-        passed = passed & F.coalesce(_passes(rule), F.lit(False))
-    return passed
+def _removed(text: Column, characters: str) -> Column:
+    return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("bigint")
 
 
-def _without(text: str, characters: str) -> Column:
-    return F.translate(F.col(text), characters, "")
+def _windows(hashes: Column) -> Column:
+    """Hash and place of each window of three words, in order of the hash."""
+    return F.sort_array(F.transform(
+        F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))),
+        lambda h, i: F.struct(F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)).alias("h"), i.alias("i"))))
 
 
-def _repeated_window_words(grams: str) -> Column:
+def _repeated_words(windows: Column) -> Column:
     """Words inside windows that occur twice or more.
 
-    The windows' hashes are sorted together with their positions, so equal
-    windows are neighbours; the positions found are then read in order, and
-    each adds the words that the next one does not cover.
+    Equal windows are neighbours in ``windows``. The places found are then read
+    in order, and each adds the words that the one before it does not cover.
     """
-    found = F.expr(f"""
-        sort_array(transform(
-            filter({grams}, (x, i) -> x.h = get({grams}, i - 1).h or x.h = get({grams}, i + 1).h),
-            x -> x.i))""")
+    found = F.sort_array(F.transform(F.filter(
+        windows, lambda x, k: F.coalesce(x["h"] == F.get(windows, k - 1)["h"], F.lit(False))
+        | F.coalesce(x["h"] == F.get(windows, k + 1)["h"], F.lit(False))), lambda x: x["i"]))
     return F.aggregate(
         found, F.struct(F.lit(0).cast("bigint").alias("words"), F.lit(-3).alias("last")),
         lambda s, i: F.struct((s["words"] + F.least(F.lit(3), i - s["last"])).alias("words"), i.alias("last")),
         lambda s: s["words"])
 
 
-def _measured(documents: DataFrame, text_column: str) -> DataFrame:
-    """One row per document: the whole input row as ``row``, and measures."""
-    df = documents.select(F.struct("*").alias("row"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    df = df.select(
-        "row", "text",
-        F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("words"),
-        F.filter(F.split("text", "\n"), lambda x: F.translate(x, SPACES, "") != "").alias("lines"),
-        F.length(_without("text", SPACES)).cast("bigint").alias("word_chars"),
-        (F.length("text") - F.length(_without("text", SYMBOLS))).cast("bigint").alias("n_symbols"),
-        (F.length("text") - F.length(F.regexp_replace("text", r"\p{Lu}+", ""))).alias("n_capitals"),
-    )
-    df = df.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-    df = df.withColumn("grams", F.expr("""
-        sort_array(transform(slice(hashes, 1, greatest(size(hashes) - 2, 0)),
-                             (h, i) -> struct(xxhash64(h, hashes[i + 1], hashes[i + 2]) as h, i as i)))"""))
+def _of_words(words: Column) -> Column:
     stops = F.array(*(F.lit(w) for s in STOP_WORDS for w in (s, s.capitalize())))
-    return df.select(
-        "row", "word_chars", "n_symbols", "n_capitals",
-        F.size("words").cast("bigint").alias("n_words"),
-        F.size("lines").cast("bigint").alias("n_lines"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
-        F.size(F.filter("lines", lambda x: x.rlike(r"^\s*[-*•]"))).alias("n_bullet_lines"),
-        F.size(F.filter("lines", lambda x: x.rlike(r"(\.\.\.|…)\s*$"))).alias("n_cut_lines"),
-        F.size(F.array_intersect("words", stops)).alias("n_stop_words"),
-        _repeated_window_words("grams").alias("n_repeat_words"),
-    )
+    repeated = _using(F.transform(words, lambda w: F.xxhash64(w)), lambda h: _using(_windows(h), _repeated_words))
+    return F.struct(_size(words).alias("n"), _size(F.array_intersect(words, stops)).alias("stops"), repeated.alias("repeated"))
+
+
+def _of_lines(lines: Column) -> Column:
+    return F.struct(
+        _size(lines).alias("n"), (_size(lines) - _size(F.array_distinct(lines))).alias("repeated"),
+        _size(F.filter(lines, lambda x: x.rlike(r"^\s*[-*•]"))).alias("bullets"),
+        _size(F.filter(lines, lambda x: x.rlike(r"(\.\.\.|…)\s*$"))).alias("cut"))
+
+
+def _measures(text: Column) -> Column:
+    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    lines = F.filter(F.split(text, "\n"), lambda x: F.translate(x, SPACES, "") != "")
+    return _using(F.struct(_using(words, _of_words).alias("w"), _using(lines, _of_lines).alias("l")), lambda m: F.struct(
+        m["w"]["n"].alias("n_words"), (F.length(text) - _removed(text, SPACES)).alias("word_chars"),
+        _removed(text, SYMBOLS).alias("n_symbols"),
+        (F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}+", ""))).alias("n_capitals"),
+        m["w"]["stops"].alias("n_stop_words"), m["w"]["repeated"].alias("n_repeat_words"),
+        m["l"]["n"].alias("n_lines"), m["l"]["repeated"].alias("n_dup_lines"),
+        m["l"]["bullets"].alias("n_bullet_lines"), m["l"]["cut"].alias("n_cut_lines")))
+
+
+def verdict(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """Measures and verdict of a text as one struct.
+
+    Its fields are the measures that rules can name, ``base_failed`` (a base
+    rule failed) and ``kept`` (no rule failed). A missing text has no words
+    and fails the base rules.
+    """
+    def judged(m: Column) -> Column:
+        base, rest = F.lit(True), F.lit(True)
+        for rule in BASE_RULES:
+            base = base & rule.passes(m)
+        for rule in rules:
+            rest = rest & rule.passes(m)
+        return F.struct(m.alias("measures"), (~base).alias("base_failed"), (base & rest).alias("kept"))
+
+    return _using(_measures(F.coalesce(text, F.lit(""))), judged)
 
 
 def judge(documents: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Measures and verdict of every document.
 
     Returns ``row`` (the input row as a struct, so its column names cannot
-    clash), the measures, ``base_failed`` (a base rule failed) and ``kept``
-    (no rule failed). A missing text has no words and fails the base rules;
-    repeated rows get equal verdicts; an empty table gives an empty result.
+    clash), the measures, ``base_failed`` and ``kept``, one row per input row.
     """
-    judged = _measured(documents, text_column).withColumn("base_failed", ~_all_pass(BASE_RULES))
-    return judged.withColumn("kept", ~F.col("base_failed") & _all_pass(rules))
+    return documents.select(F.struct("*").alias("row"), verdict(F.col(text_column), rules).alias("v")).select(
+        "row", "v.measures.*", "v.base_failed", "v.kept")
 
 
-def keep_good(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """The documents that pass every rule, with their own columns."""
-    return judge(documents, text_column).where("kept").select("row.*")
+def keep_good(documents: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The documents that pass every rule."""
+    return documents.where(verdict(F.col(text_column), rules)["kept"])
