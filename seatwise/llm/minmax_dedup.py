@@ -11,8 +11,9 @@ Work stays in proportion to the corpus in spite of large groups of copies:
 * texts with equal sets form one class, which takes part once;
 * in each band, members are compared with one member that a hash picks, a
   different one from band to band, instead of with each other;
-* pairs that share a band but are still in different components after that
-  are then all compared, so that no link between components is lost.
+* members that share a band but are still in different components after that
+  are then all compared, so that no link between components is lost. Blocks of
+  them are compared inside tasks, and one link per pair of components leaves.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ SHARED, OF = 75, 100
 #: shares a band with a chance of 99.999 %.
 HASHES, BANDS = 60, 30
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Documents on each side of a task that compares all of them.
+BLOCK = 4096
 #: Hash values handled at once; they stay in the processor's cache.
 _SCAN_BYTES = 1 << 20
 
@@ -119,6 +122,38 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         OF * both >= SHARED * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
 
 
+def _links_between(table: pa.Table) -> pa.Table:
+    """A link for each pair of components that has one between the two sides
+    of a cell, or within its only side."""
+    docs, component = table.column("doc").to_numpy(), table.column("c").to_numpy()
+    sets = table.column("set").combine_chunks()
+    sizes = np.diff(sets.offsets.to_numpy())
+    row = np.repeat(np.arange(len(docs)), sizes)
+    _, column, shared = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    often = shared > 1  # others are in one set only
+    column, row = (np.cumsum(often) - 1)[column[often[column]]], row[often[column]]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    second = table.column("second").to_numpy()
+    left, right = np.flatnonzero(~second), np.flatnonzero(second if second.any() else ~second)
+    both = np.zeros((len(left), len(right)), np.float32)
+    columns = int(often.sum())
+    width = min(columns, max(64, (16 << 20) // len(docs)))  # held at once as a dense matrix
+    for at in range(0, columns, width or 1):
+        part = slice(*np.searchsorted(column, (at, at + width)))
+        has = np.zeros((len(docs), width), np.float32)
+        has[row[part], column[part] - at] = 1
+        both += has[left] @ has[right].T
+    total = sizes[left].astype(np.float32)[:, None] + sizes[right].astype(np.float32)[None]
+    near = np.flatnonzero((OF + SHARED) * both >= SHARED * total)
+    names, group = np.unique(component, return_inverse=True)
+    i, j = left[near // len(right)], right[near % len(right)]
+    pair = np.minimum(group[i], group[j]) * len(names) + np.maximum(group[i], group[j])
+    _, first = np.unique(np.where(group[i] == group[j], -1, pair), return_index=True)
+    first = first[group[i[first]] != group[j[first]]]
+    return pa.table({"a": docs[i[first]], "b": docs[j[first]]})
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Component of every document under links of at least 75 % similarity.
 
@@ -133,27 +168,28 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     key = ["n", "key1", "key2"]
     classes = docs.where("n > 0 and doc is not null").groupBy(*key).agg(
         F.min("doc").alias("first"), F.any_value("bands").alias("bands"))
-    members = stored(classes.select("first", "n", F.explode("bands").alias("band")), "bands")
+    members = stored(classes.select("first", F.explode("bands").alias("band")), "bands")
 
     picked = members.groupBy("band").agg(
         F.min_by("first", F.xxhash64("first", "band")).alias("b"), F.count("*").alias("size")).where("size > 1")
-    shared = stored(members.join(picked, "band").select("band", F.col("first").alias("a"), "n", "b"), "shared-bands")
+    shared = stored(members.join(picked, "band").select("band", F.col("first").alias("a"), "b"), "shared-bands")
     wanted = shared.select(F.col("a").alias(id_column)).distinct()
     sets = stored(_full_sets(documents.select(id_column, text_column).join(wanted, id_column, "left_semi"),
                              id_column, text_column), "sets")
     links = stored(_confirmed(shared.where("a <> b").select("a", "b").distinct(), sets), "links")
     found = connected_components(links)
 
-    placed = shared.select("band", "a", "n").join(found.withColumnRenamed("node", "a"), "a", "left").select(
-        "band", "a", "n", F.coalesce("component", "a").alias("c"))
-    apart = placed.groupBy("band").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo < hi").select("band")
-    placed = stored(placed.join(apart, "band", "left_semi"), "mixed-bands")
-    other = placed.select("band", *(F.col(c).alias(f"{c}_b") for c in ("a", "n", "c")))
-    rest = placed.join(other, "band").where(
-        (F.col("c") < F.col("c_b")) & (OF * F.least("n", "n_b") >= SHARED * F.greatest("n", "n_b"))
-    ).select("a", F.col("a_b").alias("b")).distinct()
-    links = links.unionByName(_confirmed(rest, sets))
-    found = connected_components(links).withColumnRenamed("node", "first")
+    placed = shared.select("band", "a").join(found.withColumnRenamed("node", "a"), "a", "left").select(
+        "band", "a", F.coalesce("component", "a").alias("c"))
+    apart = placed.groupBy("band").agg(
+        F.min("c").alias("low"), F.max("c").alias("high"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
+    ).where("low < high").select("band", "blocks")
+    cells = placed.join(apart, "band").withColumn("block", F.pmod(F.xxhash64("a"), "blocks").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        (F.col("block") > F.col("other")).alias("second"), F.col("a").alias("doc"), "c")
+    rest = cells.join(sets, "doc").groupBy("band", "low", "high").applyInArrow(_links_between, "a bigint, b bigint")
+    found = connected_components(links.unionByName(rest)).withColumnRenamed("node", "first")
 
     named = classes.select(*key, "first").join(found, "first", "left").select(
         *key, F.coalesce("component", "first").alias("component"))
