@@ -28,6 +28,14 @@ def _model(spark: SparkSession, data_dir: str) -> WorkforceModel:
     return WorkforceModel(RawTables(spark, data_dir), settings.RUN_TS)
 
 
+def _store(spark: SparkSession, data_dir: str, namespace: str) -> TableStore:
+    return TableStore.for_inputs(spark, data_dir, namespace)
+
+
+def _gold(spark: SparkSession, data_dir: str) -> TableStore:
+    return _store(spark, data_dir, "gold")
+
+
 # silver ------------------------------------------------------------------
 def stg_erp_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver roster of the newest ERP drop."""
@@ -56,18 +64,18 @@ def stg_change_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # gold --------------------------------------------------------------------
 def dim_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type 1 department dimension."""
-    return _model(spark, data_dir).dim_department
+    """Write the Type 1 department dimension."""
+    return _gold(spark, data_dir).publish("dim_department", _model(spark, data_dir).dim_department)
 
 
 def dim_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Initial Type 2 position dimension."""
-    return _model(spark, data_dir).dim_position
+    """Write the initial Type 2 position dimension."""
+    return _gold(spark, data_dir).publish("dim_position", _model(spark, data_dir).dim_position)
 
 
 def dim_employee(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Initial Type 2 employee dimension."""
-    return _model(spark, data_dir).dim_employee
+    """Write the initial Type 2 employee dimension."""
+    return _gold(spark, data_dir).publish("dim_employee", _model(spark, data_dir).dim_employee)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,18 +84,16 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bridge_position_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Position-employee occupancy bridge with the double-fill flag."""
-    return _model(spark, data_dir).bridge
+    """Write the position-employee occupancy bridge with the double-fill flag."""
+    return _gold(spark, data_dir).publish("bridge_position_occupancy", _model(spark, data_dir).bridge)
 
 
 def fact_position_occupancy_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Initial NEW_HIRE occupancy events."""
-    return _model(spark, data_dir).fact
-
-
-def position_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Joined position detail model behind the dashboard."""
-    return _model(spark, data_dir).position_details
+    """Upsert the initial NEW_HIRE occupancy events into the stored fact."""
+    store = _gold(spark, data_dir)
+    events = store.publish("initial_occupancy_events", _model(spark, data_dir).fact)
+    store.upsert("fact_position_occupancy_event", events, "event_id")
+    return events
 
 
 # measures ----------------------------------------------------------------
@@ -125,7 +131,7 @@ def measures_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_headcount_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.approx_headcount_by_department(_model(spark, data_dir), settings.APPROX_RSD)
+    return analytics.approx_headcount_by_department(_model(spark, data_dir))
 
 
 def vacant_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +179,8 @@ def validate_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_crossref_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """One override record per position from the newest workbook drop."""
     raw = RawTables(spark, data_dir)
-    return files.latest_crossref_overrides(files.latest_listing(raw.inbox_files), raw.excel_cross_reference)
+    overrides = files.latest_crossref_overrides(files.latest_listing(raw.inbox_files), raw.excel_cross_reference)
+    return _store(spark, data_dir, "inbox").publish("crossref_overrides", overrides)
 
 
 def positions_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +230,11 @@ def resolve_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_change_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish.change_request_events(_model(spark, data_dir), settings.REQUEST_AS_OF)
+    """Append the events of applied change requests to the occupancy fact."""
+    store = _gold(spark, data_dir)
+    events = store.publish("change_request_events", publish.change_request_events(_model(spark, data_dir), settings.REQUEST_AS_OF))
+    store.upsert("fact_position_occupancy_event", events, "event_id")
+    return events
 
 
 def pivot_entity_request_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,15 +265,18 @@ def scd2_position_reactivate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_entity_requests_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _maintenance(spark, data_dir).maintained_positions
+    """Write the position dimension with all approved requests applied."""
+    return _gold(spark, data_dir).publish("maintained_positions", _maintenance(spark, data_dir).maintained_positions)
 
 
 def apply_entity_requests_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _maintenance(spark, data_dir).maintained_employees
+    """Write the employee dimension with all approved requests applied."""
+    return _gold(spark, data_dir).publish("maintained_employees", _maintenance(spark, data_dir).maintained_employees)
 
 
 def scd1_department_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _maintenance(spark, data_dir).departments()[0]
+    """Write the department dimension with all approved requests applied."""
+    return _gold(spark, data_dir).publish("maintained_departments", _maintenance(spark, data_dir).departments()[0])
 
 
 def latest_closed_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,10 +293,6 @@ def position_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # published builds and loads ----------------------------------------------
-def _store(spark: SparkSession, data_dir: str, namespace: str) -> TableStore:
-    return TableStore.for_inputs(spark, data_dir, namespace)
-
-
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full rebuild of the warehouse; returns the per-department measures."""
     measures, _ = publish.build_warehouse(_model(spark, data_dir), _store(spark, data_dir, "warehouse"))
@@ -459,14 +469,13 @@ def paginate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return browse.paginate(dim.select(*order), order, settings.PAGE, settings.PAGE_SIZE).select("row_no", *order)
 
 
-def global_text_filter_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return browse.global_text_filter(_model(spark, data_dir).position_details, settings.GLOBAL_FILTER_TEXT)
+def filter_position_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seats and events that show the filter text in any column."""
+    return browse.global_text_filter(analytics.position_event_summary(_model(spark, data_dir)), settings.GLOBAL_FILTER_TEXT)
 
 
-def export_position_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the detail model as JSON lines (a new export folder per run) and
-    return it."""
-    details = _model(spark, data_dir).position_details
-    store = _store(spark, data_dir, "exports")
-    folder = sinks.export_json_lines(details, store, "position_details")
-    return sinks.read_json_lines(spark, folder, details.schema)
+def position_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every seat's events and occupants as JSON lines; the export read back."""
+    summary = analytics.position_event_summary(_model(spark, data_dir))
+    folder = sinks.export_json_lines(summary, _store(spark, data_dir, "exports"), "position_event_summary")
+    return sinks.read_json_lines(spark, folder, summary.schema)

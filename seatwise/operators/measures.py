@@ -68,28 +68,12 @@ def seat_measures(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return out
 
 
-def approx_headcount(rows: DataFrame, by: Sequence[str], rsd: float, exact_below: int = 5000) -> DataFrame:
+def approx_headcount(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Estimated distinct non-NULL ``employee_id`` per group.
 
-    A HyperLogLog sketch per group (partial sketches merge across
-    partitions: one pass, a tiny shuffle). A sketch's error is relative to
-    its standard error, which small groups cannot meet reliably (one hash
-    collision among 14 ids is 7%), so groups estimated at or below
-    ``exact_below`` are counted exactly; their rows are few by definition.
+    One HyperLogLog sketch per group; partial sketches merge across
+    partitions, so any number of people costs one pass and a tiny shuffle.
+    The standard error is below 1%; small groups come out exact.
     """
-    by = list(by)
-    est = rows.groupBy(*by).agg(F.approx_count_distinct("employee_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") <= exact_below).select(*[F.col(c).alias(f"_s_{c}") for c in by])
-    cond = None
-    for c in by:
-        term = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
-        cond = term if cond is None else cond & term
-    exact = (
-        rows.join(small, cond, "left_semi")
-        .groupBy(*by)
-        .agg(F.count_distinct("employee_id").alias("_exact"))
-        .select(*[F.col(c).alias(f"_s_{c}") for c in by], "_exact")
-    )
-    return est.join(exact, cond, "left").select(
-        *by, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("approx_headcount")
-    )
+    sketch = F.hll_sketch_agg("employee_id", F.lit(14))
+    return rows.groupBy(*by).agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_headcount"))

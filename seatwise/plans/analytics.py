@@ -35,8 +35,28 @@ def measures_by_month(model: WorkforceModel) -> DataFrame:
     return measures_over_time(model, "month")
 
 
-def approx_headcount_by_department(model: WorkforceModel, rsd: float) -> DataFrame:
-    return approx_headcount(model.measure_rows, ["department_id"], rsd)
+def approx_headcount_by_department(model: WorkforceModel) -> DataFrame:
+    return approx_headcount(model.occupant_rows, ["department_id"])
+
+
+def position_event_summary(model: WorkforceModel) -> DataFrame:
+    """One row per seat and event value, with the seat's occupants counted.
+
+    Occupants and events are aggregated per seat before they meet, so the
+    result grows with seats and events and not with their product.
+    """
+    rows = model.measure_rows
+    people = rows.groupBy(F.col("position_id").alias("seat")).agg(
+        F.count_distinct("employee_id").alias("occupants"),
+        F.coalesce(F.max("is_overlap"), F.lit(False)).alias("double_filled"),
+        F.max(F.col("employee_id").isNull()).alias("vacant"),
+    )
+    events = model.fact.groupBy("position_id", "change_type_sk", "effective_date").agg(F.count("*").alias("events"))
+    seats = rows.select("position_id", "position_title", "department_id", "cost_center").distinct()
+    return seats.join(events, "position_id", "left").join(people, F.col("position_id").eqNullSafe(F.col("seat"))).select(
+        "position_id", "position_title", "department_id", "cost_center", "change_type_sk", "effective_date",
+        F.coalesce("events", F.lit(0)).cast("bigint").alias("events"), "occupants", "double_filled", "vacant",
+    )
 
 
 def vacant_positions(model: WorkforceModel) -> DataFrame:
@@ -45,7 +65,7 @@ def vacant_positions(model: WorkforceModel) -> DataFrame:
     ``no_allocation``: the seat has no bridge row at all; ``unknown_employee``:
     one of its allocations names an employee the roster does not know.
     """
-    rows = model.measure_rows.where(F.col("position_id").isNotNull())
+    rows = model.occupant_rows.where(F.col("position_id").isNotNull())
     per_seat = rows.groupBy("position_id").agg(
         F.max(F.col("employee_id").isNull().cast("int")).alias("vacant"),
         F.max(F.col("is_overlap").isNotNull().cast("int")).alias("allocated"),

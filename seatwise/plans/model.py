@@ -103,6 +103,17 @@ class WorkforceModel:
             "position_id", "position_title", "cost_center", "department_id", "employee_id", "employee_type", "is_overlap"
         ).distinct().persist(StorageLevel.MEMORY_AND_DISK)
 
+    @cached_property
+    def occupant_rows(self) -> DataFrame:
+        """Distinct (position attributes, employee) rows of the detail model,
+        for reports that do not ask which allocations overlap."""
+        pairs = warehouse.with_dimension_keys(
+            self.stg_hr_allocations.select("position_id", "employee_id").distinct(), self.dim_position, self.dim_employee
+        ).select("position_sk", "employee_sk").distinct()
+        core = warehouse.occupancy_core(
+            self.dim_position, pairs.withColumns({"allocation_factor": F.lit(None), "is_overlap": F.lit(False)}), self.dim_employee)
+        return core.select("position_id", "department_id", "employee_id", "is_overlap").distinct()
+
     def measure_rows_by_event(self, column: str, expr=None) -> DataFrame:
         """Measure rows paired with the distinct event values of their seat.
 

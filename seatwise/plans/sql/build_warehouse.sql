@@ -57,13 +57,16 @@ candidates AS (
     LEFT JOIN (SELECT employee_id, employee_sk FROM dim_employee WHERE is_current) e ON e.employee_id = h.employee_id
 ),
 fact AS (
-    SELECT event_id, min(position_id) AS position_id, min(employee_sk) AS employee_sk, 'NEW_HIRE' AS change_type_sk,
+    SELECT event_id, position_id AS position_id, employee_sk AS employee_sk, 'NEW_HIRE' AS change_type_sk,
            'system' AS requested_by, NULL::VARCHAR AS approved_by, TIMESTAMPTZ '2026-12-31 00:00:00+00' AS event_timestamp,
-           min(effective_date) AS effective_date, min(effective_date) AS requested_date,
+           effective_date AS effective_date, effective_date AS requested_date,
            NULL::VARCHAR AS change_reason_sk, 'Initial load' AS change_notes, NULL::VARCHAR AS old_value,
-           min(new_value) AS new_value, 1 AS event_version, NULL::VARCHAR AS superseded_by,
+           new_value AS new_value, 1 AS event_version, NULL::VARCHAR AS superseded_by,
            md5('2026-12-31 00:00:00') AS batch_id
-    FROM candidates GROUP BY event_id
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY employee_sk NULLS LAST, position_id NULLS LAST,
+                                     effective_date NULLS FIRST, new_value) AS place FROM candidates
+    ) WHERE place = 1
 ),
 details AS (
     SELECT p.position_id, p.position_title, p.cost_center, p.department_id, e.employee_id, e.employee_name,

@@ -98,6 +98,13 @@ def current_keys(dim: DataFrame, natural_key: str, sk: str, *extra: str) -> Data
     return dim.where(F.col("is_current")).select(natural_key, sk, *extra)
 
 
+def with_dimension_keys(allocations: DataFrame, dim_pos: DataFrame, dim_emp: DataFrame) -> DataFrame:
+    """Add the surrogate keys of the current versions, NULL when there is none."""
+    pos = current_keys(dim_pos, "position_id", "position_sk")
+    emp = current_keys(dim_emp, "employee_id", "employee_sk")
+    return allocations.join(pos, "position_id", "left").join(emp, "employee_id", "left")
+
+
 def bridge_position_occupancy(stg_allocations: DataFrame, dim_pos: DataFrame, dim_emp: DataFrame) -> DataFrame:
     """One row per allocation and matching current dimension rows.
 
@@ -111,13 +118,8 @@ def bridge_position_occupancy(stg_allocations: DataFrame, dim_pos: DataFrame, di
         "allocation_factor",
     )
     flagged = with_overlap_flag(alloc, end="assignment_end")
-    pos = current_keys(dim_pos, "position_id", "position_sk")
-    emp = current_keys(dim_emp, "employee_id", "employee_sk")
-    return (
-        flagged.join(pos, "position_id", "left")
-        .join(emp, "employee_id", "left")
-        .select("position_sk", "employee_sk", "assignment_start", "assignment_end", "allocation_factor", "is_overlap")
-    )
+    return with_dimension_keys(flagged, dim_pos, dim_emp).select(
+        "position_sk", "employee_sk", "assignment_start", "assignment_end", "allocation_factor", "is_overlap")
 
 
 def fact_position_occupancy_event(
@@ -126,8 +128,8 @@ def fact_position_occupancy_event(
     """Initial NEW_HIRE events, one per full-time employee, seat and hire date.
 
     ``event_id`` hashes the content, so reloading the same roster yields the
-    same ids. Candidates sharing an id collapse to one row, keeping the
-    smallest employee key.
+    same ids. Of candidates sharing an id, the one with the smallest employee
+    key stays as a whole; equal keys are told apart by seat and payload.
     """
     hires = stg_roster.where(F.col("employee_type") == "FULL-TIME").select(
         "employee_id", "position_id", "hire_date",
@@ -150,12 +152,9 @@ def fact_position_occupancy_event(
             ).alias("new_value"),
         )
     )
-    events = candidates.groupBy("event_id").agg(
-        F.min("position_id").alias("position_id"),
-        F.min("employee_sk").alias("employee_sk"),
-        F.min("effective_date").alias("effective_date"),
-        F.min("new_value").alias("new_value"),
-    )
+    ranked = F.struct(
+        F.isnull("employee_sk"), "employee_sk", F.isnull("position_id"), "position_id", "effective_date", "new_value")
+    events = candidates.groupBy("event_id").agg(F.min(ranked).alias("first")).select("event_id", "first.*")
     return events.select(
         "event_id", "position_id", "employee_sk",
         F.lit("NEW_HIRE").alias("change_type_sk"),

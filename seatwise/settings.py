@@ -50,6 +50,3 @@ SEARCH_STATUS = "current"
 GLOBAL_FILTER_TEXT = "nurse"
 PAGE = 3
 PAGE_SIZE = 50
-
-#: Relative standard deviation asked of the approximate headcount.
-APPROX_RSD = 0.01

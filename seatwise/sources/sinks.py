@@ -14,8 +14,7 @@ def export_json_lines(df: DataFrame, store: TableStore, name: str) -> str:
     One object per row with every column as a key: NULLs are written as
     ``null``, dates as ``yyyy-MM-dd``, decimals with their scale. The export
     log then names this version as the current one; earlier exports stay
-    readable until their readers are done. Files are gzip-compressed: the
-    detail model fans out over allocations times events and is large.
+    readable until their readers are done. Files are gzip-compressed.
     """
     version = _new_version()
     folder = f"{store.root}/{name}/json/v={version}"

@@ -82,16 +82,25 @@ class TableStore:
 
     def upsert(self, name: str, batch: DataFrame, key: str) -> DataFrame:
         """Incremental load on ``key``: an incoming row replaces the stored row
-        with its key and other stored rows stay. The result is a new version;
-        the version being read is left untouched."""
-        stored = self.read(name)
-        if stored is None:
-            merged = batch
-        else:
-            keys = batch.select(F.col(key).alias("_k")).distinct()
-            kept = stored.join(keys, F.col(key).eqNullSafe(F.col("_k")), "left_anti")
-            merged = kept.unionByName(batch)
-        return self.publish(name, merged)
+        with its key and other stored rows stay.
+
+        Only the batch is written, as files of its own that carry the load's
+        id; files of earlier loads are left untouched, and readers take the
+        newest row per key. ``merge`` folds the loads into one.
+        """
+        batch.withColumn("_load", F.lit(_new_version())).write.mode("append").parquet(f"{self.root}/{name}/loads")
+        return self.newest(name, key)
+
+    def newest(self, name: str, key: str) -> DataFrame:
+        """Rows of all loads of ``name``, the newest for each ``key``."""
+        loads = self.spark.read.parquet(f"{self.root}/{name}/loads")
+        columns = [c for c in loads.columns if c not in (key, "_load")]
+        rows = loads.groupBy(key).agg(F.max_by(F.struct(*columns), "_load").alias("row"))
+        return rows.select(*(key if c == key else f"row.{c}" for c in loads.columns if c != "_load"))
+
+    def merge(self, name: str, key: str) -> DataFrame:
+        """Publish the newest row per key of all loads as one table."""
+        return self.publish(name, self.newest(name, key))
 
 
 class AppendLog:
@@ -130,9 +139,12 @@ class AppendLog:
         ).json(self._commits)
         return True
 
-    def read(self, schema) -> DataFrame:
-        """All committed rows (empty with ``schema`` when nothing is committed)."""
+    def read(self, schema, batch: str | None = None) -> DataFrame:
+        """All committed rows, or those of one batch (empty with ``schema`` when
+        nothing is committed)."""
         c = self.committed()
+        if c is not None and batch is not None:
+            c = c.where(F.col("batch") == batch)
         paths = [] if c is None else [r["path"] for r in c.dropDuplicates(["batch"]).collect()]
         if not paths:
             return self.spark.createDataFrame([], schema)
