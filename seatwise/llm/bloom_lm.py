@@ -29,7 +29,7 @@ from seatwise.llm.storage import stored
 from seatwise.llm.textscan import mixed, scan_words, slices
 
 #: Text bytes in a block; one longer text makes a block of its own.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Size of one broadcast.
 FILTER_BYTES = 128 << 20
 BITS_PER_ENTRY, PROBES = 10, 5

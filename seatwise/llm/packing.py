@@ -6,7 +6,7 @@ minimum bin slack: a bitset dynamic programme over the multiset of remaining
 lengths finds the subset that comes closest to the free space, and the counts
 of each length are traced back from the stored bitsets.
 
-Packing works on blocks of a few million ids inside each task. A block ends
+Packing works on blocks of a couple of million ids inside each task. A block ends
 in at most a few partly filled windows, so padding stays near zero at every
 corpus size, no document waits for another task, and nothing is shuffled.
 """
@@ -24,7 +24,7 @@ from seatwise.llm.subwords import ENCODE_BYTES, word_encoder
 from seatwise.llm.textscan import slices
 
 #: Ids packed together; memory per task is about 12 bytes an id.
-BLOCK_TOKENS = 1 << 22
+BLOCK_TOKENS = 1 << 21
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")

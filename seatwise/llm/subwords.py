@@ -18,9 +18,9 @@ import pyarrow as pa
 from seatwise.llm.textscan import flat, mixed, power_tables
 
 #: Text bytes encoded at once; larger slices repeat more words.
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 4 << 20
 #: Distinct pieces a worker process remembers before it starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
 
 _BYTE_VALUES = np.arange(1, 257, dtype=np.uint64)
 
