@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ from seatwise.llm.textscan import mixed, scan_words, slices
 #: Text bytes in a block; one longer text makes a block of its own.
 BLOCK_BYTES = 8 << 20
 #: Size of one broadcast.
-FILTER_BYTES = 128 << 20
-BITS_PER_ENTRY, PROBES = 10, 5
+FILTER_BYTES = 64 << 20
+BITS_PER_ENTRY, PROBES = 8, 5
 #: Added to every word count.
 ADDED = 0.1
 #: Share of the pair model in the mixture; the rest is the word's own frequency.
@@ -153,11 +154,13 @@ def _build_segment(table: pa.Table) -> pa.Table:
 class PairFilter:
     """Approximate counts of word pairs in segments ``first`` and following."""
 
-    def __init__(self, segments: int, first: int, sizes: list[int], bits: list[bytes]):
+    def __init__(self, segments: int, first: int, table: pa.Table):
         self.segments, self.first = segments, first
-        self.sizes = np.array(sizes, np.uint64)
-        self.starts = np.cumsum([0] + [8 * len(b) for b in bits[:-1]]).astype(np.uint64)
-        self.bits = np.frombuffer(b"".join(bits), np.uint8)
+        bits = table.column("bits").cast(pa.large_binary()).combine_chunks()
+        self.sizes = table.column("size").to_numpy().astype(np.uint64)
+        self.starts = np.cumsum([0, *pc.binary_length(bits).to_pylist()])[:-1].astype(np.uint64) * np.uint64(8)
+        # The cells of a binary column lie one after another already.
+        self.bits = np.frombuffer(bits.buffers()[2] or b"", np.uint8)
 
     def covers(self, pairs: np.ndarray) -> np.ndarray:
         at = _segments(pairs, self.segments) - self.first
@@ -220,9 +223,9 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
         ready = stored(ready, "ready-blocks")
     parts = []
     for group in groups:
-        rows = segments.where(F.col("segment").between(group[0], group[-1])).orderBy("segment").collect() if group else []
-        sent = spark.sparkContext.broadcast(
-            PairFilter(n, group[0] if group else 0, [r["size"] for r in rows], [bytes(r["bits"]) for r in rows]))
+        first, last = (group[0], group[-1]) if group else (0, -1)
+        chosen = segments.where(F.col("segment").between(first, last)).orderBy("segment").select("size", "bits")
+        sent = spark.sparkContext.broadcast(PairFilter(n, first, chosen.toArrow()))
         part = ready.mapInArrow(_scorer(sent, trained, types), SCORES)
         parts.append(part if len(groups) == 1 else stored(part, "scores"))
     scores = parts[0]
