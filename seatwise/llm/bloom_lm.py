@@ -34,6 +34,8 @@ BLOCK_BYTES = 8 << 20
 #: Size of one broadcast.
 FILTER_BYTES = 64 << 20
 BITS_PER_ENTRY, PROBES = 8, 5
+#: Pairs looked up at once.
+PROBED = 1 << 17
 #: Added to every word count.
 ADDED = 0.1
 #: Share of the pair model in the mixture; the rest is the word's own frequency.
@@ -255,7 +257,10 @@ def _scorer(sent, trained: int, types: int):
                 alone = ((totals + ADDED) / (trained + ADDED * (types + 1)))[places]
                 mine = np.flatnonzero(known.covers(pairs))
                 context = totals[before[mine]]
-                seen = np.minimum(known.counts(pairs[mine]), context)
+                # Probing takes many times a part's size, so parts are small.
+                seen = np.concatenate([np.zeros(0), *(
+                    known.counts(pairs[mine[at:at + PROBED]]) for at in range(0, len(mine), PROBED))])
+                seen = np.minimum(seen, context)
                 both = np.zeros(len(places))
                 both[mine] = np.log10(PAIR_SHARE * seen / np.maximum(context, 1) + (1 - PAIR_SHARE) * alone[mine])
                 starts = np.cumsum(lengths) - lengths
