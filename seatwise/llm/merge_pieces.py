@@ -136,7 +136,8 @@ def encode_pieces(text: Column, model_file: str) -> Column:
             counts.append(np.diff(bounds) + 1)
         return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)).astype(np.int32)), pa.array(np.concatenate(ids)))
 
-    return encode(text)
+    # Marked so that Spark never runs it twice for two uses of the ids.
+    return encode.asNondeterministic()(text)
 
 
 def decode_pieces(ids: Column, model_file: str) -> Column:
