@@ -276,7 +276,7 @@ def apply_entity_requests_employees(spark: SparkSession, data_dir: str) -> DataF
 
 def scd1_department_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the department dimension with all approved requests applied."""
-    return _gold(spark, data_dir).publish("maintained_departments", _maintenance(spark, data_dir).departments()[0])
+    return _gold(spark, data_dir).publish("maintained_departments", _maintenance(spark, data_dir).maintained_departments)
 
 
 def latest_closed_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,32 +299,29 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures
 
 
-def _built(spark: SparkSession, data_dir: str) -> TableStore:
-    return publish.build_warehouse(_model(spark, data_dir), _store(spark, data_dir, "warehouse"))[1]
-
-
 def gold_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eleven declarative data tests of a fresh build."""
-    return _built(spark, data_dir).read("gold_data_tests")
+    """The eleven declarative data tests of the gold tables."""
+    m = _model(spark, data_dir)
+    return checks.gold_data_tests(m.dim_position, m.dim_employee, m.bridge_keys, m.fact)
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _built(spark, data_dir)
-    return checks.check_unique_keys(b.read("dim_position"), b.read("dim_employee"), b.read("fact_position_occupancy_event"))
+    m = _model(spark, data_dir)
+    return checks.check_unique_keys(m.dim_position, m.dim_employee, m.fact)
 
 
 def check_not_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _built(spark, data_dir)
-    return checks.check_not_null_keys(b.read("dim_position"), b.read("dim_employee"), b.read("fact_position_occupancy_event"))
+    m = _model(spark, data_dir)
+    return checks.check_not_null_keys(m.dim_position, m.dim_employee, m.fact)
 
 
 def check_interval_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _built(spark, data_dir)
-    return checks.check_interval_order(b.read("dim_position"), b.read("dim_employee"), b.read("bridge_position_occupancy"))
+    m = _model(spark, data_dir)
+    return checks.check_interval_order(m.dim_position, m.dim_employee, m.bridge_keys)
 
 
 def check_bridge_key_combination(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.check_bridge_key_combination(_built(spark, data_dir).read("bridge_position_occupancy"))
+    return checks.check_bridge_key_combination(_model(spark, data_dir).bridge_keys)
 
 
 def check_single_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,7 +361,7 @@ def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
     inbox = _store(spark, data_dir, "inbox")
     publish.ingest_snapshot_inbox(m, inbox)
-    build = _built(spark, data_dir)
+    _, build = publish.build_warehouse(m, _store(spark, data_dir, "warehouse"))
     tables = [
         ("erp_roster", inbox, "bronze_erp_roster"),
         ("hr_allocations", None, None),

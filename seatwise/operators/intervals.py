@@ -21,7 +21,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,15 +37,14 @@ def usable_allocations(stg_allocations: DataFrame) -> DataFrame:
     """Staged allocations that describe a real stay in a seat.
 
     Keeps rows with a position, an employee and a start whose end (open when
-    NULL or '') does not precede the start. Exact repeated rows count once.
-    Adds ``assignment_end_date`` and the int day numbers ``s`` and ``e``.
+    NULL or '') does not precede the start; repeated rows stay. Adds
+    ``assignment_end_date`` and the int day numbers ``s`` and ``e``.
     """
     cols = [c for c in stg_allocations.columns if c != "_loaded_at"]
     end = open_end_date(F.col("assignment_end"))
     return (
         stg_allocations.select(*cols)
         .where(F.col("position_id").isNotNull() & F.col("employee_id").isNotNull() & F.col("assignment_start").isNotNull())
-        .distinct()
         .withColumn("assignment_end_date", end)
         .where(F.col("assignment_end_date").isNotNull() & (F.col("assignment_end_date") >= F.col("assignment_start")))
         .withColumn("s", day_number(F.col("assignment_start")))
@@ -126,62 +124,33 @@ def distinct_member_profile(
     return coverage_profile(member_islands, keys, points)
 
 
-def overlap_flags(
-    rows: DataFrame,
-    group: str = "position_id",
-    member: str = "employee_id",
-    start: str = "assignment_start",
-    end: str = "assignment_end_date",
-) -> DataFrame:
-    """Whether another member shares a day with each distinct interval.
+def two_latest_ends(rows: DataFrame) -> DataFrame:
+    """For each end day of a group's intervals: who stays longest of those that
+    started by then.
 
-    A row ``a`` overlaps when some row ``b`` has the same non-NULL ``group``,
-    a different non-NULL ``member`` and ``b.start <= a.end and b.end >=
-    a.start`` (one shared day counts, adjacent does not). Returns the distinct
-    ``(group, member, start, end)`` combinations that overlap, with
-    ``is_overlap`` true; every other row is false.
-
-    Rows with ``start <= end`` are decided by a sweep over distinct-member
-    coverage: a row overlaps iff some day of it is covered by two members.
-    A row whose end precedes its start overlaps a regular row only when the
-    regular row contains its whole reversed span, and two such rows never
-    overlap; see :func:`_containment_pairs`.
-    """
-    keyed = (
-        rows.select(F.col(group).alias("g"), F.col(member).alias("m"), F.col(start).alias("sd"), F.col(end).alias("ed"))
-        .where(F.col("g").isNotNull() & F.col("m").isNotNull() & F.col("sd").isNotNull() & F.col("ed").isNotNull())
-        .distinct()
-        .withColumn("s", day_number(F.col("sd")))
-        .withColumn("e", day_number(F.col("ed")))
-        # The distinct intervals feed every branch of the sweep; keeping them
-        # avoids re-reading and re-deduplicating the allocations per branch.
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    regular = keyed.where(F.col("s") <= F.col("e"))
-    reversed_ = keyed.where(F.col("s") > F.col("e"))
-
-    points = regular.select("g", F.col("s").alias("day")).unionByName(regular.select("g", F.col("e").alias("day")))
-    profile = distinct_member_profile(regular, ["g"], "m", points)
-    w = Window.partitionBy("g").orderBy("day")
-    hot = F.col("c") >= 2
-    swept = profile.select(
-        "g", "day", hot.alias("hot"), (hot & ~F.coalesce(F.lag(hot).over(w), F.lit(False))).cast("int").alias("rise")
-    ).select("g", "day", "hot", F.sum("rise").over(w.rowsBetween(_UNBOUNDED, 0)).alias("rises"))
-
-    at_start = swept.select("g", F.col("day").alias("s"), F.col("hot").alias("hot_s"), F.col("rises").alias("rises_s"))
-    at_end = swept.select("g", F.col("day").alias("e"), F.col("rises").alias("rises_e"))
-    regular_flags = (
-        regular.join(at_start, ["g", "s"]).join(at_end, ["g", "e"])
-        .where(F.col("hot_s") | (F.col("rises_e") > F.col("rises_s")))
-        .select("g", "m", "sd", "ed")
-    )
+    ``rows`` has ``g`` (group), ``m`` (member), ``s`` and ``e`` (start and end).
+    Returns one row per distinct ``(g, e)``, its day as ``until``: the greatest
+    end among rows starting on or before that day (``last_end``, held by
+    ``last_member``) and the greatest end of any other member (``next_end``).
 
-    contained = _containment_pairs(regular, reversed_)
-    flagged = regular_flags.unionByName(contained).distinct()
-    return flagged.select(
-        F.col("g").alias(group), F.col("m").alias(member), F.col("sd").alias(start), F.col("ed").alias(end),
-        F.lit(True).alias("is_overlap"),
-    )
+    At most two rows per group and day reach the running windows, however many
+    intervals a pooled seat has. The runner-up is the greatest of all rows that
+    lost to another member's, since a lead only passes to a greater end.
+    """
+    known = rows.where(F.col("g").isNotNull() & F.col("m").isNotNull() & F.col("s").isNotNull() & F.col("e").isNotNull())
+    per_member = known.groupBy("g", F.col("s").alias("day"), "m").agg(F.max("e").alias("e"))
+    longest = Window.partitionBy("g", "day").orderBy(F.col("e").desc(), "m")
+    stays = per_member.withColumn("rank", F.row_number().over(longest)).where("rank <= 2").select(
+        "g", "day", F.struct("e", "m").alias("stay"))
+    read_at = known.select("g", F.col("e").alias("day")).distinct().withColumn("stay", F.lit(None).cast(stays.schema["stay"].dataType))
+
+    in_order = Window.partitionBy("g").orderBy("day", F.isnull("stay"), "stay")
+    so_far = in_order.rowsBetween(_UNBOUNDED, 0)
+    led = stays.unionByName(read_at).withColumn("best", F.max("stay").over(so_far))
+    lost = led.withColumn("lost", F.least("stay", F.lag("best").over(in_order)))
+    lost = lost.withColumn("lost_end", F.when(F.col("lost.m") != F.col("best.m"), F.col("lost.e")))
+    return lost.withColumn("next_end", F.max("lost_end").over(so_far)).where(F.isnull("stay")).select(
+        "g", F.col("day").alias("until"), F.col("best.e").alias("last_end"), F.col("best.m").alias("last_member"), "next_end")
 
 
 def with_overlap_flag(
@@ -191,10 +160,21 @@ def with_overlap_flag(
     start: str = "assignment_start",
     end: str = "assignment_end_date",
 ) -> DataFrame:
-    """``rows`` with ``is_overlap`` added (see :func:`overlap_flags`)."""
-    flags = overlap_flags(rows, group, member, start, end)
-    joined = rows.join(flags, [group, member, start, end], "left")
-    return joined.withColumn("is_overlap", F.coalesce(F.col("is_overlap"), F.lit(False)))
+    """``rows`` with ``is_overlap``: whether another member shares a day.
+
+    A row ``a`` overlaps when some row ``b`` has the same non-NULL ``group``,
+    a different non-NULL ``member`` and ``b.start <= a.end and b.end >=
+    a.start`` (one shared day counts, adjacent does not). That holds exactly
+    when, of the other members' rows starting by ``a.end``, the greatest end
+    reaches ``a.start``; see :func:`two_latest_ends`. Rows whose end precedes
+    their start follow the same rule.
+    """
+    ends = two_latest_ends(rows.select(
+        F.col(group).alias("g"), F.col(member).alias("m"), F.col(start).alias("s"), F.col(end).alias("e")))
+    others_end = F.when(F.col("last_member") != F.col(member), F.col("last_end")).otherwise(F.col("next_end"))
+    overlap = F.col(member).isNotNull() & (others_end >= F.col(start))
+    joined = rows.join(ends, (F.col(group) == F.col("g")) & (F.col(end) == F.col("until")), "left")
+    return joined.select(*(rows[c] for c in rows.columns), F.coalesce(overlap, F.lit(False)).alias("is_overlap"))
 
 
 def double_fill_days(usable: DataFrame, as_of: dt.date) -> DataFrame:
@@ -274,91 +254,3 @@ def overlapping_counts(queries: DataFrame, usable: DataFrame, key: str = "positi
     return queries.join(started, [key, "qe"], "left").join(ended, [key, "qs"], "left").withColumn(
         "overlapping", F.coalesce(F.col("starts"), F.lit(0)) - F.coalesce(F.col("ends"), F.lit(0))
     ).drop("starts", "ends")
-
-
-_TOP2_SCHEMA = "g string, day int, e1 int, m1 string, e2 int, m2 string"
-
-
-def _top2_by_day(df: DataFrame, day: str, value: str, largest: bool) -> DataFrame:
-    """Per (group, day): the best two values of distinct members (largest or
-    smallest), from a per-member reduction and a rank filter."""
-    agg = F.max if largest else F.min
-    per_member = df.groupBy("g", F.col(day).alias("day"), "m").agg(agg(value).alias("v"))
-    w = Window.partitionBy("g", "day").orderBy(F.col("v").desc() if largest else F.col("v").asc(), F.col("m"))
-    ranked = per_member.withColumn("r", F.row_number().over(w)).where(F.col("r") <= 2)
-    return ranked.groupBy("g", "day").agg(
-        F.max(F.when(F.col("r") == 1, F.col("v"))).alias("e1"), F.max(F.when(F.col("r") == 1, F.col("m"))).alias("m1"),
-        F.max(F.when(F.col("r") == 2, F.col("v"))).alias("e2"), F.max(F.when(F.col("r") == 2, F.col("m"))).alias("m2"),
-    )
-
-
-def _running_top2(days: DataFrame, largest: bool, forward: bool) -> DataFrame:
-    """Running best two values of distinct members over days, per group.
-
-    ``days`` has at most one row per (group, day) - it is bounded by the
-    number of distinct days, not by the number of intervals - so one
-    group's rows fit one task whatever the group's share of the data.
-    """
-    import pandas as pd
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("day", ascending=forward)
-        best: list[tuple[int, str]] = []
-        out = []
-        for row in pdf.itertuples(index=False):
-            cands = best + [(v, m) for v, m in ((row.e1, row.m1), (row.e2, row.m2)) if m is not None and not pd.isna(v)]
-            cands.sort(key=lambda t: (-t[0] if largest else t[0], t[1]))
-            best = []
-            for v, m in cands:
-                if all(m != bm for _, bm in best):
-                    best.append((int(v), m))
-                if len(best) == 2:
-                    break
-            b1 = best[0] if best else (None, None)
-            b2 = best[1] if len(best) > 1 else (None, None)
-            out.append((row.g, int(row.day), b1[0], b1[1], b2[0], b2[1]))
-        return pd.DataFrame(out, columns=["g", "day", "e1", "m1", "e2", "m2"])
-
-    return days.groupBy("g").applyInPandas(run, _TOP2_SCHEMA)
-
-
-def _containment_pairs(regular: DataFrame, reversed_: DataFrame) -> DataFrame:
-    """Overlap flags between reversed rows and the regular rows containing
-    their span ``[e, s]`` (different members, same group).
-
-    A reversed row ``[lo, hi]`` (its end ``lo`` before its start ``hi``) is
-    contained by a regular row of another member iff, among regular rows
-    starting on or before ``lo``, the greatest end of a member other than its
-    own reaches ``hi``: a running top-two of ends by distinct member over
-    start days, read at ``lo``. Symmetrically, a regular row ``[s, e]``
-    contains a reversed span of another member iff, among reversed rows with
-    ``lo >= s``, the smallest ``hi`` of another member is at most ``e``: a
-    running top-two of smallest ``hi`` over ``lo`` days, read at ``s``. Both
-    read-outs are equi-joins on (group, day).
-    """
-    rev = reversed_.select("g", "m", "sd", "ed", F.col("e").alias("lo"), F.col("s").alias("hi"))
-    # Only seats holding a reversed row can have such an overlap.
-    regular = regular.join(rev.select("g").distinct(), "g", "left_semi")
-    # Regular starts, plus the reversed rows' read-out days as empty rows.
-    starts = _top2_by_day(regular, "s", "e", largest=True).unionByName(
-        rev.select("g", F.col("lo").alias("day")).distinct().select(
-            "g", "day", *[F.lit(None).cast(t).alias(c) for c, t in (("e1", "int"), ("m1", "string"), ("e2", "int"), ("m2", "string"))]
-        )
-    )
-    by_start = _running_top2(starts.groupBy("g", "day").agg(
-        *[F.first(c, ignorenulls=True).alias(c) for c in ("e1", "m1", "e2", "m2")]), largest=True, forward=True)
-    rev_hit = rev.join(by_start.withColumnRenamed("day", "lo"), ["g", "lo"]).where(
-        F.when(F.col("m1") != F.col("m"), F.col("e1") >= F.col("hi")).otherwise(F.coalesce(F.col("e2") >= F.col("hi"), F.lit(False)))
-    ).select("g", "m", "sd", "ed")
-
-    ends = _top2_by_day(rev, "lo", "hi", largest=False).unionByName(
-        regular.select("g", F.col("s").alias("day")).distinct().select(
-            "g", "day", *[F.lit(None).cast(t).alias(c) for c, t in (("e1", "int"), ("m1", "string"), ("e2", "int"), ("m2", "string"))]
-        )
-    )
-    by_lo = _running_top2(ends.groupBy("g", "day").agg(
-        *[F.first(c, ignorenulls=True).alias(c) for c in ("e1", "m1", "e2", "m2")]), largest=False, forward=False)
-    reg_hit = regular.join(by_lo.withColumnRenamed("day", "s"), ["g", "s"]).where(
-        F.when(F.col("m1") != F.col("m"), F.col("e1") <= F.col("e")).otherwise(F.coalesce(F.col("e2") <= F.col("e"), F.lit(False)))
-    ).select("g", "m", "sd", "ed")
-    return rev_hit.unionByName(reg_hit)

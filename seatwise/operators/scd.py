@@ -20,10 +20,11 @@ import datetime as dt
 import hashlib
 import json
 from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -319,13 +320,41 @@ def latest_closed_versions(dim: DataFrame, spec: Type2Spec = POSITION_SPEC) -> D
 SCD1_FIELDS = ("department_name", "division", "cost_center_lead")
 
 
+def _department_outcomes(requests: DataFrame, dim: DataFrame) -> DataFrame:
+    """Whether each request changed its department: ``applied`` or ``no_change``.
+
+    A request counts when it is ``_valid`` and sets a value that differs from
+    the one before it: that of the department's last request naming the same
+    column, else the initial one.
+    """
+    earlier = Window.partitionBy("department_id").orderBy("eff", "request_id").rowsBetween(Window.unboundedPreceding, -1)
+    created = F.col("operation") == "CREATE"
+
+    def changes(value: Column, names: Column, initial: Column) -> Column:
+        set_to = F.when(F.col("_valid") & names, F.struct(value.alias("v")))
+        before = F.coalesce(F.last(set_to, ignorenulls=True).over(earlier), F.struct(initial.alias("v")))
+        return names & ~value.eqNullSafe(before["v"])
+
+    changed = [changes(
+        F.when(created, F.coalesce(F.col("fields")[f], F.lit(""))).otherwise(F.col("fields")[f]),
+        created | ((F.col("operation") == "UPDATE") & F.coalesce(F.map_contains_key("fields", F.lit(f)), F.lit(False))),
+        F.col(f"initial.{f}"),
+    ) for f in SCD1_FIELDS]
+    flag = F.col("operation") != "DEACTIVATE"
+    changed.append(changes(flag, created | F.col("operation").isin("DEACTIVATE", "REACTIVATE"), F.coalesce("initial.is_active", F.lit(True))))
+    initial = dim.select("department_id", F.struct(*SCD1_FIELDS, "is_active").alias("initial"))
+    applied = F.col("_valid") & (created | reduce(Column.__or__, changed))
+    return requests.join(initial, "department_id", "left").select(
+        "request_id", F.when(applied, "applied").otherwise("no_change").alias("outcome"))
+
+
 def apply_department_requests(dim: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Type 1 department changes, in ``(effective_date, request_id)`` order.
 
     CREATE of an unknown id inserts it active (missing fields ''); UPDATE of
     a known id overwrites the named fields; DEACTIVATE and REACTIVATE set the
-    active flag. Operations on unknown ids and CREATE of known ids change
-    nothing. Returns ``(dimension, outcome per request)``.
+    active flag. Operations on unknown ids, CREATE of known ids and requests
+    that set what is already there change nothing. Returns ``(dimension, outcome per request)``.
     """
     reqs = requests.where((F.col("entity_type") == "DEPARTMENT") & F.col("effective_date").isNotNull())
     key = F.when(F.col("operation") == "CREATE", F.trim(F.col("fields")["department_id"])).otherwise(F.col("entity_id"))
@@ -349,24 +378,7 @@ def apply_department_requests(dim: DataFrame, requests: DataFrame) -> tuple[Data
     )
     j = j.withColumn("_valid", F.coalesce(valid, F.lit(False)))
     ok = j.where("_valid")
-    # A flag change only counts as applied when it flips the flag: the state
-    # before it is the previous flag change of the department, else its
-    # initial flag (true for a department created by request).
-    initial = dim.select("department_id", F.col("is_active").alias("_initial_active"))
-    flags = ok.where(F.col("operation").isin("DEACTIVATE", "REACTIVATE")).join(initial, "department_id", "left")
-    w = Window.partitionBy("department_id").orderBy("eff", "request_id")
-    before = F.coalesce(F.lag(F.col("operation") == "REACTIVATE").over(w), F.col("_initial_active"), F.lit(True))
-    flipped = flags.select(
-        "request_id",
-        F.when(F.col("operation") == "DEACTIVATE", before).otherwise(~before).alias("_flips"),
-    )
-    outcomes = (
-        j.join(flipped, "request_id", "left")
-        .select(
-            "request_id",
-            F.when(F.col("_valid") & F.coalesce(F.col("_flips"), F.lit(True)), "applied").otherwise("no_change").alias("outcome"),
-        )
-    )
+    outcomes = _department_outcomes(j, dim)
     aggs = []
     for f in SCD1_FIELDS:
         named = (F.col("operation") == "UPDATE") & F.map_contains_key(F.col("fields"), F.lit(f))

@@ -138,7 +138,11 @@ def seat_vacancy_spans(model: WorkforceModel, window_from: dt.date, window_to: d
 
 
 def contractor_overlaps(model: WorkforceModel) -> DataFrame:
-    """Per contractor engagement, the allocations sharing its seat and days."""
+    """Per contractor engagement, the allocations sharing its seat and days.
+
+    Exact repeated allocations count once. An engagement without an end, or
+    whose end precedes its start, has no day to share.
+    """
     c = model.stg_contractor_tracking.where(
         F.col("position_id").isNotNull() & F.col("assignment_start").isNotNull()
     ).select(
@@ -146,23 +150,9 @@ def contractor_overlaps(model: WorkforceModel) -> DataFrame:
         open_end_date(F.col("assignment_end")).alias("assignment_end"),
     )
     c = c.withColumn("qs", day_number(F.col("assignment_start"))).withColumn("qe", day_number(F.col("assignment_end")))
-    regular = c.where(F.col("qe") >= F.col("qs"))
-    counted = intervals.overlapping_counts(regular, model.usable_allocations)
-    # A reversed engagement shares a day only with allocations spanning it
-    # whole; such rows are a data error and rare, so they are matched by an
-    # equi-join on the seat with the containment test.
-    reversed_ = c.where(F.col("qe") < F.col("qs")).withColumn("rid", F.monotonically_increasing_id())
-    u = model.usable_allocations.select(F.col("position_id").alias("u_pos"), F.col("s").alias("us"), F.col("e").alias("ue"))
-    rev_counted = (
-        reversed_.join(u, (F.col("position_id") == F.col("u_pos")) & (F.col("us") <= F.col("qe")) & (F.col("ue") >= F.col("qs")), "left")
-        .groupBy("rid", "employee_id", "position_id", "assignment_start", "assignment_end")
-        .agg(F.count("u_pos").alias("overlapping"))
-    )
-    undated = c.where(F.col("qe").isNull()).withColumn("overlapping", F.lit(0))
+    dated = F.coalesce(F.col("qe") >= F.col("qs"), F.lit(False))
+    counted = intervals.overlapping_counts(c.where(dated), model.usable_allocations.distinct())
     cols = ["employee_id", "position_id", "assignment_start", "assignment_end"]
-    return (
-        counted.select(*cols, "overlapping")
-        .unionByName(rev_counted.select(*cols, "overlapping"))
-        .unionByName(undated.select(*cols, "overlapping"))
-        .select(*cols, F.col("overlapping").cast("bigint").alias("overlapping_allocations"))
-    )
+    return counted.select(*cols, "overlapping").unionByName(
+        c.where(~dated).select(*cols, F.lit(0).alias("overlapping"))
+    ).select(*cols, F.col("overlapping").cast("bigint").alias("overlapping_allocations"))

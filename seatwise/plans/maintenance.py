@@ -58,12 +58,21 @@ class Maintenance:
         return scd.apply_department_requests(self.model.dim_department, self.applicable)
 
     @cached_property
+    def _replays(self) -> tuple[tuple[DataFrame, DataFrame], ...]:
+        """Versions and outcomes of positions, employees and departments, each from one replay."""
+        return self.positions(), self.employees(), self.departments()
+
+    @property
     def maintained_positions(self) -> DataFrame:
-        return self.positions()[0]
+        return self._replays[0][0]
 
-    @cached_property
+    @property
     def maintained_employees(self) -> DataFrame:
-        return self.employees()[0]
+        return self._replays[1][0]
+
+    @property
+    def maintained_departments(self) -> DataFrame:
+        return self._replays[2][0]
 
     def statuses(self, results: DataFrame) -> DataFrame:
         """Per distinct trimmed request id: invalid_file, pending, applied or
@@ -81,9 +90,8 @@ class Maintenance:
         return f.select("request_id", "entity_type", "operation", status.alias("status"))
 
     def outcomes(self) -> DataFrame:
-        return self.statuses(
-            self.positions()[1].unionByName(self.employees()[1]).unionByName(self.departments()[1])
-        )
+        positions, employees, departments = (outcomes for _, outcomes in self._replays)
+        return self.statuses(positions.unionByName(employees).unionByName(departments))
 
 
 def entity_history(positions: DataFrame, employees: DataFrame) -> DataFrame:

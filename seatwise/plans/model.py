@@ -81,6 +81,13 @@ class WorkforceModel:
     def bridge(self) -> DataFrame:
         return warehouse.bridge_position_occupancy(self.stg_hr_allocations, self.dim_position, self.dim_employee)
 
+    @cached_property
+    def bridge_keys(self) -> DataFrame:
+        """The bridge's rows without the overlap flag, for checks of its keys and dates."""
+        return warehouse.with_dimension_keys(
+            warehouse.allocation_intervals(self.stg_hr_allocations), self.dim_position, self.dim_employee
+        ).select("position_sk", "employee_sk", "assignment_start", "assignment_end")
+
     @cached_property
     def fact(self) -> DataFrame:
         return warehouse.fact_position_occupancy_event(

@@ -147,7 +147,7 @@ def entity_request_intake(model: WorkforceModel, store: TableStore) -> DataFrame
     store.publish("entity_request_log", mt.folded.withColumn("fields", F.to_json("fields")))
     store.publish("dim_position", mt.maintained_positions)
     store.publish("dim_employee", mt.maintained_employees)
-    store.publish("dim_department", mt.departments()[0])
+    store.publish("dim_department", mt.maintained_departments)
     return store.publish("entity_request_outcomes", mt.outcomes())
 
 

@@ -25,5 +25,6 @@ SELECT c.employee_id, c.position_id, c.assignment_start, c.assignment_end,
        count(u.position_id) AS overlapping_allocations
 FROM c LEFT JOIN usable_ok u
   ON u.position_id = c.position_id AND u.assignment_start <= c.assignment_end AND u.end_date >= c.assignment_start
+  AND c.assignment_end >= c.assignment_start  -- a reversed engagement has no day to share
 WHERE c.position_id IS NOT NULL AND c.assignment_start IS NOT NULL
 GROUP BY c.rid, c.employee_id, c.position_id, c.assignment_start, c.assignment_end

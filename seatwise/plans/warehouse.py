@@ -105,6 +105,15 @@ def with_dimension_keys(allocations: DataFrame, dim_pos: DataFrame, dim_emp: Dat
     return allocations.join(pos, "position_id", "left").join(emp, "employee_id", "left")
 
 
+def allocation_intervals(stg_allocations: DataFrame) -> DataFrame:
+    """Allocations as closed intervals, open ends on the last day there is."""
+    return stg_allocations.select(
+        "position_id", "employee_id", "assignment_start",
+        open_end_date(F.col("assignment_end")).alias("assignment_end"),
+        "allocation_factor",
+    )
+
+
 def bridge_position_occupancy(stg_allocations: DataFrame, dim_pos: DataFrame, dim_emp: DataFrame) -> DataFrame:
     """One row per allocation and matching current dimension rows.
 
@@ -112,12 +121,7 @@ def bridge_position_occupancy(stg_allocations: DataFrame, dim_pos: DataFrame, di
     none). The overlap flag is decided on natural keys, so allocations to
     unknown employees still take part.
     """
-    alloc = stg_allocations.select(
-        "position_id", "employee_id", "assignment_start",
-        open_end_date(F.col("assignment_end")).alias("assignment_end"),
-        "allocation_factor",
-    )
-    flagged = with_overlap_flag(alloc, end="assignment_end")
+    flagged = with_overlap_flag(allocation_intervals(stg_allocations), end="assignment_end")
     return with_dimension_keys(flagged, dim_pos, dim_emp).select(
         "position_sk", "employee_sk", "assignment_start", "assignment_end", "allocation_factor", "is_overlap")
 

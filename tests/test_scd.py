@@ -126,6 +126,8 @@ def test_department_type1_changes(spark):
         ("R5", "DEPARTMENT", "UPDATE", "D9", D(2026, 1, 1), {"department_name": "Ghost"}),
         ("R6", "DEPARTMENT", "CREATE", "", D(2026, 1, 1), {"department_id": "D1"}),
         ("R7", "DEPARTMENT", "REACTIVATE", "D1", D(2026, 1, 3), {}),
+        ("R8", "DEPARTMENT", "UPDATE", "D1", D(2026, 1, 4), {"cost_center": "CC-1"}),    # no column of a department
+        ("R9", "DEPARTMENT", "UPDATE", "D1", D(2026, 1, 5), {"division": "South"}),      # the value it has by then
     ], REQ_SCHEMA)
     out, outcomes = scd.apply_department_requests(dim, reqs)
     got = sorted(tuple(r) for r in out.collect())
@@ -135,7 +137,7 @@ def test_department_type1_changes(spark):
         ("D3", "D3", "New", "", "", True),
     ]
     o = {r.request_id: r.outcome for r in outcomes.collect()}
-    assert o["R5"] == o["R6"] == o["R7"] == "no_change"
+    assert o["R5"] == o["R6"] == o["R7"] == o["R8"] == o["R9"] == "no_change"
     assert o["R1"] == o["R2"] == o["R3"] == o["R4"] == "applied"
 
 
