@@ -98,8 +98,8 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with a merge-type piece model and decode it
     again; checksums of the ids and of the decoded text."""
     model = tokenizer("piece_bpe_32k.model")
-    encoded = _table(spark, data_dir, "documents").select("doc_id", merge_pieces.encode_pieces(F.col("text"), model).alias("ids"))
-    decoded = encoded.withColumn("decoded", merge_pieces.decode_pieces(F.col("ids"), model))
+    decoded = _table(spark, data_dir, "documents").select(
+        "doc_id", merge_pieces.round_trip(F.col("text"), model).alias("pieces")).select("doc_id", "pieces.*")
     return decoded.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),

@@ -30,6 +30,8 @@ from seatwise.llm.textscan import slices
 SPACE = "▁"  # stands for a space in the vocabulary
 #: Words checked by one call of the library.
 _CHECKED = 1000
+#: Texts decoded by one call of the library.
+_DECODED = 64
 
 
 @cache
@@ -119,6 +121,27 @@ def _encoder(model_file: str) -> PieceEncoder:
     return PieceEncoder(encode, _word_starts)
 
 
+def _encoded(texts: pa.Array, model_file: str) -> pa.Array:
+    encoder, end = _encoder(model_file), _library(model_file).eos_id()
+    ids, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for part in slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text", ENCODE_BYTES):
+        column = pc.fill_null(part.column("text"), "")
+        spaced = pc.if_else(pc.equal(column, ""), "", pc.binary_join_element_wise(" ", column, ""))
+        found, bounds = encoder.encode(spaced)
+        ids.append(np.insert(found, bounds[1:], end).astype(np.int32))
+        counts.append(np.diff(bounds) + 1)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)).astype(np.int32)), pa.array(np.concatenate(ids)))
+
+
+def _decoded(lists: pa.Array, model_file: str) -> pa.Array:
+    model = _library(model_file)
+    parts = [pa.array([], pa.string())]
+    for at in range(0, len(lists), _DECODED):
+        found = model.decode(pc.fill_null(lists.slice(at, _DECODED), []).to_pylist(), num_threads=1)
+        parts.append(pa.array(found, pa.string()))
+    return pc.if_else(lists.is_valid(), pa.concat_arrays(parts), None)
+
+
 def encode_pieces(text: Column, model_file: str) -> Column:
     """Ids of whole texts, followed by the end id.
 
@@ -126,15 +149,7 @@ def encode_pieces(text: Column, model_file: str) -> Column:
     """
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        encoder, end = _encoder(model_file), _library(model_file).eos_id()
-        ids, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for part in slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text", ENCODE_BYTES):
-            column = pc.fill_null(part.column("text"), "")
-            spaced = pc.if_else(pc.equal(column, ""), "", pc.binary_join_element_wise(" ", column, ""))
-            found, bounds = encoder.encode(spaced)
-            ids.append(np.insert(found, bounds[1:], end).astype(np.int32))
-            counts.append(np.diff(bounds) + 1)
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)).astype(np.int32)), pa.array(np.concatenate(ids)))
+        return _encoded(texts, model_file)
 
     # Marked so that Spark never runs it twice for two uses of the ids.
     return encode.asNondeterministic()(text)
@@ -144,11 +159,20 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
     """Texts of id lists, by the library; a missing list gives a missing text."""
     @F.arrow_udf(StringType())
     def decode(lists: pa.Array) -> pa.Array:
-        model = _library(model_file)
-        texts = []
-        for at in range(0, len(lists), 256):
-            part = lists.slice(at, 256)
-            texts.extend(model.decode(pc.fill_null(part, []).to_pylist(), num_threads=1) if len(part) else [])
-        return pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
+        return _decoded(lists, model_file)
 
     return decode(ids)
+
+
+def round_trip(text: Column, model_file: str) -> Column:
+    """``ids`` as by :func:`encode_pieces` and ``decoded``, their text again.
+
+    Both come from one Python worker, where encoding and decoding in two
+    columns would keep two workers with a vocabulary each.
+    """
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, model_file)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, model_file)], names=["ids", "decoded"])
+
+    return both.asNondeterministic()(text)

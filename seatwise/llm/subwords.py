@@ -17,8 +17,8 @@ import pyarrow as pa
 
 from seatwise.llm.textscan import flat, mixed, power_tables
 
-#: Text bytes encoded at once; larger slices repeat more words.
-ENCODE_BYTES = 4 << 20
+#: Text bytes encoded at once; a worker needs some 30 times as much memory.
+ENCODE_BYTES = 1 << 20
 #: Distinct pieces a worker process remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
@@ -51,15 +51,21 @@ class PieceEncoder:
         self._ids = np.zeros(0, np.uint32)
 
     def _learn(self, keys: np.ndarray, data: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> None:
+        """Remember new pieces, given by their sorted keys."""
         ids, counts = self._encode(data[ranges(begins, lengths)], lengths)
         starts = len(self._ids) + np.cumsum(counts) - counts
-        keys = np.concatenate((self._keys, keys))
-        order = np.argsort(keys)
-        self._keys = keys[order]
-        self._begins = np.concatenate((self._begins, starts))[order]
-        self._counts = np.concatenate((self._counts, counts))[order]
+        at = np.searchsorted(self._keys, keys)
+        self._keys = np.insert(self._keys, at, keys)
+        self._begins = np.insert(self._begins, at, starts)
+        self._counts = np.insert(self._counts, at, counts)
         self._ids = np.concatenate((self._ids, ids))
 
+    def _unknown(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self._keys):
+            return np.ones(len(keys), bool)
+        at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        return self._keys[at] != keys
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the bounds of each text's ids in them."""
         data, offsets = flat(texts)
@@ -73,7 +79,7 @@ class PieceEncoder:
         distinct, first, where = np.unique(keys, return_index=True, return_inverse=True)
         if len(self._keys) > REMEMBERED:
             self._forget()
-        new = ~np.isin(distinct, self._keys, assume_unique=True)
+        new = self._unknown(distinct)
         if new.any():
             lengths = np.diff(np.append(starts, len(data)))
             self._learn(distinct[new], data, starts[first[new]], lengths[first[new]])

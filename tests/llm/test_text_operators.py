@@ -150,6 +150,8 @@ def test_pieces_match_the_library(documents, texts):
     library = SentencePieceProcessor(model_file=PIECES)
     encoded = documents.select("doc_id", merge_pieces.encode_pieces(F.col("text"), PIECES).alias("ids"))
     rows = by_id(encoded.withColumn("decoded", merge_pieces.decode_pieces(F.col("ids"), PIECES)))
+    both = documents.select("doc_id", merge_pieces.round_trip(F.col("text"), PIECES).alias("pieces")).select("doc_id", "pieces.*")
+    assert by_id(both) == rows
     for i, text in texts.items():
         want = library.encode(text or "", add_eos=True)
         assert rows[i].ids == want and rows[i].decoded == library.decode(want)
