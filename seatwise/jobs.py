@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from seatwise import settings
 from seatwise.operators import scd
-from seatwise.operators import browse
+from seatwise.operators import browse, intervals
 from seatwise.plans import analytics, checks, files, maintenance, publish, requests
 from seatwise.plans.maintenance import Maintenance
 from seatwise.plans.model import WorkforceModel
@@ -159,6 +159,18 @@ def contractor_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.contractor_overlaps(_model(spark, data_dir))
 
 
+def headcount_trend_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.headcount_trend(_model(spark, data_dir), settings.TREND_FROM, settings.TREND_TO)
+
+
+def seat_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intervals.seat_turnover(_model(spark, data_dir).usable_allocations)
+
+
+def overallocated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intervals.overallocated_spans(_model(spark, data_dir).usable_allocations)
+
+
 # inbox files -------------------------------------------------------------
 def route_inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load target and drop date of every listed inbox file."""
@@ -288,6 +300,14 @@ def entity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.entity_history(mt.maintained_positions, mt.maintained_employees)
 
 
+def history_of_requested_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version history of the entities that pending requests would change."""
+    pending = maintenance.awaiting_approval(_maintenance(spark, data_dir).folded)
+    return maintenance.history_of(entity_history(spark, data_dir), pending).select(
+        "entity_type", "entity_id", "version_no", "sk", "title", "effective_start_date", "effective_end_date", "status",
+        "pending_requests", "next_effective_date")
+
+
 def position_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.position_as_of(_maintenance(spark, data_dir).maintained_positions, settings.POSITION_ON)
 

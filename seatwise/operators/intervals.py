@@ -233,6 +233,53 @@ def vacancy_spans(seats: DataFrame, usable: DataFrame, window_from: dt.date, win
     )
 
 
+def seat_turnover(usable: DataFrame) -> DataFrame:
+    """Per seat: distinct holders, changes of holder, and the median number of
+    days the seat stood empty between them.
+
+    A stint is a run of days on which one employee held the seat. Stints are
+    compared with the one before them within short periods, and each period
+    with the summary of those before it, so that a pooled seat's stints spread
+    over many tasks.
+    """
+    stints = islands(usable, ["position_id", "employee_id"]).withColumn("period", F.floor(F.col("s") / 31))
+    periods = stints.groupBy("position_id", "period").agg(
+        F.max(F.struct("s", "e", "employee_id")).alias("last"), F.max("e").alias("until"))
+    earlier = Window.partitionBy("position_id").orderBy("period")
+    carried = periods.select(
+        "position_id", "period", F.lag("last.employee_id").over(earlier).alias("carried_holder"),
+        F.max("until").over(earlier.rowsBetween(_UNBOUNDED, -1)).alias("carried_until"))
+    within = Window.partitionBy("position_id", "period").orderBy("s", "e", "employee_id")
+    compared = stints.join(carried, ["position_id", "period"]).select(
+        "position_id", "employee_id", "s",
+        F.coalesce(F.lag("employee_id").over(within), "carried_holder").alias("previous"),
+        F.greatest(F.max("e").over(within.rowsBetween(_UNBOUNDED, -1)), "carried_until").alias("until"))
+    gap = F.when(F.col("previous") != F.col("employee_id"), F.greatest(F.col("s") - F.col("until") - 1, F.lit(0)))
+    return compared.withColumn("gap", gap).groupBy("position_id").agg(
+        F.count_distinct("employee_id").alias("holders"), F.count("gap").alias("holder_changes"),
+        F.median("gap").alias("median_gap_days"))
+
+
+def overallocated_spans(usable: DataFrame) -> DataFrame:
+    """Runs of days on which an employee's shares add up to more than one job.
+
+    Repeated allocations count once and a missing share adds nothing.
+    """
+    shares = usable.select("employee_id", "position_id", "s", "e", "allocation_factor").distinct()
+    share = F.coalesce("allocation_factor", F.lit(0).cast("decimal(3,2)"))
+    events = shares.select("employee_id", F.col("s").alias("day"), share.alias("d")).unionByName(
+        shares.select("employee_id", (F.col("e") + 1).alias("day"), (-share).alias("d")))
+    w = Window.partitionBy("employee_id").orderBy("day")
+    load = events.groupBy("employee_id", "day").agg(F.sum("d").alias("d")).select(
+        "employee_id", "day", F.lead("day").over(w).alias("next_day"), F.sum("d").over(w.rowsBetween(_UNBOUNDED, 0)).alias("load"))
+    begins = (F.col("load") > 1) & (F.lag("load", 1, 0).over(w) <= 1)
+    runs = load.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(w.rowsBetween(_UNBOUNDED, 0)))
+    return runs.where("load > 1").groupBy("employee_id", "run").agg(
+        F.min("day").alias("f"), F.max("next_day").alias("t"), F.max("load").alias("peak")
+    ).select("employee_id", from_day_number(F.col("f")).alias("overallocated_from"),
+             from_day_number(F.col("t") - 1).alias("overallocated_to"), F.col("peak").cast("decimal(13,2)").alias("peak_load"))
+
+
 def overlapping_counts(queries: DataFrame, usable: DataFrame, key: str = "position_id") -> DataFrame:
     """For each query interval (``key, qs, qe`` as day numbers, ``qs <= qe``),
     how many usable intervals of its key share at least one day with it.

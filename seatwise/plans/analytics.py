@@ -91,13 +91,9 @@ def headcount_as_of(model: WorkforceModel, on_date: dt.date) -> DataFrame:
     )
 
 
-def daily_occupancy_series(model: WorkforceModel, day_from: dt.date, day_to: dt.date) -> DataFrame:
-    """Occupied seats and occupants per department for every day of a range.
-
-    Seat islands and employee islands per department are swept together;
-    each covered segment is then expanded into its days, so the output is
-    produced without joining allocations to a calendar row by row.
-    """
+def _occupancy_segments(model: WorkforceModel, day_from: dt.date, day_to: dt.date) -> DataFrame:
+    """Spans of a range in which a department's occupied seats and occupants
+    stay the same, from seat islands and employee islands swept together."""
     lo, hi = day_number(F.lit(day_from)), day_number(F.lit(day_to))
     # Grouping and window partitioning treat a NULL department as one value.
     usable = model.usable_allocations.where((F.col("s") <= hi) & (F.col("e") >= lo)).select(
@@ -114,20 +110,27 @@ def daily_occupancy_series(model: WorkforceModel, day_from: dt.date, day_to: dt.
     per_day = events.groupBy("department_id", "day").agg(F.sum("dp").alias("dp"), F.sum("de").alias("de"))
     w = Window.partitionBy("department_id").orderBy("day")
     running = w.rowsBetween(Window.unboundedPreceding, 0)
-    segments = per_day.select(
-        "department_id", "day", F.lead("day").over(w).alias("next_day"),
-        F.sum("dp").over(running).alias("occupied_positions"), F.sum("de").over(running).alias("occupants"),
+    return per_day.select(
+        "department_id", from_day_number(F.col("day")).alias("first_day"),
+        from_day_number(F.least(F.lead("day").over(w) - 1, hi)).alias("last_day"),
+        F.sum("dp").over(running).cast("bigint").alias("occupied_positions"),
+        F.sum("de").over(running).cast("bigint").alias("occupants"),
     ).where(F.col("occupied_positions") > 0)
-    days = segments.select(
-        F.explode(F.sequence(F.col("day"), F.least(F.col("next_day") - 1, hi))).alias("n"),
-        "department_id", "occupied_positions", "occupants",
-    )
-    return days.select(
-        from_day_number(F.col("n")).alias("on_day"),
-        "department_id",
-        F.col("occupied_positions").cast("bigint"),
-        F.col("occupants").cast("bigint"),
-    )
+
+
+def daily_occupancy_series(model: WorkforceModel, day_from: dt.date, day_to: dt.date) -> DataFrame:
+    """Occupied seats and occupants per department for every day of a range."""
+    return _occupancy_segments(model, day_from, day_to).select(
+        F.explode(F.sequence("first_day", "last_day")).alias("on_day"), "department_id", "occupied_positions", "occupants")
+
+
+def headcount_trend(model: WorkforceModel, day_from: dt.date, day_to: dt.date) -> DataFrame:
+    """People and seats held per department on the last day of every month."""
+    months = F.sequence(F.trunc("first_day", "month"), F.col("last_day"), F.expr("interval 1 month"))
+    ends = _occupancy_segments(model, day_from, day_to).select("*", F.explode(months).alias("month"))
+    ends = ends.withColumn("month_end", F.last_day("month")).where("month_end between first_day and last_day")
+    return ends.select("month_end", "department_id", F.col("occupants").alias("headcount"),
+                       F.col("occupied_positions").alias("filled_positions"))
 
 
 def seat_vacancy_spans(model: WorkforceModel, window_from: dt.date, window_to: dt.date) -> DataFrame:

@@ -115,6 +115,21 @@ def entity_history(positions: DataFrame, employees: DataFrame) -> DataFrame:
     )
 
 
+def history_of(history: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Versions of the chosen entities, with the columns of ``chosen``, which
+    has one row per ``(entity_type, entity_id)``."""
+    columns = [c for c in chosen.columns if c not in ("entity_type", "entity_id")]
+    return history.join(chosen, ["entity_type", "entity_id"]).select(*history.columns, *columns)
+
+
+def awaiting_approval(folded: DataFrame) -> DataFrame:
+    """Positions and employees that pending requests name, with how many do
+    and the earliest day one would take effect."""
+    pending = folded.where(~F.col("approved") & F.col("entity_type").isin("POSITION", "EMPLOYEE"))
+    return pending.groupBy("entity_type", "entity_id").agg(
+        F.count(F.lit(1)).alias("pending_requests"), F.min("effective_date").alias("next_effective_date"))
+
+
 def position_as_of(positions: DataFrame, on_date: dt.date) -> DataFrame:
     """The position versions valid on one day (both ends inclusive)."""
     d = F.lit(on_date)

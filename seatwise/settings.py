@@ -50,3 +50,6 @@ SEARCH_STATUS = "current"
 GLOBAL_FILTER_TEXT = "nurse"
 PAGE = 3
 PAGE_SIZE = 50
+#: First and last day of the month-end headcount trend.
+TREND_FROM = dt.date(2019, 1, 1)
+TREND_TO = dt.date(2026, 12, 31)

@@ -2,11 +2,16 @@
 
 import datetime as dt
 import random
+import statistics
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from seatwise.operators import intervals
 from seatwise.operators.measures import seat_measures
+from seatwise.plans import analytics
+from seatwise.plans.model import WorkforceModel
+from seatwise.sources.tables import RawTables
 
 D = dt.date
 OPEN = D(9999, 12, 31)
@@ -148,6 +153,49 @@ def test_overlapping_counts_match_pairwise(spark):
         assert r.overlapping == want
 
 
+def test_seat_turnover_matches_stint_by_stint(spark):
+    rows = random_rows(13)
+    rows += [("P8", "A", D(2024, 1, 1), D(2024, 1, 31)), ("P8", "A", D(2024, 2, 1), D(2024, 2, 9)),
+             ("P8", "B", D(2024, 5, 1), OPEN), ("P9", "A", D(2024, 1, 1), OPEN)]
+    usable = _usable(spark, rows)
+    got = {r.position_id: tuple(r)[1:] for r in intervals.seat_turnover(usable).collect()}
+    held = {}
+    for r in usable.collect():
+        held.setdefault((r.position_id, r.employee_id), []).append((r.s, r.e))
+    stints = {}
+    for (seat, person), spans in held.items():
+        merged = []
+        for s, e in sorted(spans):
+            if merged and s <= merged[-1][1] + 1:
+                merged[-1][1] = max(merged[-1][1], e)
+            else:
+                merged.append([s, e])
+        stints.setdefault(seat, []).extend((s, e, person) for s, e in merged)
+    for seat, found in stints.items():
+        found.sort()
+        gaps = [max(0, b[0] - max(x[1] for x in found[:i + 1]) - 1)
+                for i, (a, b) in enumerate(zip(found, found[1:])) if a[2] != b[2]]
+        assert got[seat] == (len({p for _, _, p in found}), len(gaps), statistics.median(gaps) if gaps else None), seat
+    assert set(got) == set(stints) and got["P8"] == (2, 1, 81.0)
+
+
+def test_overallocated_spans(spark):
+    day = lambda n: D(1970, 1, 1) + dt.timedelta(days=n)
+    rows = [("A", "P1", 10, 20, "1.00"), ("A", "P1", 10, 20, "1.00"), ("A", "P2", 15, 30, "0.50"), ("A", "P3", 18, 18, "0.25"),
+            ("A", "P4", 21, 25, "0.75"), ("A", "P5", 40, 50, None), ("B", "P1", 1, 9, "0.50"), ("B", "P2", 1, 9, "0.50")]
+    df = spark.createDataFrame(rows, "employee_id string, position_id string, s int, e int, f string")
+    found = intervals.overallocated_spans(df.withColumn("allocation_factor", F.col("f").cast("decimal(3,2)"))).collect()
+    assert [tuple(r) for r in found] == [("A", day(15), day(25), Decimal("1.75"))]
+
+
+def test_headcount_trend_agrees_with_single_days(spark, small_dir):
+    model = WorkforceModel(RawTables(spark, small_dir))
+    trend = analytics.headcount_trend(model, D(2023, 11, 15), D(2024, 3, 30)).collect()
+    assert {r.month_end for r in trend} == {D(2023, 11, 30), D(2023, 12, 31), D(2024, 1, 31), D(2024, 2, 29)}
+    single = {tuple(r) for r in analytics.headcount_as_of(model, D(2024, 2, 29)).collect()}
+    assert {tuple(r)[1:] for r in trend if r.month_end == D(2024, 2, 29)} == single
+
+
 def test_fixture_measures(spark):
     # Roster positions P1-P4 and employees A-D; X is an allocation to an
     # employee the roster does not know.
