@@ -1,7 +1,10 @@
 """Dimension maintenance and approximate measures on the small extracts."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from seatwise.plans import maintenance
 from seatwise import jobs
 from seatwise.operators import quality
 from seatwise.plans.maintenance import Maintenance
@@ -52,3 +55,15 @@ def test_history_and_as_of_views(spark, small_dir):
     closed = jobs.latest_closed_version(spark, small_dir)
     assert closed.groupBy("position_id").count().where("count > 1").count() == 0
     assert closed.where(F.col("is_current")).count() == 0
+
+
+def test_history_of_entities_awaiting_approval(spark):
+    requests = spark.createDataFrame(
+        [("POSITION", "P1", False, dt.date(2026, 5, 1)), ("POSITION", "P1", False, None), ("POSITION", "P2", True, None),
+         ("DEPARTMENT", "P3", False, None), ("EMPLOYEE", None, False, None)],
+        "entity_type string, entity_id string, approved boolean, effective_date date")
+    history = spark.createDataFrame(
+        [("POSITION", "P1", 1), ("POSITION", "P1", 2), ("POSITION", "P2", 1), ("EMPLOYEE", "P1", 1), ("EMPLOYEE", None, 1)],
+        "entity_type string, entity_id string, version_no int")
+    found = maintenance.history_of(history, maintenance.awaiting_approval(requests)).collect()
+    assert sorted(tuple(r) for r in found) == [("POSITION", "P1", n, 2, dt.date(2026, 5, 1)) for n in (1, 2)]
