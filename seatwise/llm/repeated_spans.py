@@ -2,13 +2,18 @@
 
 A text is read as sentences; each run of several consecutive sentences is
 hashed, and equal runs anywhere in the corpus are found by one aggregation.
-The first occurrence, by document id and place, stays. Sentences under any
+The first occurrence, by document id and place, stays. The words under any
 other occurrence are removed, where they make up a passage of some length, so
 short common phrases stay.
 
 A sentence ends at a full stop, question or exclamation mark at the end of a
-word, and at a line feed. Longer ones are cut every 16 words, so that every
-long passage spans several sentences.
+word, and at a line feed. Longer ones are cut every 16 words.
+
+Copies may begin in the middle of a sentence, and some texts have no full
+stops. So runs of 30 words are hashed too, at places that the words themselves
+decide: of any 13 neighbouring runs, the one with the lowest hash. Any 42 words
+that two texts share hold such a place, whatever stands before them, and at
+most 12 words at each end of a shared passage stay.
 """
 
 from __future__ import annotations
@@ -23,30 +28,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from seatwise.llm.storage import stored
-from seatwise.llm.textscan import combined, mixed, power_tables, scan_words, slices
+from seatwise.llm.textscan import Words, combined, mixed, power_tables, scan_words, slices
 
 #: Consecutive sentences hashed together, and the words of the longest one.
 RUN, SENTENCE_WORDS = 3, 16
-#: Words that neighbouring repeated sentences need to be removed.
+#: Words that neighbouring repeated runs need to be removed.
 PASSAGE_WORDS = 30
+#: Neighbouring runs of ``PASSAGE_WORDS`` words of which the lowest is looked up.
+CHOICE = 13
 
 
 @dataclass
-class Sentences:
+class Runs:
+    """Runs of sentences and of words, none of which crosses two texts."""
+
     hashes: np.ndarray
-    words: np.ndarray  #: words in each sentence
-    starts: np.ndarray  #: byte position in ``data``
-    bounds: np.ndarray  #: sentences ``bounds[i]:bounds[i + 1]`` belong to text i
-    data: np.ndarray
-    offsets: np.ndarray
+    starts: np.ndarray  #: first word of each run
+    stops: np.ndarray  #: word after its last
 
 
-def scan_sentences(texts: pa.Array) -> Sentences:
-    found = scan_words(texts)
-    n = len(found.hashes)
-    if not n:
-        return Sentences(found.hashes, found.starts, found.starts, found.bounds, found.data, found.offsets)
-    data, after = found.data, np.append(found.starts[1:], len(found.data))
+def _sentence_starts(found: Words) -> np.ndarray:
+    n, data = len(found.hashes), found.data
     solid = (data != 32) & ((data < 9) | (data > 13))
     last = found.starts - 1 + np.add.reduceat(solid, found.starts, dtype=np.int64)
     ends = (data[last] == ord(".")) | (data[last] == ord("?")) | (data[last] == ord("!"))
@@ -55,41 +57,74 @@ def scan_sentences(texts: pa.Array) -> Sentences:
     first[found.bounds[:-1][found.bounds[:-1] < n]] = True
     heads = np.flatnonzero(first)
     place = np.arange(n) - np.repeat(heads, np.diff(np.append(heads, n)))
-    heads = np.flatnonzero(place % SENTENCE_WORDS == 0)
+    return np.flatnonzero(place % SENTENCE_WORDS == 0)
+
+
+def _extreme(values: np.ndarray, n: int, choose: np.ufunc) -> np.ndarray:
+    """Lowest or highest of each ``n`` neighbouring values."""
+    width = 1
+    while 2 * width <= n:
+        values, width = choose(values[:-width], values[width:]), 2 * width
+    return choose(values[:len(values) - n + width], values[n - width:])
+
+
+def _word_runs(found: Words, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first words of the word runs that are looked up."""
+    n = len(found.hashes)
+    if n < PASSAGE_WORDS + CHOICE - 1:
+        return found.hashes[:0], text[:0]
+    up, down = power_tables(n)
+    total = np.append(np.uint64(0), np.cumsum(found.hashes * up[:n]))
+    hashes = mixed((total[PASSAGE_WORDS:] - total[:-PASSAGE_WORDS]) * down[:n - PASSAGE_WORDS + 1])
+    lowest = _extreme(hashes, CHOICE, np.minimum)
+    lowest[text[:len(lowest)] != text[-len(lowest):]] = 0
+    # A run is the lowest of some neighbours if the highest of their lowest is its own hash.
+    chosen = np.flatnonzero(_extreme(np.pad(lowest, CHOICE - 1), CHOICE, np.maximum) == hashes)
+    return hashes[chosen], chosen
+
+
+def find_runs(found: Words) -> Runs:
+    n = len(found.hashes)
+    if not n:
+        return Runs(found.hashes, found.starts, found.starts)
+    text, heads = found.text_of_word(), _sentence_starts(found)
     up, down = power_tables(n)
-    return Sentences(mixed(np.add.reduceat(found.hashes * up[:n], heads) * down[heads]), np.diff(np.append(heads, n)),
-                     found.starts[heads], np.searchsorted(heads, found.bounds), data, found.offsets)
+    sentences = combined(mixed(np.add.reduceat(found.hashes * up[:n], heads) * down[heads]), RUN)
+    starts, stops = heads[:len(sentences)], np.append(heads, n)[RUN:]
+    whole = text[starts] == text[stops - 1]
+    hashes, at = _word_runs(found, text)
+    return Runs(np.concatenate((sentences[whole], hashes)), np.concatenate((starts[whole], at)),
+                np.concatenate((stops[whole], at + PASSAGE_WORDS)))
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            found = scan_sentences(part.column("text"))
-            text = np.repeat(np.arange(part.num_rows), np.diff(found.bounds))
-            whole = np.flatnonzero(text[:len(text) - RUN + 1] == text[RUN - 1:]) if len(text) >= RUN else text[:0]
+            found = scan_words(part.column("text"))
+            runs = find_runs(found)
+            text = np.searchsorted(found.bounds, runs.starts, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(combined(found.hashes, RUN)[whole].view(np.int64)), part.column("doc").take(pa.array(text[whole])),
-                 pa.array((whole - found.bounds[text[whole]]).astype(np.int32))], names=["run", "doc", "at"])
+                [pa.array(runs.hashes.view(np.int64)), part.column("doc").take(pa.array(text)),
+                 pa.array((runs.starts - found.bounds[text]).astype(np.int32))], names=["run", "doc", "at"])
 
 
-def _cut(found: Sentences, i: int, at: np.ndarray, runs: np.ndarray) -> tuple[bytes, int]:
-    """Text ``i`` without the passages that its repeated runs cover."""
+def _cut(found: Words, runs: Runs, i: int, at: np.ndarray, repeated: np.ndarray) -> tuple[bytes, int]:
+    """Text ``i`` without the passages that its repeated runs cover; ``runs``
+    are those of text ``i``."""
     a, b = found.bounds[i], found.bounds[i + 1]
     begin, end = found.offsets[i], found.offsets[i + 1]
-    repeated = np.zeros(b - a + 1, bool)
-    own = combined(found.hashes[a:b], RUN)
-    inside = at < len(own)
-    for place in at[inside][own[at[inside]] == runs[inside]]:
-        repeated[place:place + RUN] = True
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], repeated)).astype(np.int8)))
+    here = np.isin(runs.hashes ^ mixed((runs.starts - a).astype(np.uint64)), repeated ^ mixed(at.astype(np.uint64)))
+    depth = np.zeros(b - a + 1, np.int64)
+    np.add.at(depth, runs.starts[here] - a, 1)
+    np.add.at(depth, runs.stops[here] - a, -1)
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], np.cumsum(depth) > 0)).astype(np.int8)))
     starts = np.append(found.starts[a:b], end)
     out, kept_to, removed = [], begin, 0
     for first, stop in zip(edges[::2], edges[1::2]):
-        words = int(found.words[a + first:a + stop].sum())
-        if words >= PASSAGE_WORDS:
+        if stop - first >= PASSAGE_WORDS:
             out.append(found.data[kept_to:starts[first]])
             kept_to = starts[stop]
-            removed += words
+            removed += int(stop - first)
     out.append(found.data[kept_to:end])
     return np.concatenate(out).tobytes(), removed
 
@@ -99,12 +134,17 @@ def _without_runs(texts: pa.Array, at: pa.Array, runs: pa.Array) -> pa.Array:
     batch = pa.RecordBatch.from_arrays([texts, at, runs], names=["text", "at", "run"])
     cut, removed = [], []
     for part in slices(batch, "text"):
-        found = scan_sentences(part.column("text"))
+        found = scan_words(part.column("text"))
+        runs = find_runs(found)
+        order = np.argsort(runs.starts, kind="stable")
+        runs = Runs(runs.hashes[order], runs.starts[order], runs.stops[order])
+        bounds = np.searchsorted(runs.starts, found.bounds)
         for i in range(part.num_rows):
             places, text, words = part.column("at")[i], b"", 0
             if places.is_valid:
-                text, words = _cut(found, i, places.values.to_numpy(),
-                                   part.column("run")[i].values.to_numpy().view(np.uint64))
+                own = slice(bounds[i], bounds[i + 1])
+                text, words = _cut(found, Runs(runs.hashes[own], runs.starts[own], runs.stops[own]), i,
+                                   places.values.to_numpy(), part.column("run")[i].values.to_numpy().view(np.uint64))
             cut.append(text)
             removed.append(words)
     return pa.StructArray.from_arrays(
@@ -122,7 +162,7 @@ def drop_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_co
     rows = documents.select(F.struct("*").alias("row"), F.col(id_column).cast("bigint").alias("doc"),
                             F.col(text_column).alias("text"))
     runs = stored(rows.where("doc is not null").select("doc", "text").mapInArrow(
-        _runs, "run bigint, doc bigint, at int"), "sentence-runs")
+        _runs, "run bigint, doc bigint, at int"), "text-runs")
     firsts = runs.groupBy("run").agg(
         F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").select("run", "first")
     later = runs.join(firsts, "run").where(F.struct("doc", "at") != F.col("first"))

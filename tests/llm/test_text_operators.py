@@ -144,6 +144,19 @@ def test_repeated_passages_stay_only_once(documents, empty, texts):
     assert repeated_spans.drop_repeated_spans(empty).count() == 0
 
 
+def test_passages_are_found_behind_any_lead_in(spark):
+    plain = [prose(20 + i, 51).replace(".", "").split() for i in range(40)]  # no full stops
+    leads = [prose(90 + i, i + 1).replace(".", "").split() for i in range(40)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(plain)]
+    rows += [(100 + i, " ".join(leads[i] + words + ["after", "it"])) for i, words in enumerate(plain)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.row.doc_id: r for r in repeated_spans.drop_repeated_spans(table).collect()}
+    for i, lead in enumerate(leads):
+        left = found[100 + i].text.split()
+        assert found[i].text == rows[i][1]
+        assert 30 <= found[100 + i].removed_words <= 51 and left[:i + 1] == lead and left[-2:] == ["after", "it"]
+
+
 def test_pieces_match_the_library(documents, texts):
     from sentencepiece import SentencePieceProcessor
 
