@@ -6,9 +6,15 @@ neighbours. Each vector is compared with a bounded window of neighbours, and
 similar pairs become links. Passes use different hyperplanes; their links are
 united into components.
 
+Where more vectors share the start of a code than a window holds, neighbours
+can be missed. Vectors of such a crowd that are still in different components
+are then all compared. A label whose crowds would take more comparisons than
+the label itself is compared as a whole.
+
 The number of links of a vector is then counted within its component: the
 component is cut into blocks by a hash, and pairs of blocks are compared as
-small matrix products in tasks of their own. Only counts leave a task.
+small matrix products in tasks of their own. Only counts leave a task. Crowds
+are compared in the same way, and one link per pair of components leaves.
 """
 
 from __future__ import annotations
@@ -28,7 +34,7 @@ from seatwise.llm.storage import stored
 BITS, WINDOW = 32, 48
 #: Chance that all passes together miss a pair at the threshold.
 MISSED = 1e-6
-#: Vectors per side of a task that counts links within a component.
+#: Vectors per side of a task that compares all of them.
 BLOCK = 1024
 
 
@@ -42,20 +48,25 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
+def depth_for(vectors: int) -> int:
+    """First bits of a code that cut an evenly spread label of so many vectors
+    to at most half a window."""
+    return 1 + math.ceil(math.log2(max(vectors, WINDOW) / WINDOW))
+
+
 def passes_for(vectors: int, threshold: float) -> int:
     """Passes that a label of so many vectors needs.
 
     A hyperplane separates a pair with a chance of its angle over pi. The pair
-    meets in a window if it agrees in the bits that cut the label down to the
-    window's size, so larger labels need more passes for the same recall.
+    meets in a window or a crowd if it agrees in the first ``depth_for`` bits,
+    so larger labels need more passes for the same recall.
     """
-    together = 1 - math.acos(threshold) / math.pi
-    met = together ** (1 + max(0.0, math.log2(max(vectors, 1) / WINDOW)))
+    met = (1 - math.acos(threshold) / math.pi) ** depth_for(vectors)
     return math.ceil(math.log(MISSED) / math.log(1 - met))
 
 
-def _coded(passes: int):
-    """One row per vector and pass, with the pass's code as the sort key."""
+def _coded(passes: int, carried: tuple[str, ...]):
+    """One row per vector and pass, with the pass's code and some columns."""
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = pc.list_value_length(batch.column("vector")).to_numpy()
@@ -67,8 +78,8 @@ def _coded(passes: int):
                 for i in range(passes):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(codes), i)), pa.array(codes[:, i]),
-                         *(part.column(c) for c in ("label", "id", "vector"))],
-                        names=["pass", "code", "label", "id", "vector"])
+                         *(part.column(c) for c in carried)],
+                        names=["pass", "code", *carried])
     return code
 
 
@@ -112,6 +123,53 @@ def _count_links(threshold: float):
     return count
 
 
+def _links_between(threshold: float):
+    """A link for each pair of components that has one between the two sides
+    of a cell, or within its only side."""
+    def link(table: pa.Table) -> pa.Table:
+        ids, side = table.column("id").to_numpy(), table.column("side").to_numpy()
+        names, group = np.unique(table.column("c").to_numpy(), return_inverse=True)
+        vectors = _matrix(table.column("vector"))
+        left, right = np.flatnonzero(side == 0), np.flatnonzero(side == side.max())
+        near = (vectors[left] @ vectors[right].T >= threshold) & (group[left][:, None] != group[right])
+        i, j = np.nonzero(near)
+        i, j = left[i], right[j]
+        _, first = np.unique(np.minimum(group[i], group[j]) * len(names) + np.maximum(group[i], group[j]), return_index=True)
+        return pa.table({"a": ids[i[first]], "b": ids[j[first]]})
+    return link
+
+
+def _links_in_crowds(usable: DataFrame, found: DataFrame, passes: int, depth: int, threshold: float) -> DataFrame:
+    """Links between the components that ``found`` has within each crowd."""
+    key = ["label", "pass", "start"]
+    codes = stored(usable.mapInArrow(_coded(passes, ("label", "id")), "pass bigint, code bigint, label bigint, id bigint").select(
+        "label", "pass", F.shiftright("code", BITS - depth).alias("start"), "id"), "vector-codes")
+    crowds = codes.groupBy(*key).agg(F.count("*").cast("double").alias("size")).where(F.col("size") > WINDOW + 1)
+    labels = usable.groupBy("label").agg(F.count("*").cast("double").alias("all"))
+    labels = crowds.groupBy("label").agg(F.sum(F.col("size") * F.col("size")).alias("pairs")).join(labels, "label").select(
+        "label", (F.col("pairs") > F.col("all") * F.col("all")).alias("whole"))
+    parts = codes.join(crowds.join(labels.where("not whole"), "label", "left_semi"), key, "left_semi")
+    wholes = usable.join(labels.where("whole"), "label", "left_semi").select(
+        "label", F.lit(-1).cast("bigint").alias("pass"), F.lit(0).cast("bigint").alias("start"), "id")
+    placed = stored(parts.unionByName(wholes).join(found, "id", "left").select(
+        *key, "id", F.coalesce("component", "id").alias("c")), "crowds")
+
+    # The largest component of a crowd is compared with the others, not with itself.
+    apart = placed.groupBy(*key, "c").agg(F.count("*").alias("n")).groupBy(*key).agg(
+        F.max(F.struct("n", "c")).alias("main"), F.sum("n").alias("n")).where("main.n < n").select(
+        *key, F.col("main.c").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).cast("int").alias("others"),
+        F.ceil(F.col("main.n") / BLOCK).cast("int").alias("mains"))
+    in_main, mixed = F.col("c") == F.col("main"), F.xxhash64("id")
+    cells = placed.join(apart, key).withColumn(
+        "block", F.when(in_main, F.col("others") + F.pmod(mixed, "mains")).otherwise(F.pmod(mixed, "others")).cast("int")
+    ).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1 + F.when(in_main, 0).otherwise(F.col("mains")))))
+    return cells.select(
+        *key, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        (F.col("block") > F.col("other")).cast("int").alias("side"), "id", "c",
+    ).join(usable.select("id", "vector"), "id").groupBy(*key, "low", "high").applyInArrow(
+        _links_between(threshold), "a bigint, b bigint")
+
+
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, id_column: str = "vec_id",
                            vector_column: str = "embedding", label_column: str = "label") -> DataFrame:
     """Links and component of every vector among the vectors of its label.
@@ -137,11 +195,15 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, id_colum
     usable = stored(usable, "vectors")
     largest = usable.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     order = ["pass", "label", "code", "id"]
-    coded = usable.mapInArrow(_coded(passes_for(largest, threshold)),
+    passes = passes_for(largest, threshold)
+    coded = usable.mapInArrow(_coded(passes, ("label", "id", "vector")),
                               "pass bigint, code bigint, label bigint, id bigint, vector array<double>")
     links = stored(coded.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         _neighbours(threshold), "a bigint, b bigint").distinct(), "vector-links")
     found = connected_components(links).withColumnRenamed("node", "id")
+    rest = _links_in_crowds(usable, found, passes, depth_for(largest), threshold)
+    joined = found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(rest)
+    found = connected_components(joined).withColumnRenamed("node", "id")
 
     members = usable.join(found, "id")
     blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

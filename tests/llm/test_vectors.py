@@ -36,3 +36,15 @@ def test_links_match_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in (900, 901, 902, 903, 904, 905, None))
     assert found[907].component_id == 906 and found[906].n_links == 1
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_no_link_is_lost_in_a_dense_label(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=64) + rng.normal(size=(5000, 64)) * rng.uniform(0.13, 0.2, size=(5000, 1))
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(x)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in near_duplicate_vectors(table).collect()}
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    links = (x @ x.T >= 0.98).sum(1) - 1
+    assert 0 < (links > 0).sum() < len(x)
+    assert [found[i] for i in range(len(x))] == links.tolist()
