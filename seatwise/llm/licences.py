@@ -3,7 +3,14 @@
 Every line of every file, and every licence file as a whole, is compared with
 notice templates by the cosine of their TF-IDF vectors. Document frequencies
 are counted over all files, for the templates' words only; a word that no
-template has weighs as much as the rarest. A file without a notice of its own
+template has weighs as much as the rarest.
+
+Licence files as a whole, and
+the comment that other files begin with, are also compared with the usual file
+headers and with full licence texts; copyright lines do not count there. Such a
+match goes before that of a line, and an SPDX tag before both.
+
+A file without a notice of its own
 gets the licence of the nearest directory above it that holds a licence file.
 """
 
@@ -11,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib.resources import files as resources
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +49,41 @@ NOTICES = (
 #: Names of files that speak for their directory.
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.\-_].*)?$"
 SIMILAR = 0.7
+#: Long texts share many common words, so they need to be closer.
+SIMILAR_TEXT = 0.9
+
+_GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General "
+        "Public License as published by the Free Software Foundation, either version {1} of the License, or (at your "
+        "option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY "
+        "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU "
+        "{0}General Public License for more details. You should have received a copy of the GNU {0}General Public License "
+        "along with this program. If not, see <https://www.gnu.org/licenses/>.")
+#: Usual headers of source files, by SPDX identifier.
+HEADERS = (
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+     "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 "
+     "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on "
+     'an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the '
+     "specific language governing permissions and limitations under the License."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+     "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("GPL-2.0", _GNU.format("", "2")), ("GPL-3.0", _GNU.format("", "3")), ("LGPL-2.1", _GNU.format("Lesser ", "2.1")),
+    ("LGPL-3.0", _GNU.format("Lesser ", "3")), ("AGPL-3.0", _GNU.format("Affero ", "3")),
+)
+TAG = (r"SPDX-License-Identifier:[ \t]*(?P<id>\(?[A-Za-z0-9][A-Za-z0-9.+\-]*"
+       r"(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(?[A-Za-z0-9][A-Za-z0-9.+\-]*\)?)*)")
+#: The comment at the start of a file, and what is left out of it.
+HEAD = (r"^(?:#![^\n]*\n)?\s*(?P<head>/\*(?s:.*?)\*/|<!--(?s:.*?)-->|"
+        r"(?:[ \t]*(?:#|//|--|;|%)[^\n]*(?:\n|$)|[ \t]*\n)+)")
+MARKS = r"(?im)^[ \t]*(?:/\*+|\*+/?|#+|//+|--+|;+|%+|<!--)|^\W*(?:copyright\b|all rights reserved)[^\n]*$"
+
+
+def full_texts() -> tuple[tuple[str, str], ...]:
+    """Licence texts by SPDX identifier."""
+    found = {f.name.removesuffix(".txt"): f.read_text() for f in resources(__package__).joinpath("licence_texts").iterdir()}
+    # The Affero text differs from the plain one by its name and one section.
+    found["AGPL-3.0"] = found["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("GNU General", "GNU Affero General")
+    return tuple(sorted(found.items()))
 
 
 def _words(texts: pa.Array) -> Words:
@@ -109,7 +152,28 @@ def _best(found: Words, starts: np.ndarray, templates: Templates, idf: np.ndarra
     return best, cosine
 
 
-def _matches(templates: Templates, idf: np.ndarray):
+def _best_text(part: pa.RecordBatch, texts: Templates, idf: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Header or full text that each licence file or opening comment is, or -1,
+    and the cosine."""
+    heads = pc.struct_field(pc.extract_regex(part.column("text"), HEAD), "head")
+    units = pc.if_else(part.column("speaks"), part.column("text"), heads)
+    found = _words(pc.replace_substring_regex(pc.fill_null(units, ""), MARKS, ""))
+    vectors = texts.counts * idf[:-1, None]
+    vectors /= np.sqrt((vectors ** 2).sum(axis=0))
+    place = texts.place(found.hashes)
+    best, cosine = np.full(part.num_rows, -1), np.zeros(part.num_rows)
+    for i in np.flatnonzero(found.counts):
+        _, first, counts = np.unique(found.hashes[found.bounds[i]:found.bounds[i + 1]], return_index=True, return_counts=True)
+        rows = place[found.bounds[i]:found.bounds[i + 1]][first]
+        weights, known = counts * idf[rows], rows < len(texts.words)
+        scores = weights[known] @ vectors[rows[known]] / np.sqrt((weights ** 2).sum())
+        scores[scores < needed] = 0
+        if scores.any():
+            best[i], cosine[i] = int(scores.argmax()), scores.max()
+    return best, cosine
+
+
+def _matches(templates: Templates, idf: np.ndarray, texts: Templates, text_idf: np.ndarray, needed: np.ndarray):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -128,9 +192,16 @@ def _matches(templates: Templates, idf: np.ndarray):
                             if cosine[unit] > score[i]:
                                 name[i], score[i] = best[unit], cosine[unit]
                 names = [templates.names[k] if k >= 0 else None for k in name]
+                best, cosine = _best_text(part, texts, text_idf, needed)
+                tags = pc.struct_field(pc.extract_regex(part.column("text"), TAG), "id").to_pylist()
+                for i in range(part.num_rows):
+                    if tags[i]:
+                        names[i], score[i] = tags[i].strip("()") if " " not in tags[i] else tags[i], 1.0
+                    elif best[i] >= 0:
+                        names[i], score[i] = texts.names[best[i]], cosine[i]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("path"), part.column("id"), part.column("speaks"), pa.array(names, pa.string()),
-                     pa.array(np.where(name >= 0, score, np.nan), from_pandas=True)],
+                     pa.array(np.where([k is not None for k in names], score, np.nan), from_pandas=True)],
                     names=["path", "id", "speaks", "own", "score"])
     return match
 
@@ -150,10 +221,13 @@ def scan_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTIC
     rows = files.select(
         F.col(path_column).alias("path"), F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"),
         F.coalesce(F.element_at(F.split(path_column, "/"), -1).rlike(LICENCE_FILE), F.lit(False)).alias("speaks"))
-    seen, n = _document_frequencies(rows, templates)
-    idf = np.log((1 + n) / (1 + np.append(seen, 0))) + 1
+    longer = HEADERS + full_texts()
+    texts, every = Templates.of(longer), Templates.of(notices + longer)
+    needed = np.repeat((SIMILAR, SIMILAR_TEXT), (len(HEADERS), len(longer) - len(HEADERS)))
+    seen, n = _document_frequencies(rows, every)
+    idf, text_idf = (np.log((1 + n) / (1 + np.append(seen[every.place(t.words)], 0))) + 1 for t in (templates, texts))
     found = stored(rows.select("path", "id", "speaks", "text").mapInArrow(
-        _matches(templates, idf), "path string, id bigint, speaks boolean, own string, score double"), "notices")
+        _matches(templates, idf, texts, text_idf, needed), "path string, id bigint, speaks boolean, own string, score double"), "notices")
     parts = F.split("path", "/")
     found = found.withColumn("dir", F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/"))
 

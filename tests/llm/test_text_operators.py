@@ -212,3 +212,18 @@ def test_licences_are_found_and_inherited(spark):
     found = by_id(licences.scan_licences(spark.createDataFrame(rows, "doc_id bigint, path string, text string")))
     assert {i: (r.licence, r.inherited_from) for i, r in found.items()} == {
         1: ("MIT", None), 2: ("MIT", ""), 3: ("GPL-3.0", None), 4: ("GPL-3.0", "a/b"), 5: ("CC-BY-NC-4.0", None), 6: (None, None)}
+
+
+def test_real_licence_wording_is_found(spark):
+    full = dict(licences.full_texts())
+    holder = "Copyright (c) 2019 Some Holder and others\n\n"  # made up for the test
+    apache = dict(licences.HEADERS)["Apache-2.0"].split()
+    header = "\n".join(" * " + " ".join(apache[i:i + 9]) for i in range(0, len(apache), 9))
+    rows = [(i, f"{name}/LICENSE", holder + text) for i, (name, text) in enumerate(full.items())]
+    rows += [(100 + i, f"{name}/src/a.c", "int a;") for i, name in enumerate(full)]
+    rows += [(200, "x/b.c", f"/*\n * {holder}{header}\n */\nint b;"), (201, "x/c.py", "# SPDX-License-Identifier: MIT\nc = 1"),
+             (202, "x/d.rs", "// SPDX-License-Identifier: MIT OR Apache-2.0\n"), (203, "x/LICENSE", prose(6))]
+    found = by_id(licences.scan_licences(spark.createDataFrame(rows, "doc_id bigint, path string, text string")))
+    for i, name in enumerate(full):
+        assert found[i].licence == name and found[100 + i].licence == name and found[100 + i].inherited_from == name
+    assert [found[i].licence for i in range(200, 204)] == ["Apache-2.0", "MIT", "MIT OR Apache-2.0", None]
