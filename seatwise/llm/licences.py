@@ -138,11 +138,12 @@ def _best(found: Words, starts: np.ndarray, templates: Templates, idf: np.ndarra
     vectors = np.vstack((vectors, np.zeros(vectors.shape[1])))
     n = len(starts)
     best, cosine = np.zeros(n, np.int64), np.zeros(n)
-    # With repeated words the true length is larger, so this cosine is a bound.
-    length = np.sqrt(np.add.reduceat(idf[place] ** 2, starts))
-    known = np.add.reduceat((place < len(templates.words)) * idf[place] ** 2, starts)
+    # The squares of counted words add up to at most the square of their sum for
+    # template words, and to at least the sum of squares for others.
+    known = np.add.reduceat((place < len(templates.words)) * idf[place], starts) ** 2
+    others = np.add.reduceat((place == len(templates.words)) * idf[place] ** 2, starts)
     ends = np.append(starts[1:], len(place))
-    for unit in np.flatnonzero(np.sqrt(known) >= SIMILAR * length * 0.999):
+    for unit in np.flatnonzero(known >= SIMILAR ** 2 * (known + others) * 0.999):
         part = slice(starts[unit], ends[unit])
         _, first, counts = np.unique(found.hashes[part], return_index=True, return_counts=True)
         rows = place[part][first]

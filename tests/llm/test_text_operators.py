@@ -227,3 +227,9 @@ def test_real_licence_wording_is_found(spark):
     for i, name in enumerate(full):
         assert found[i].licence == name and found[100 + i].licence == name and found[100 + i].inherited_from == name
     assert [found[i].licence for i in range(200, 204)] == ["Apache-2.0", "MIT", "MIT OR Apache-2.0", None]
+
+
+def test_repeated_notice_among_other_words_is_found(spark):
+    line = " ".join(["Released under the MIT License."] * 5 + prose(8, 40).replace(".", "").split())
+    found = licences.scan_licences(spark.createDataFrame([(1, "a.txt", line)], "doc_id bigint, path string, text string"))
+    assert found.first().licence == "MIT"
