@@ -17,12 +17,24 @@ from pyspark.sql import functions as F
 SPACES = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
 
-#: Frequent words of English, French, German and Spanish prose.
+#: Frequent words of prose, a line for each language.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "that", "is", "with",
     "le", "la", "les", "de", "et", "un", "une", "que",
     "der", "die", "das", "und", "von", "den", "ist", "mit",
     "el", "los", "las", "y", "en", "por", "con", "se",
+    "il", "di", "che", "della", "sono", "non", "per", "gli",
+    "os", "uma", "não", "para", "com", "dos", "mais", "pelo",
+    "het", "een", "van", "niet", "zijn", "voor", "dat", "met",
+    "och", "att", "det", "som", "för", "är", "inte", "på",
+    "nie", "się", "jest", "że", "oraz", "przez", "jak", "dla",
+    "ve", "bir", "bu", "için", "ile", "olarak", "daha", "çok",
+    "и", "в", "не", "на", "что", "с", "он", "как",
+    "та", "що", "це", "від", "як", "для", "його", "до",
+    "και", "το", "να", "του", "η", "της", "με", "που",
+    "في", "من", "على", "أن", "إلى", "التي", "عن", "هذا",
+    "של", "את", "על", "לא", "הוא", "זה", "עם", "כי",
+    "के", "में", "है", "की", "और", "से", "का", "को",
 )
 
 

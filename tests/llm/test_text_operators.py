@@ -122,6 +122,17 @@ def test_rules_match_plain_counting(documents, empty, texts):
     assert quality_rules.keep_good(empty).count() == 0
 
 
+def test_prose_in_other_scripts_passes(spark):
+    # Invented words of each alphabet between real frequent ones.
+    def text(letters, frequent):
+        rng = np.random.default_rng(4)
+        return " ".join("".join(rng.choice(list(letters), 6)) if i % 5 else frequent[i // 5 % 2] for i in range(80)) + "."
+
+    rows = [(1, text("абвгдежз", ("и", "что"))), (2, text("αβγδεζηθ", ("και", "που"))), (3, text("абвгдежз", ("ааа", "ббб")))]
+    kept = quality_rules.keep_good(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_near_duplicates_match_brute_force(documents, empty, texts):
     sets = {}
     for i, text in texts.items():
