@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.llm import (
-    bloom_lm, embedding_dedup, merge_pieces, minmax_dedup, packing, quality_model, quality_rules, repeated_spans,
-    storage, token_files,
+    bloom_lm, collocations, embedding_dedup, leak_index, merge_pieces, minmax_dedup, packing, quality_model, quality_rules,
+    repeated_spans, source_audit, storage, token_files,
 )
 
 
@@ -104,3 +104,24 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def source_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and which
+    terms mark each of them."""
+    return source_audit.compare_sources(_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passages of ``benchmark.parquet``, with a checksum
+    of the items found."""
+    found = leak_index.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "row.doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("bigint").alias("n_near_items"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language that occur together most above chance."""
+    return collocations.find_collocations(_table(spark, data_dir, "documents"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +25,16 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
 
-def _folded_bytes() -> np.ndarray:
-    """Value of each byte in a word's hash: 0 for white space, equal for the
+@cache
+def _folded_bytes(separators: bytes) -> np.ndarray:
+    """Value of each byte in a word's hash: 0 for separators, equal for the
     two cases of a letter."""
     values = np.arange(1, 257, dtype=np.uint64)
     values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
-    values[list(WHITESPACE)] = 0
+    values[list(separators)] = 0
     return values
 
 
-_FOLDED = _folded_bytes()
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -85,9 +86,9 @@ def flat(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def scan_words(texts: pa.Array | pa.ChunkedArray) -> Words:
+def scan_words(texts: pa.Array | pa.ChunkedArray, separators: bytes = WHITESPACE) -> Words:
     data, offsets = flat(texts)
-    values = _FOLDED[data]
+    values = _folded_bytes(separators)[data]
     inside = values != 0
     first = inside.copy()
     first[1:] &= ~inside[:-1]
