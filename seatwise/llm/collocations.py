@@ -7,9 +7,10 @@ counts of every shorter prefix, which are the counts of all phrases; its total
 per language is the number of words.
 
 Most windows occur once. A window is therefore cut (the remaining columns stay
-empty) before the first word pair that is too rare to be part of a phrase, and
-rare words leave an empty window. Blocks of texts learn which of their words
-and pairs these are by an exchange of hashes, as described in
+empty) before the first word that makes it too rare to be a phrase, and rare
+words leave an empty window. Blocks of texts learn in two rounds which of their
+words and pairs, and then which of the longer runs of frequent pairs, are
+frequent, by an exchange of hashes as described in
 :mod:`seatwise.llm.packets`. Two hashes that collide can only make a window
 longer than needed, so all counts stay exact.
 """
@@ -17,6 +18,7 @@ longer than needed, so all counts stay exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from seatwise.llm.packets import cell, cells, content, lists, rows_of, segment_of, segments_for, sum_of
 from seatwise.llm.storage import stored
-from seatwise.llm.textscan import combined, mixed, scan_words, slices
+from seatwise.llm.textscan import combined, mixed, scan_words, slices, word_texts
 
 #: Words of the longest phrase, and occurrences that a phrase needs.
 LONGEST, MIN_COUNT = 5, 100
@@ -39,52 +41,80 @@ BLOCK_BYTES = 8 << 20
 PIECE_ENDS, WORD_ENDS = b".,;:!?\n\v\f\r", b" \t"
 
 _ENDS = np.isin(np.arange(256), list(PIECE_ENDS))
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A"):ord("Z") + 1] += 32
 _COLUMNS = [f"w{i}" for i in range(LONGEST)]
 
+#: Texts of a block in order of their languages: ``sequence`` numbers the words
+#: of ``words`` from 1, with 0 between two that do not belong together;
+#: ``lengths`` of it belong to each language, which has ``others`` more words.
+BLOCKS = ("block bigint, langs array<string>, lengths binary, others binary, words array<string>, sequence binary, bytes bigint")
+
+
+def _block(number, langs: pa.Array, lang: np.ndarray, names: np.ndarray, apart: np.ndarray, words: pa.Array,
+           others: np.ndarray) -> pa.RecordBatch:
+    """``names`` of words, each of language number ``lang``; ``apart`` tells
+    which do not follow the one before them."""
+    gaps = np.flatnonzero(apart)
+    sequence = cell(np.insert(names + 1, gaps, 0).astype("<u4"))
+    lengths = np.bincount(np.insert(lang, gaps, lang[gaps]), minlength=len(langs))
+    return pa.RecordBatch.from_arrays(
+        [pa.array([number]), lists(langs, np.array([len(langs)])), cell(lengths), cell(others), lists(words, np.array([len(words)])),
+         sequence, pa.array([len(names) * 5])], names=["block", "langs", "lengths", "others", "words", "sequence", "bytes"])
+
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block = TaskContext.get().partitionId() << 33
+    number = TaskContext.get().partitionId() << 33
     for batch in batches:
         for part in slices(batch, "text", BLOCK_BYTES):
-            whole = np.array([part.num_rows])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block]), lists(part.column("lang"), whole), lists(part.column("text"), whole), pa.array([part.column("text").nbytes])],
-                names=["block", "langs", "texts", "bytes"])
-            block += 1
-
-
-class _Scanned:
-    """Words of a block, with a key for each word and each neighbouring pair
-    that depends on the language."""
-
-    def __init__(self, row: pa.RecordBatch):
-        self.found = scan_words(row.column("texts").flatten(), PIECE_ENDS + WORD_ENDS)
-        self.langs = row.column("langs").flatten().dictionary_encode()
-        self.text = self.found.text_of_word()
-        n = len(self.found.hashes)
-        salts = np.array([int.from_bytes(x.encode()[-8:], "little") for x in self.langs.dictionary.to_pylist()], np.uint64)
-        lang = salts[self.langs.indices.to_numpy()][self.text] if n else np.zeros(0, np.uint64)
-        self.words = mixed(self.found.hashes ^ mixed(lang + np.uint64(1)))
-        self.pairs = combined(self.words, 2)
-        # A pair lies in one piece if no piece ends between the two words.
-        ended = np.cumsum(_ENDS[self.found.data], dtype=np.int64)[self.found.starts] if n else np.zeros(0, np.int64)
-        self.joined = (np.diff(ended) == 0) & (np.diff(self.text) == 0)
-
-    def keys(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct keys and their counts, in order."""
-        return np.unique(np.concatenate((self.words, self.pairs[self.joined])), return_counts=True)
-
-
-def _key_packets(n: int):
+            found = scan_words(part.column("text"), PIECE_ENDS + WORD_ENDS)
+            langs = part.column("lang").dictionary_encode()
+            text = found.text_of_word()
+            lang = langs.indices.to_numpy()[text]
+            order = np.argsort(lang, kind="stable")
+            _, first, names = np.unique(found.hashes, return_index=True, return_inverse=True)
+            pieces = (np.cumsum(_ENDS[found.data], dtype=np.int64)[found.starts] if len(text) else text)[order]
+            apart = np.append(True, (np.diff(pieces) != 0) | (np.diff(text[order]) != 0))[:len(text)]
+            yield _block(number, langs.dictionary, lang[order], names[order], apart,
+                         word_texts(found, first, PIECE_ENDS + WORD_ENDS), np.zeros(len(langs.dictionary), np.int64))
+            number += 1
+
+
+class _Runs:
+    """Runs of neighbouring words in a block, for several numbers of words."""
+
+    def __init__(self, row: pa.RecordBatch, orders: tuple[int, ...], n: int):
+        self.langs, self.words = row.column("langs").flatten(), row.column("words").flatten()
+        self.sequence = content(row, "sequence", "<u4").astype(np.int64)
+        self.lang = np.repeat(np.arange(len(self.langs)), content(row, "lengths", "<i8"))
+        salts = np.array([crc32(x.encode()) for x in self.langs.to_pylist()], np.uint64)
+        hashes = mixed(np.append(np.uint64(0), scan_words(self.words).hashes)[self.sequence] ^ salts[self.lang])
+        broken = np.append(0, np.cumsum(self.sequence == 0))
+        self.starts = []
+        for k in orders:
+            self.starts.append(np.flatnonzero(broken[k:] == broken[:-k]) if len(broken) > k else np.zeros(0, np.int64))
+        keys = [combined(hashes, k)[at] for k, at in zip(orders, self.starts)]
+        self.keys, self.place, self.counts = np.unique(
+            np.concatenate([np.zeros(0, np.uint64), *keys]), return_inverse=True, return_counts=True)
+        self.sizes = np.bincount(segment_of(self.keys, n), minlength=n)
+
+    def frequent(self, row: pa.RecordBatch) -> list[np.ndarray]:
+        """For each number of words, which places begin a frequent run."""
+        marks = [np.unpackbits(np.frombuffer(m, np.uint8), count=size) for m, size in zip(row.column("marks").flatten().to_pylist(), self.sizes)]
+        marked = np.concatenate([np.zeros(0, np.uint8), *marks])[self.place] > 0
+        result = []
+        for at, own in zip(self.starts, np.split(marked, np.cumsum([len(x) for x in self.starts])[:-1])):
+            begins = np.zeros(len(self.sequence), bool)
+            begins[at[own]] = True
+            result.append(begins)
+        return result
+
+
+def _key_packets(orders: tuple[int, ...], n: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            keys, counts = _Scanned(row).keys()
-            sizes = np.bincount(segment_of(keys, n), minlength=n)
+            runs = _Runs(row, orders, n)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(n)), pa.array(np.full(n, row.column("block")[0].as_py())), cells(keys.astype("<u4"), sizes),
-                 cells(np.minimum(counts, MIN_COUNT).astype("u1"), sizes)], names=["segment", "block", "keys", "counts"])
+                [pa.array(np.arange(n)), pa.array(np.full(n, row.column("block")[0].as_py())), cells(runs.keys.astype("<u4"), runs.sizes),
+                 cells(np.minimum(runs.counts, MIN_COUNT).astype("u1"), runs.sizes)], names=["segment", "block", "keys", "counts"])
     return send
 
 
@@ -98,44 +128,49 @@ def _mark_frequent(table: pa.Table) -> pa.Table:
     return pa.table({"segment": table.column("segment"), "block": table.column("block"), "marks": pa.array(marks, pa.binary())})
 
 
-def _texts_of(scanned: _Scanned, which: np.ndarray) -> pa.Array:
-    """The words numbered ``which``, in lower case."""
-    found = scanned.found
-    ends = np.append(np.flatnonzero(_ENDS[found.data] | np.isin(found.data, list(WORD_ENDS))), len(found.data))
-    starts = found.starts[which]
-    lengths = np.minimum(ends[np.searchsorted(ends, starts)], found.offsets[scanned.text[which] + 1]) - starts
-    stops = np.cumsum(lengths)
-    at = np.arange(lengths.sum()) + np.repeat(starts - (stops - lengths), lengths)
-    return pa.Array.from_buffers(pa.large_string(), len(which), [
-        None, pa.py_buffer(np.append(0, stops).astype(np.int64)), pa.py_buffer(_LOWER[found.data[at]])]).cast(pa.string())
+def _with_marks(blocks: DataFrame, orders: tuple[int, ...], n: int) -> DataFrame:
+    """Blocks with ``marks``: which of their runs of ``orders`` words are frequent."""
+    packets = blocks.mapInArrow(_key_packets(orders, n), "segment bigint, block bigint, keys binary, counts binary")
+    marks = packets.groupBy("segment").applyInArrow(_mark_frequent, "segment bigint, block bigint, marks binary")
+    return blocks.join(marks.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("segment", "marks")))["marks"].alias("marks")), "block")
+
+
+def _without_rare(n: int):
+    """Blocks without their rare words, cut between the words of rare pairs."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            runs = _Runs(row, (1, 2), n)
+            known, paired = runs.frequent(row)
+            paired &= known  # a collision may mark a pair whose first word is rare
+            kept = np.flatnonzero(known)
+            dropped = np.bincount(runs.lang[(runs.sequence > 0) & ~known], minlength=len(runs.langs))
+            used, names = np.unique(runs.sequence[kept] - 1, return_inverse=True)
+            yield _block(row.column("block")[0].as_py(), runs.langs, runs.lang[kept], names, ~np.append(False, paired)[kept],
+                         runs.words.take(pa.array(used)), dropped)
+    return cut
 
 
 def _windows(n: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            scanned = _Scanned(row)
-            keys, _ = scanned.keys()
-            sizes = np.bincount(segment_of(keys, n), minlength=n)
-            marks = row.column("marks").flatten().to_pylist()
-            frequent = keys[np.concatenate([np.zeros(0, bool), *(
-                np.unpackbits(np.frombuffer(m, np.uint8), count=size).astype(bool) for m, size in zip(marks, sizes))])]
-            known = np.isin(scanned.words, frequent)
-            linked = np.append(scanned.joined & np.isin(scanned.pairs, frequent), False)[:len(known)]
-
-            # Lead columns: number of the word at each distance, -1 once the window is cut.
-            _, first, name = np.unique(scanned.found.hashes[known], return_index=True, return_inverse=True)
-            words = _texts_of(scanned, np.flatnonzero(known)[first])
-            number = np.full(len(known) + LONGEST, -1)
-            number[:len(known)][known] = name
-            lead, inside = [scanned.langs.indices.to_numpy()[scanned.text]], known
-            for i in range(LONGEST):
-                lead.append(np.where(inside, number[i:i + len(known)], -1))
-                inside = inside & np.append(linked[i:], np.zeros(min(i, len(linked)), bool))
-            windows, counts = np.unique(np.stack(lead, 1).astype(np.int32), axis=0, return_counts=True) if len(known) else (
-                np.zeros((0, LONGEST + 1), np.int32), np.zeros(0, np.int64))
-            columns = [words.take(pa.array(w, mask=w < 0)) for w in windows[:, 1:].T]
+            runs = _Runs(row, tuple(range(3, LONGEST + 1)), n)
+            at = np.flatnonzero(runs.sequence)
+            padded = np.append(runs.sequence, np.zeros(LONGEST, np.int64))
+            lead = [runs.lang[at], padded[at], padded[at + 1]]
+            for i, begins in enumerate(runs.frequent(row), 2):
+                lead.append(np.where(begins[at] & (lead[-1] > 0), padded[at + i], 0))
+            lead = np.stack(lead, 1)
+            alone = lead[:, 2] == 0
+            singles, times = np.unique(lead[alone, 0] * (len(runs.words) + 1) + lead[alone, 1], return_counts=True)
+            more, counts = np.unique(lead[~alone], axis=0, return_counts=True)
+            single = np.zeros((len(singles) + len(runs.langs), LONGEST + 1), np.int64)
+            single[:len(singles), :2] = np.stack(np.divmod(singles, len(runs.words) + 1), 1)
+            single[len(singles):, 0] = np.arange(len(runs.langs))  # the empty windows of rare words
+            windows = np.concatenate((single, more))
+            columns = [runs.words.take(pa.array(np.maximum(w - 1, 0), mask=w == 0)) for w in windows[:, 1:].T]
             yield pa.RecordBatch.from_arrays(
-                [scanned.langs.dictionary.take(pa.array(windows[:, 0])), *columns, pa.array(counts)], names=["lang", *_COLUMNS, "n"])
+                [runs.langs.take(pa.array(windows[:, 0])), *columns, pa.array(np.concatenate((times, content(row, "others", "<i8"), counts)))],
+                names=["lang", *_COLUMNS, "n"])
     return count
 
 
@@ -144,14 +179,10 @@ def count_phrases(documents: DataFrame) -> DataFrame:
     at least ``MIN_COUNT`` times in its language, as ``lang, words, f``; the row
     without words has the number of all words. ``documents`` has ``lang`` and
     ``text``, neither missing."""
-    spark = documents.sparkSession
-    blocks = stored(documents.select("lang", "text").mapInArrow(
-        _to_blocks, "block bigint, langs array<string>, texts array<string>, bytes bigint"), "texts")
-    n = segments_for(spark, sum_of(blocks, "bytes"))
-    marks = blocks.mapInArrow(_key_packets(n), "segment bigint, block bigint, keys binary, counts binary").groupBy(
-        "segment").applyInArrow(_mark_frequent, "segment bigint, block bigint, marks binary")
-    answers = marks.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("segment", "marks")))["marks"].alias("marks"))
-    windows = blocks.join(answers, "block").mapInArrow(
+    blocks = stored(documents.select("lang", "text").mapInArrow(_to_blocks, BLOCKS), "word-blocks")
+    n = segments_for(documents.sparkSession, sum_of(blocks, "bytes"))
+    cut = stored(_with_marks(blocks, (1, 2), n).mapInArrow(_without_rare(n), BLOCKS), "frequent-words")
+    windows = _with_marks(cut, tuple(range(3, LONGEST + 1)), n).mapInArrow(
         _windows(n), f"lang string, {', '.join(c + ' string' for c in _COLUMNS)}, n bigint")
     longest = windows.groupBy("lang", *_COLUMNS).agg(F.sum("n").alias("n"))
     # grouping_id has a bit per column that ROLLUP left out, the last column's lowest.

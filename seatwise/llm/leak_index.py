@@ -97,19 +97,19 @@ def find_passages(documents: DataFrame, items: DataFrame, id_column: str = "doc_
 
     item_words = sought.select("item", F.size("words").alias("length"), F.posexplode("words").alias("in_item", "term"))
     index = build_index(rows, item_words.select("term").distinct())
-    alignments = stored(_alignments(_anchors(sought, index), index), "alignments")
-
-    expected = alignments.join(item_words, "item").withColumn("at", F.col("shift") + F.col("in_item"))
+    # Stored, so that Spark knows how small they are before it joins them.
+    expected = stored(_alignments(_anchors(sought, index), index).join(item_words, "item").withColumn(
+        "at", F.col("shift") + F.col("in_item")), "alignments")
     found = expected.join(index, ["doc", "at", "term"]).distinct()
     along = Window.partitionBy("doc", "item", "shift").orderBy("in_item")
     ahead = found.withColumn("matching", F.count("*").over(along.rangeBetween(0, WINDOW - 1)))
     exact = F.col("matching") == F.least(F.col("length"), F.lit(WINDOW))
     judged = ahead.withColumn("hit", F.max(exact).over(along.rangeBetween(1 - WINDOW, 0)))
     near = exact | ((F.col("length") >= WINDOW) & (F.col("matching") >= NEAR))
-    of_doc = judged.groupBy(F.col("doc").alias("found_in")).agg(
+    of_doc = stored(judged.groupBy(F.col("doc").alias("found_in")).agg(
         F.count_distinct(F.when(F.col("hit"), F.col("at"))).alias("n_hit"),
         F.array_sort(F.collect_set(F.when(F.col("hit"), F.col("item.id")))).alias("items"),
-        F.array_sort(F.collect_set(F.when(near, F.col("item.id")))).alias("near_items"))
+        F.array_sort(F.collect_set(F.when(near, F.col("item.id")))).alias("near_items")), "passages")
 
     none = F.array().cast("array<string>")
     return rows.withColumn("n_words", _count_words(F.col("text"))).join(

@@ -44,6 +44,16 @@ def lists(values: pa.Array, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)), values)
 
 
+def planes(values: np.ndarray) -> pa.Array:
+    """Whole numbers below 2**32 as one cell, all lowest bytes first: small
+    numbers then compress well."""
+    return cell(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T))
+
+
+def from_planes(content: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(content, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+
+
 def content(row: pa.RecordBatch, name: str, dtype: str) -> np.ndarray:
     """The values of a batch's cells in column ``name``, one after another."""
     return np.concatenate([np.zeros(0, dtype), *(np.frombuffer(x.as_py(), dtype) for x in row.column(name))])

@@ -18,13 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatwise.llm.packets import cell, content, lists, rows_of, segment_of, segments_for, sum_of
+from seatwise.llm.packets import from_planes, lists, planes, rows_of, segment_of, segments_for, sum_of
 from seatwise.llm.storage import stored
-from seatwise.llm.textscan import Words, scan_words, slices
+from seatwise.llm.textscan import ranges, scan_words, slices, word_texts
 
 #: Text bytes in a block; one longer text makes a block of its own.
 BLOCK_BYTES = 8 << 20
@@ -35,24 +36,10 @@ TOP_TERMS = 10
 #: A term is a run of ASCII letters and anything beyond ASCII.
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A"):ord("Z") + 1] += 32
-
-BLOCKS = ("block bigint, langs array<string>, sources array<string>, texts binary, places binary, counts binary, "
-          "hashes binary, chunks array<string>, bytes bigint")
-
-
-def _chunk_texts(found: Words, which: np.ndarray) -> pa.Array:
-    """The chunks numbered ``which``, in lower case."""
-    white = np.flatnonzero((found.data == 32) | ((found.data >= 9) & (found.data <= 13)))
-    starts = found.starts[which]
-    stops = np.append(white, len(found.data))[np.searchsorted(white, starts)]
-    text_ends = found.offsets[np.searchsorted(found.offsets, starts, side="right")]
-    lengths = np.minimum(stops, text_ends) - starts
-    ends = np.cumsum(lengths)
-    at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
-    return pa.Array.from_buffers(pa.large_string(), len(which), [
-        None, pa.py_buffer(np.append(0, ends).astype(np.int64)), pa.py_buffer(_LOWER[found.data[at]])]).cast(pa.string())
+#: A block's ``members`` are the groups of its texts. ``entries`` of each text
+#: follow one another: differences between numbers of chunks, and counts.
+BLOCKS = ("block bigint, langs array<string>, sources array<string>, members binary, entries binary, places binary, "
+          "counts binary, chunks array<string>, bytes bigint")
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,34 +47,43 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text", BLOCK_BYTES):
             found = scan_words(part.column("text"))
-            hashes, first, place = np.unique(found.hashes, return_index=True, return_inverse=True)
-            pairs, counts = np.unique(found.text_of_word() * max(len(hashes), 1) + place, return_counts=True)
-            texts, places = np.divmod(pairs, max(len(hashes), 1))
-            chunks = _chunk_texts(found, first)
-            whole = np.array([part.num_rows])
+            _, first, chunk = np.unique(found.hashes, return_index=True, return_inverse=True)
+            chunks = word_texts(found, first)
+            order = pc.sort_indices(chunks).to_numpy()  # neighbours that look alike compress well
+            rank = np.empty(len(order), np.int64)
+            rank[order] = np.arange(len(order))
+            pairs, counts = np.unique(found.text_of_word() * max(len(order), 1) + rank[chunk], return_counts=True)
+            texts, places = np.divmod(pairs, max(len(order), 1))
+
+            numbers: dict[tuple, int] = {}
+            members = [numbers.setdefault(g, len(numbers)) for g in zip(part.column("lang").to_pylist(), part.column("source").to_pylist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block]), lists(part.column("lang"), whole), lists(part.column("source"), whole),
-                 *(cell(x.astype("<u4")) for x in (texts, places, counts)), cell(hashes), lists(chunks, np.array([len(chunks)])),
-                 pa.array([chunks.nbytes])],
-                names=["block", "langs", "sources", "texts", "places", "counts", "hashes", "chunks", "bytes"])
+                [pa.array([block]), *(pa.array([[g[i] for g in numbers]], pa.list_(pa.string())) for i in (0, 1)),
+                 planes(np.array(members, np.int64)), planes(np.bincount(texts, minlength=part.num_rows)),
+                 planes(np.diff(places, prepend=0)), planes(counts),
+                 lists(chunks.take(pa.array(order)), np.array([len(order)])), pa.array([chunks.nbytes])],
+                names=["block", "langs", "sources", "members", "entries", "places", "counts", "chunks", "bytes"])
             block += 1
 
 
+def _by_segment(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of texts by segment, else as they are, and how many each segment has."""
+    segment = segment_of(scan_words(texts).hashes, n)
+    return np.argsort(segment, kind="stable"), np.bincount(segment, minlength=n)
+
+
 def _chunk_packets(n: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            sizes = np.bincount(segment_of(content(row, "hashes", "<u8"), n), minlength=n)
+            chunks = row.column("chunks").flatten()
+            order, sizes = _by_segment(chunks, n)
+            places = [planes(np.diff(x, prepend=0))[0] for x in np.split(order, np.cumsum(sizes)[:-1])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(n)), pa.array(np.full(n, row.column("block")[0].as_py())),
-                 lists(row.column("chunks").flatten(), sizes)], names=["segment", "block", "chunks"])
+                [pa.array(np.arange(n)), pa.array(np.full(n, row.column("block")[0].as_py())), pa.array(places, pa.binary()),
+                 lists(chunks.take(pa.array(order)), sizes)], names=["segment", "block", "places", "chunks"])
     return send
 
 
-def _expanded(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All positions of the ranges that begin at ``starts``, one range after another."""
-    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-
-
 def _tokenize(table: pa.Table) -> pa.Table:
     """Terms of every chunk of a segment; each distinct chunk is split once."""
     packets = table.column("chunks").combine_chunks()
@@ -97,53 +93,87 @@ def _tokenize(table: pa.Table) -> pa.Table:
     terms = pa.array([t for x in found for t in x], pa.string())
     chosen = coded.indices.to_numpy()
     sizes = lengths[chosen]
-    per_packet = packets.value_lengths().to_numpy()
-    bounds = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(per_packet))]
+    bounds = np.append(0, np.cumsum(packets.value_lengths().to_numpy()))
+    cells = [planes(sizes[a:b])[0] for a, b in zip(bounds, bounds[1:])]
     starts = (np.cumsum(lengths) - lengths)[chosen]
     return pa.table({
-        "segment": table.column("segment"), "block": table.column("block"), "sizes": lists(pa.array(sizes.astype(np.int32)), per_packet),
-        "terms": lists(terms.take(pa.array(_expanded(starts, sizes))), np.diff(bounds))})
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in rows_of(batches):
-        sizes = row.column("sizes").flatten().flatten().to_numpy()
-        terms = row.column("terms").flatten().flatten().dictionary_encode()
-        n_terms = max(len(terms.dictionary), 1)
-        texts, places, counts = (content(row, c, "<u4").astype(np.int64) for c in ("texts", "places", "counts"))
-        term = terms.indices.to_numpy()[_expanded((np.cumsum(sizes) - sizes)[places], sizes[places])]
-        here = np.repeat(texts, sizes[places]) * n_terms + term
-        here, where = np.unique(here, return_inverse=True)  # one entry per document and term
-        occurrences = np.bincount(where, np.repeat(counts, sizes[places]), len(here)).astype(np.int64)
-
-        groups = pa.StructArray.from_arrays([row.column("langs").flatten(), row.column("sources").flatten()], ["lang", "source"])
-        numbers: dict[tuple, int] = {}
-        group = np.array([numbers.setdefault(tuple(g.values()), len(numbers)) for g in groups.to_pylist()], np.int64)
-        _, one = np.unique(group, return_index=True)
-        text, term = np.divmod(here, n_terms)
-        keys, where = np.unique(group[text] * n_terms + term, return_inverse=True)
-        of_group, of_term = np.divmod(keys, n_terms)
-        member = groups.take(pa.array(one[of_group]))
-        yield pa.RecordBatch.from_arrays(
-            [member.field("lang"), member.field("source"), terms.dictionary.take(pa.array(of_term)),
-             pa.array(np.bincount(where, occurrences, len(keys)).astype(np.int64)), pa.array(np.bincount(where, minlength=len(keys)))],
-            names=["lang", "source", "term", "n", "documents"])
+        "block": table.column("block"), "chunk_places": table.column("places"), "sizes": pa.array(cells, pa.binary()),
+        "terms": lists(terms.take(pa.array(ranges(starts, sizes))), np.diff(np.append(0, np.cumsum(sizes))[bounds]))})
+
+
+def _term_packets(n: int):
+    """Per block and segment of terms: occurrences and documents of each term by group."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            order = np.concatenate([np.zeros(0, np.int64), *(_restored(x) for x in row.column("chunk_places").flatten().to_pylist())])
+            sizes = np.concatenate([np.zeros(0, np.int64), *(from_planes(x) for x in row.column("sizes").flatten().to_pylist())])
+            terms = row.column("terms").flatten().flatten().dictionary_encode()
+            starts, lengths = np.empty_like(order), np.empty_like(order)
+            starts[order], lengths[order] = np.cumsum(sizes) - sizes, sizes
+
+            members, entries, counts = (from_planes(row.column(c)[0].as_py()) for c in ("members", "entries", "counts"))
+            places = _restored(row.column("places")[0].as_py())
+            order, sizes = _by_segment(terms.dictionary, n)
+            rank = np.empty(len(order), np.int64)
+            rank[order] = np.arange(len(order))
+            term = rank[terms.indices.to_numpy()[ranges(starts[places], lengths[places])]]
+            text = np.repeat(np.repeat(np.arange(len(entries)), entries), lengths[places])
+            here, where = np.unique(term * len(entries) + text, return_inverse=True)  # one entry per term and document
+            occurrences = np.bincount(where, np.repeat(counts, lengths[places]), len(here)).astype(np.int64)
+            term, text = np.divmod(here, len(entries))
+            n_groups = len(row.column("langs").flatten())
+            keys, where = np.unique(term * n_groups + members[text], return_inverse=True)
+            term, group = np.divmod(keys, n_groups)
+            first = np.repeat(np.cumsum(sizes) - sizes, sizes)  # numbers within the packet
+            values = (term - first[term], group, np.bincount(where, occurrences, len(keys)), np.bincount(where, minlength=len(keys)))
+            ends = np.searchsorted(term, np.cumsum(sizes))[:-1]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(n)), *(row.column(c).take(pa.array(np.zeros(n, np.int64))) for c in ("langs", "sources")),
+                 lists(terms.dictionary.take(pa.array(order)), sizes),
+                 *(pa.array([planes(x)[0] for x in np.split(v, ends)], pa.binary()) for v in values)],
+                names=["segment", "langs", "sources", "terms", "term", "member", "n", "documents"])
+    return send
+
+
+def _restored(differences: bytes) -> np.ndarray:
+    """Numbers from their differences, which may be negative."""
+    return np.cumsum(from_planes(differences)) & 0xFFFFFFFF
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """Counts of a segment's terms over all blocks, for the terms that are kept."""
+    parts = []
+    for row in rows_of(table.to_batches()):
+        term, member, n, documents = (from_planes(row.column(c)[0].as_py()) for c in ("term", "member", "n", "documents"))
+        if len(term):
+            parts.append(pa.table({
+                "lang": row.column("langs").flatten().take(pa.array(member)), "source": row.column("sources").flatten().take(pa.array(member)),
+                "term": row.column("terms").flatten().take(pa.array(term)), "n": n, "documents": documents}))
+    if not parts:
+        return pa.table({"lang": pa.array([], pa.string()), "source": pa.array([], pa.string()), "term": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
+    added = pa.concat_tables(parts).group_by(["lang", "source", "term"], use_threads=False).aggregate([("n", "sum"), ("documents", "sum")])
+    kept = added.group_by(["lang", "term"], use_threads=False).aggregate([("documents_sum", "sum")]).filter(
+        pc.field("documents_sum_sum") >= MIN_DOCUMENTS)
+    found = added.join(kept.select(["lang", "term"]), ["lang", "term"], join_type="left semi", use_threads=False)
+    return found.select(["lang", "source", "term", "n_sum"]).rename_columns(["lang", "source", "term", "n"])
 
 
 def count_terms(documents: DataFrame) -> DataFrame:
-    """Occurrences ``n`` and ``documents`` of every term per ``lang`` and
-    ``source``; ``documents`` has these two and ``text``, none of them missing."""
+    """Occurrences ``n`` per ``lang``, ``source`` and ``term``, of the terms that
+    the language keeps; ``documents`` has the first two and ``text``, none of
+    them missing."""
     blocks = stored(documents.select("lang", "source", "text").mapInArrow(_to_blocks, BLOCKS), "chunks")
     n = segments_for(documents.sparkSession, sum_of(blocks, "bytes"))
-    packets = blocks.select("block", "hashes", "chunks").mapInArrow(
-        _chunk_packets(n), "segment bigint, block bigint, chunks array<string>")
+    packets = blocks.select("block", "chunks").mapInArrow(
+        _chunk_packets(n), "segment bigint, block bigint, places binary, chunks array<string>")
     split = packets.groupBy("segment").applyInArrow(
-        _tokenize, "segment bigint, block bigint, sizes array<int>, terms array<string>")
-    answers = split.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("segment", "sizes", "terms"))).alias("a"))
-    ready = blocks.drop("hashes", "chunks", "bytes").join(
-        answers.select("block", F.col("a.sizes").alias("sizes"), F.col("a.terms").alias("terms")), "block")
-    found = ready.mapInArrow(_count_terms, "lang string, source string, term string, n bigint, documents bigint")
-    return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+        _tokenize, "block bigint, chunk_places binary, sizes binary, terms array<string>")
+    answer = ["chunk_places", "sizes", "terms"]
+    answers = split.groupBy("block").agg(F.collect_list(F.struct(*answer)).alias("a")).select("block", *(F.col(f"a.{c}").alias(c) for c in answer))
+    found = blocks.drop("chunks", "bytes").join(answers, "block").mapInArrow(
+        _term_packets(n), "segment bigint, langs array<string>, sources array<string>, terms array<string>, term binary, "
+        "member binary, n binary, documents binary")
+    return found.groupBy("segment").applyInArrow(_add_up, "lang string, source string, term string, n bigint")
 
 
 def _share(count: str, total: str) -> Column:
@@ -186,8 +216,7 @@ def compare_sources(documents: DataFrame, text_column: str = "text", lang_column
     texts = documents.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in (
         (text_column, "text"), (lang_column, "lang"), (source_column, "source"))))
     kept = stored(count_terms(texts).groupBy("lang", "term").agg(
-        F.sum("n").alias("n"), F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "n")).alias("by_source"),
-    ).where(F.col("documents") >= MIN_DOCUMENTS), "terms")
+        F.sum("n").alias("n"), F.collect_list(F.struct("source", "n")).alias("by_source")), "terms")
 
     langs = kept.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count("*").alias("n_terms"))
     used = kept.select("lang", "term", F.col("n").alias("lang_n"), F.inline("by_source"))

@@ -103,6 +103,26 @@ def scan_words(texts: pa.Array | pa.ChunkedArray, separators: bytes = WHITESPACE
     return Words(hashes, starts, np.searchsorted(starts, offsets), data, offsets)
 
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A"):ord("Z") + 1] += 32
+
+
+def word_texts(found: Words, which: np.ndarray, separators: bytes = WHITESPACE) -> pa.Array:
+    """The words numbered ``which``, in lower case."""
+    starts = found.starts[which]
+    ends = np.append(np.flatnonzero(_folded_bytes(separators)[found.data] == 0), len(found.data))
+    text_ends = found.offsets[np.searchsorted(found.offsets, starts, side="right")] if len(starts) else starts
+    lengths = np.minimum(ends[np.searchsorted(ends, starts)], text_ends) - starts
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [
+        None, pa.py_buffer(np.append(0, np.cumsum(lengths)).astype(np.int64)),
+        pa.py_buffer(_LOWER[found.data[ranges(starts, lengths)]])]).cast(pa.string())
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the ranges that begin at ``starts``, one range after another."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
 def combined(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hash of each run of ``n`` neighbouring hashes; one per start."""
     total = np.zeros(max(0, len(hashes) - n + 1), np.uint64)
