@@ -26,14 +26,18 @@ def well_formed_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def first_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies; of repeated rows, one."""
     kept = minmax_dedup.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    left = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    # Comparing whole texts would shuffle them all, so look for repeated ids first.
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document without the passages that earlier ones have."""
-    cut = repeated_spans.drop_repeated_spans(docs)
+    """Every document without the passages that earlier ones have, unless
+    nothing is left of it."""
+    cut = repeated_spans.drop_repeated_spans(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     return cut.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
