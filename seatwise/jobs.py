@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seatwise import settings
 from seatwise.operators import scd
 from seatwise.operators import browse, intervals
-from seatwise.plans import analytics, checks, files, maintenance, publish, requests
+from seatwise.plans import analytics, checks, dashboard, files, maintenance, publish, requests, staffing, staging
 from seatwise.plans.maintenance import Maintenance
 from seatwise.plans.model import WorkforceModel
 from seatwise.sources import sinks
@@ -138,6 +138,12 @@ def vacant_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.vacant_positions(_model(spark, data_dir))
 
 
+def filtered_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All dashboard panels for a choice of departments and a range of dates."""
+    m = _model(spark, data_dir)
+    return dashboard.panel_measures(m.measure_rows, m.fact, settings.DASHBOARD)
+
+
 # occupancy over time -----------------------------------------------------
 def double_fill_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.double_fill_days(_model(spark, data_dir), settings.OCCUPANCY_AS_OF)
@@ -171,6 +177,29 @@ def overallocated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.overallocated_spans(_model(spark, data_dir).usable_allocations)
 
 
+def occupancy_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hire, exit and move that the allocations imply."""
+    return staffing.occupancy_changes(_model(spark, data_dir).usable_allocations)
+
+
+def contractor_cost_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contractor days on seats that were allocated at the same time."""
+    m = _model(spark, data_dir)
+    return staffing.contractor_exposure(m.stg_contractor_tracking, m.usable_allocations, settings.OCCUPANCY_AS_OF)
+
+
+def reconcile_roster_seats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether roster and allocations put each person in the same seats."""
+    m = _model(spark, data_dir)
+    newest = m.raw.erp_roster.agg(F.max(staging.drop_stamp(F.col("source_file"))).alias("stamp"))
+    return staffing.reconcile_seats(m.stg_erp_roster, m.usable_allocations, newest.select(F.to_date("stamp", "yyyyMMdd").alias("on_date")))
+
+
+def employee_history_from_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the employee history that all accepted roster drops give."""
+    return publish.employee_history(_model(spark, data_dir), _store(spark, data_dir, "inbox"))
+
+
 # inbox files -------------------------------------------------------------
 def route_inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load target and drop date of every listed inbox file."""

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.plans import checks, files, requests, staging, warehouse
+from seatwise.plans import checks, files, requests, staffing, staging, warehouse
 from seatwise.plans.maintenance import Maintenance
 from seatwise.plans.model import WorkforceModel
 from seatwise.operators.measures import seat_measures
@@ -118,6 +118,18 @@ def latest_snapshot(model: WorkforceModel, store: TableStore, target: str) -> Da
     return published
 
 
+def employee_history(model: WorkforceModel, store: TableStore) -> DataFrame:
+    """Publish the Type 2 employee history of all accepted roster drops."""
+    raw = model.raw
+    listing = files.latest_listing(raw.inbox_files)
+    verdicts = files.validate_snapshot_files(listing, raw.erp_roster, raw.contractor_tracking, raw.excel_cross_reference)
+    accepted = files.snapshot_ledger(listing, verdicts).where(
+        (F.col("target") == "erp_roster") & F.col("status").isin("loaded", "superseded"))
+    drops = raw.erp_roster.join(accepted.select(F.col("path").alias("source_file"), "drop_date"), "source_file")
+    staged = staging.stg_erp_roster(drops, model.run_ts, "drop_date")
+    return store.publish("employee_history", staffing.employee_history(staffing.employee_states(staged)))
+
+
 def change_request_intake(model: WorkforceModel, store: TableStore, as_of: dt.date) -> DataFrame:
     """Validate change-request files, quarantine rejected ones, stage and
     upsert requests, and upsert one event per applied request into the

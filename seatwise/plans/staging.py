@@ -38,8 +38,9 @@ def _ts(run_ts: dt.datetime) -> Column:
     return F.lit(run_ts).cast("timestamp")
 
 
-def stg_erp_roster(roster: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Silver roster of one drop: proper-cased names, upper-trimmed codes.
+def stg_erp_roster(roster: DataFrame, run_ts: dt.datetime, *kept: str) -> DataFrame:
+    """Silver roster: proper-cased names, upper-trimmed codes, and the columns
+    named in ``kept`` as they are.
 
     ``employee_id`` is kept exactly as the roster wrote it, so dirty ids stay
     visible to the id-format check instead of being silently repaired.
@@ -57,6 +58,7 @@ def stg_erp_roster(roster: DataFrame, run_ts: dt.datetime) -> DataFrame:
         F.col("termination_date"),
         F.col("source_system"),
         _ts(run_ts).alias("_loaded_at"),
+        *kept,
     )
 
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from seatwise.plans.dashboard import Selection
+
 UTC = dt.timezone.utc
 
 #: Load timestamp stamped on staged rows and gold tables.
@@ -53,3 +55,6 @@ PAGE_SIZE = 50
 #: First and last day of the month-end headcount trend.
 TREND_FROM = dt.date(2019, 1, 1)
 TREND_TO = dt.date(2026, 12, 31)
+
+#: Dates and departments that the filtered dashboard shows.
+DASHBOARD = Selection(dt.date(2025, 1, 1), dt.date(2026, 12, 31), {"department_id": ("DEPT-PPL", "DEPT-DC", "DEPT-WARD", "DEPT-ACAD")})

@@ -34,9 +34,3 @@ def export_json_lines(df: DataFrame, store: TableStore, name: str) -> str:
 def read_json_lines(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read an export back with its original schema."""
     return spark.read.schema(schema).option("dateFormat", "yyyy-MM-dd").json(folder)
-
-
-def export_csv(df: DataFrame, folder: str) -> str:
-    """Write ``df`` as headered CSV into ``folder`` (which must not exist)."""
-    df.write.mode("errorifexists").option("header", "true").csv(folder)
-    return folder

@@ -34,7 +34,8 @@ ODD = ["stg_erp_roster", "stg_hr_allocations", "stg_change_requests", "bridge_po
        "latest_crossref_overrides", "positions_with_overrides", "pending_requests", "change_request_high_water",
        "scd2_position_create", "scd2_position_update", "scd2_position_deactivate", "scd2_position_reactivate",
        "scd1_department_changes", "apply_change_requests", "route_inbox_files", "dedupe_run_keys",
-       "apply_entity_requests_positions", "apply_entity_requests_employees", "latest_closed_version", "position_as_of"]
+       "apply_entity_requests_positions", "apply_entity_requests_employees", "latest_closed_version", "position_as_of",
+       "filtered_dashboard", "occupancy_change_events", "contractor_cost_exposure", "reconcile_roster_seats"]
 
 
 @pytest.mark.parametrize("name", ODD)
