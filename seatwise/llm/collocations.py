@@ -22,6 +22,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -150,7 +151,9 @@ def _without_rare(n: int):
     return cut
 
 
-def _windows(n: int):
+def _window_packets(n: int):
+    """Lead columns of every word, counted in each block; a segment receives its
+    windows as words joined by spaces."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
             runs = _Runs(row, tuple(range(3, LONGEST + 1)), n)
@@ -168,12 +171,24 @@ def _windows(n: int):
             single[len(singles):, 0] = np.arange(len(runs.langs))  # the empty windows of rare words
             windows = np.concatenate((single, more))
             columns = [runs.words.take(pa.array(np.maximum(w - 1, 0), mask=w == 0)) for w in windows[:, 1:].T]
+            phrases = pc.binary_join_element_wise(*columns, " ", null_handling="replace")
+            # All windows that begin with one word go to one segment, the empty ones too.
+            segment = segment_of(np.append(mixed(np.uint64(1)), scan_words(runs.words).hashes)[windows[:, 1]], n)
+            order, sizes = np.argsort(segment, kind="stable"), np.bincount(segment, minlength=n)
+            counts = np.concatenate((times, content(row, "others", "<i8"), counts))
             yield pa.RecordBatch.from_arrays(
-                [runs.langs.take(pa.array(windows[:, 0])), *columns, pa.array(np.concatenate((times, content(row, "others", "<i8"), counts)))],
-                names=["lang", *_COLUMNS, "n"])
+                [pa.array(np.arange(n)), lists(runs.langs.take(pa.array(windows[order, 0])), sizes),
+                 lists(phrases.take(pa.array(order)), sizes), cells(counts[order], sizes)], names=["segment", "langs", "phrases", "counts"])
     return count
 
 
+def _add_up(table: pa.Table) -> pa.Table:
+    """Corpus-wide counts of a segment's windows."""
+    counts = np.concatenate([np.frombuffer(x.as_py(), "<i8") for x in table.column("counts")])
+    rows = pa.table({"lang": pc.list_flatten(table.column("langs")), "phrase": pc.list_flatten(table.column("phrases")), "n": counts})
+    return rows.group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "n"])
+
+
 def count_phrases(documents: DataFrame) -> DataFrame:
     """Occurrences ``f`` of every phrase of up to ``LONGEST`` words that occurs
     at least ``MIN_COUNT`` times in its language, as ``lang, words, f``; the row
@@ -183,13 +198,15 @@ def count_phrases(documents: DataFrame) -> DataFrame:
     n = segments_for(documents.sparkSession, sum_of(blocks, "bytes"))
     cut = stored(_with_marks(blocks, (1, 2), n).mapInArrow(_without_rare(n), BLOCKS), "frequent-words")
     windows = _with_marks(cut, tuple(range(3, LONGEST + 1)), n).mapInArrow(
-        _windows(n), f"lang string, {', '.join(c + ' string' for c in _COLUMNS)}, n bigint")
-    longest = windows.groupBy("lang", *_COLUMNS).agg(F.sum("n").alias("n"))
+        _window_packets(n), "segment bigint, langs array<string>, phrases array<string>, counts binary")
+    counted = windows.groupBy("segment").applyInArrow(_add_up, "lang string, phrase string, n bigint")
+    words = F.split("phrase", " ")
+    longest = counted.select("lang", *(F.nullif(F.get(words, F.lit(i)), F.lit("")).alias(c) for i, c in enumerate(_COLUMNS)), "n")
     # grouping_id has a bit per column that ROLLUP left out, the last column's lowest.
     rolled = longest.rollup("lang", *_COLUMNS).agg(F.sum("n").alias("f"), F.grouping_id().alias("left_out"))
     phrase = F.filter(F.array(*_COLUMNS), lambda w: w.isNotNull())
-    words = LONGEST - F.bit_count("left_out")
-    return rolled.where(F.col("left_out") < 1 << LONGEST).select("lang", phrase.alias("words"), words.alias("length"), "f").where(
+    length = LONGEST - F.bit_count("left_out")
+    return rolled.where(F.col("left_out") < 1 << LONGEST).select("lang", phrase.alias("words"), length.alias("length"), "f").where(
         (F.size("words") == F.col("length")) & ((F.col("f") >= MIN_COUNT) | (F.col("length") == 0))).drop("length")
 
 
