@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seatwise import settings
 from seatwise.operators import scd
 from seatwise.operators import browse, intervals
-from seatwise.plans import analytics, checks, dashboard, files, maintenance, publish, requests, staffing, staging
+from seatwise.plans import analytics, checks, dashboard, files, maintenance, nightly, publish, requests, staffing, staging
 from seatwise.plans.maintenance import Maintenance
 from seatwise.plans.model import WorkforceModel
 from seatwise.sources import sinks
@@ -218,10 +218,10 @@ def validate_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_crossref_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One override record per position from the newest workbook drop."""
+    """Load the newest workbook drop; one override record per position from it."""
     raw = RawTables(spark, data_dir)
-    overrides = files.latest_crossref_overrides(files.latest_listing(raw.inbox_files), raw.excel_cross_reference)
-    return _store(spark, data_dir, "inbox").publish("crossref_overrides", overrides)
+    newest = files.newest_crossref(files.latest_listing(raw.inbox_files), raw.excel_cross_reference)
+    return files.overrides(_store(spark, data_dir, "inbox").publish("bronze_excel_cross_reference", newest))
 
 
 def positions_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,6 +348,11 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures
 
 
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole nightly run; returns the figures of every department."""
+    return nightly.nightly_refresh(_model(spark, data_dir), _store(spark, data_dir, "nightly"), settings.REQUEST_AS_OF)
+
+
 def gold_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven declarative data tests of the gold tables."""
     m = _model(spark, data_dir)

@@ -182,18 +182,27 @@ def _override(c: Column) -> Column:
     return F.when(v.isNotNull() & (v != ""), v)
 
 
-def latest_crossref_overrides(listing: DataFrame, crossref: DataFrame) -> DataFrame:
-    """One override record per position from the newest workbook drop.
-
-    A value is an override only when not blank; for each column the override
-    of the row with the greatest (file, sheet, row number) wins.
-    """
+def newest_crossref(listing: DataFrame, crossref: DataFrame) -> DataFrame:
+    """Rows of the newest workbook drop."""
     routed = route_files(listing).where(
         (F.col("target") == "excel_cross_reference") & (F.col("length") > 0)
     )
     newest = routed.agg(F.max(F.date_format("drop_date", "yyyyMMdd")).alias("newest"))
     stamp = F.regexp_extract(F.col("source_file"), r"_([0-9]{8})[^/]*$", 1)
-    rows = crossref.join(F.broadcast(newest), stamp == F.col("newest"))
+    return crossref.join(F.broadcast(newest), stamp == F.col("newest")).drop("newest")
+
+
+def latest_crossref_overrides(listing: DataFrame, crossref: DataFrame) -> DataFrame:
+    """One override record per position from the newest workbook drop."""
+    return overrides(newest_crossref(listing, crossref))
+
+
+def overrides(rows: DataFrame) -> DataFrame:
+    """One override record per position from cross-reference rows.
+
+    A value is an override only when not blank; for each column the override
+    of the row with the greatest (file, sheet, row number) wins.
+    """
     order = F.struct("source_file", "sheet_name", "row_number")
     aggs = []
     for c in ["position_title", "department_id", "cost_center"]:

@@ -26,6 +26,12 @@ class WorkforceModel:
         self.spark = raw.spark
         self.run_ts = run_ts
 
+    def with_dimensions(self, position: DataFrame, employee: DataFrame, department: DataFrame) -> "WorkforceModel":
+        """The same model on dimensions that are given instead of initial ones."""
+        other = WorkforceModel(self.raw, self.run_ts)
+        other.__dict__.update(dim_position=position, dim_employee=employee, dim_department=department)
+        return other
+
     # silver -------------------------------------------------------------
     @cached_property
     def roster_drop(self) -> DataFrame:

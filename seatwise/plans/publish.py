@@ -176,13 +176,10 @@ def fact_incremental_upsert(model: WorkforceModel, store: TableStore, as_of: dt.
 
 
 def change_request_high_water(model: WorkforceModel, store: TableStore, cutoff: dt.datetime) -> DataFrame:
-    """Two incremental staging runs split at ``cutoff``: the second takes
-    only rows loaded after the first run's high-water mark."""
-    staged = model.stg_change_requests
+    """Two incremental staging runs split at ``cutoff``: the second takes only
+    rows loaded after the first run's high-water mark, and writes only these."""
+    name, staged = "incremental_change_requests", model.stg_change_requests
     first = requests.newest_per_request(staged.where(F.col("inserted_at") < F.lit(cutoff).cast("timestamp")))
-    after_first = store.publish("incremental_change_requests", first.withColumn("run", F.lit(1)))
-    second_rows = requests.high_water_batch(staged, after_first)
-    second = requests.newest_per_request(second_rows).withColumn("run", F.lit(2))
-    return store.publish("incremental_change_requests", requests.upsert_on(after_first, second, "request_id")).select(
-        *requests.HIGH_WATER_COLUMNS, "run"
-    )
+    after_first = store.upsert(name, first.withColumn("run", F.lit(1)), "request_id")
+    second = requests.newest_per_request(requests.high_water_batch(staged, after_first))
+    return store.upsert(name, second.withColumn("run", F.lit(2)), "request_id").select(*requests.HIGH_WATER_COLUMNS, "run")

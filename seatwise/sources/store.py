@@ -80,27 +80,46 @@ class TableStore:
         )
         return self.spark.read.parquet(path)
 
+    def has_folder(self, name: str) -> bool:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def upsert(self, name: str, batch: DataFrame, key: str) -> DataFrame:
         """Incremental load on ``key``: an incoming row replaces the stored row
         with its key and other stored rows stay.
 
-        Only the batch is written, as files of its own that carry the load's
-        id; files of earlier loads are left untouched, and readers take the
-        newest row per key. ``merge`` folds the loads into one.
+        Only the batch is written, into a folder of its own; earlier loads are
+        left untouched, and readers take the newest row per key. ``merge`` folds
+        the loads into one.
         """
-        batch.withColumn("_load", F.lit(_new_version())).write.mode("append").parquet(f"{self.root}/{name}/loads")
+        self._load(name, batch, merged=False)
         return self.newest(name, key)
 
+    def _load(self, name: str, rows: DataFrame, merged: bool) -> None:
+        load = _new_version()
+        rows.withColumn("_load", F.lit(load)).write.mode("errorifexists").parquet(f"{self.root}/{name}/loads/{load}")
+        self.spark.createDataFrame([(load, merged)], "load string, merged boolean").coalesce(1).write.mode("append").json(
+            f"{self.root}/{name}/_loads")
+
+    def _current_loads(self, name: str) -> list[str]:
+        """Folders of the newest merged load and of those after it."""
+        log = self.spark.read.schema("load string, merged boolean").json(f"{self.root}/{name}/_loads")
+        base = log.where("merged").agg(F.max("load").alias("base"))
+        current = log.join(F.broadcast(base), F.col("base").isNull() | (F.col("load") >= F.col("base")))
+        return [f"{self.root}/{name}/loads/{r['load']}" for r in current.select("load").distinct().collect()]
+
     def newest(self, name: str, key: str) -> DataFrame:
         """Rows of all loads of ``name``, the newest for each ``key``."""
-        loads = self.spark.read.parquet(f"{self.root}/{name}/loads")
+        loads = self.spark.read.parquet(*self._current_loads(name))
         columns = [c for c in loads.columns if c not in (key, "_load")]
         rows = loads.groupBy(key).agg(F.max_by(F.struct(*columns), "_load").alias("row"))
         return rows.select(*(key if c == key else f"row.{c}" for c in loads.columns if c != "_load"))
 
     def merge(self, name: str, key: str) -> DataFrame:
-        """Publish the newest row per key of all loads as one table."""
-        return self.publish(name, self.newest(name, key))
+        """Write the newest row per key of all loads as one load, which is all
+        that is read from then on until more loads follow."""
+        self._load(name, self.newest(name, key), merged=True)
+        return self.newest(name, key)
 
 
 class AppendLog:

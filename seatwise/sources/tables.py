@@ -37,7 +37,7 @@ class RawTables:
         """The same extracts with some tables replaced (e.g. by the rows a
         stream has received so far)."""
         other = RawTables(self.spark, self.folder)
-        other.__dict__.update(tables)
+        other.__dict__.update({name: df for name, df in self.__dict__.items() if name in RAW_TABLES} | tables)
         return other
 
     def table(self, name: str) -> DataFrame:

@@ -37,9 +37,14 @@ def test_headcount_sketch_serves_groups_of_every_size(spark):
 def test_second_load_leaves_earlier_files_alone(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.upsert("t", spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), "k")
-    folder = tmp_path / "t" / "loads"
-    before = {f: (folder / f).stat().st_mtime_ns for f in os.listdir(folder) if f.endswith(".parquet")}
+    before = {f: f.stat().st_mtime_ns for f in (tmp_path / "t").rglob("*.parquet")}
     merged = store.upsert("t", spark.createDataFrame([("b", 2), ("c", None)], "k string, v int"), "k")
     assert {tuple(r) for r in merged.collect()} == {("a", 1), ("b", 2), ("c", None)}
-    assert all((folder / f).stat().st_mtime_ns == t for f, t in before.items())
+    assert before and all(f.stat().st_mtime_ns == t for f, t in before.items())
+
+    earlier = set((tmp_path / "t").rglob("*.parquet"))
     assert {tuple(r) for r in store.merge("t", "k").collect()} == {("a", 1), ("b", 2), ("c", None)}
+    opened = {f.removeprefix("file://") for f in store.newest("t", "k").inputFiles()}
+    assert opened and not opened & {str(f) for f in earlier}
+    after = store.upsert("t", spark.createDataFrame([("a", 3)], "k string, v int"), "k")
+    assert {tuple(r) for r in after.collect()} == {("a", 3), ("b", 2), ("c", None)}
