@@ -38,7 +38,7 @@ PASSAGE_WORDS = 30
 #: Neighbouring runs of ``PASSAGE_WORDS`` words of which the lowest is looked up.
 CHOICE = 13
 #: Text bytes whose runs are sent together; one longer text makes a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 @dataclass
