@@ -2,7 +2,6 @@
 
 import datetime as dt
 import json
-import os
 
 from seatwise.operators.measures import approx_headcount
 from seatwise.plans.warehouse import fact_position_occupancy_event
