@@ -227,13 +227,16 @@ def _outcome_schema(spec: Type2Spec) -> T.StructType:
     )
 
 
+def touched_entity(spec: Type2Spec) -> Column:
+    """The entity a folded request touches: a CREATE names its new id in the
+    id field (trimmed), any other operation in ``entity_id``."""
+    return F.when(F.col("operation") == "CREATE", F.trim(F.col("fields")[spec.natural_key])).otherwise(F.col("entity_id"))
+
+
 def entity_requests_for(spec: Type2Spec, requests: DataFrame, operations: tuple[str, ...]) -> DataFrame:
     """Applicable requests of one entity type, keyed by the entity they touch.
-
-    A CREATE names its new id in the id field (trimmed), any other
-    operation in ``entity_id``. Requests need an effective date.
-    """
-    key = F.when(F.col("operation") == "CREATE", F.trim(F.col("fields")[spec.natural_key])).otherwise(F.col("entity_id"))
+    Requests need an effective date."""
+    key = touched_entity(spec)
     return (
         requests.where((F.col("entity_type") == spec.entity_type) & F.col("effective_date").isNotNull()
                        & F.col("operation").isin(*operations))

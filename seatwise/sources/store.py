@@ -158,12 +158,14 @@ class AppendLog:
         ).json(self._commits)
         return True
 
-    def read(self, schema, batch: str | None = None) -> DataFrame:
-        """All committed rows, or those of one batch (empty with ``schema`` when
-        nothing is committed)."""
+    def read(self, schema, batch: str | None = None, without: str | None = None) -> DataFrame:
+        """All committed rows, those of one batch or those of all batches but
+        one (empty with ``schema`` when nothing is committed)."""
         c = self.committed()
         if c is not None and batch is not None:
             c = c.where(F.col("batch") == batch)
+        if c is not None and without is not None:
+            c = c.where(F.col("batch") != without)
         paths = [] if c is None else [r["path"] for r in c.dropDuplicates(["batch"]).collect()]
         if not paths:
             return self.spark.createDataFrame([], schema)
