@@ -5,13 +5,14 @@ notice templates by the cosine of their TF-IDF vectors. Document frequencies
 are counted over all files, for the templates' words only; a word that no
 template has weighs as much as the rarest.
 
-Licence files as a whole, and
-the comment that other files begin with, are also compared with the usual file
-headers and with full licence texts; copyright lines do not count there. Such a
-match goes before that of a line, and an SPDX tag before both.
+Licence files as a whole, and the comment that other files begin with, are also
+compared with the usual file headers and with full licence texts; copyright
+lines do not count there. Such a match goes before that of a line, and an SPDX
+tag in those places before both.
 
-A file without a notice of its own
-gets the licence of the nearest directory above it that holds a licence file.
+A file without a notice of its own gets the licence of the nearest directory
+above it that holds a licence file. Where that file's terms are unknown, so is
+the licence of the files below it.
 """
 
 from __future__ import annotations
@@ -48,6 +49,8 @@ NOTICES = (
 )
 #: Names of files that speak for their directory.
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.\-_].*)?$"
+#: Those among them that often hold no terms at all.
+NOTICE_FILE = r"(?i)^notice([.\-_].*)?$"
 SIMILAR = 0.7
 #: Long texts share many common words, so they need to be closer.
 SIMILAR_TEXT = 0.9
@@ -153,16 +156,20 @@ def _best(found: Words, starts: np.ndarray, templates: Templates, idf: np.ndarra
     return best, cosine
 
 
-def _best_text(part: pa.RecordBatch, texts: Templates, idf: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Header or full text that each licence file or opening comment is, or -1,
-    and the cosine."""
+def _statements(part: pa.RecordBatch) -> pa.Array:
+    """Where a file states its licence: a licence file as a whole, the opening
+    comment of any other."""
     heads = pc.struct_field(pc.extract_regex(part.column("text"), HEAD), "head")
-    units = pc.if_else(part.column("speaks"), part.column("text"), heads)
+    return pc.if_else(part.column("speaks"), part.column("text"), heads)
+
+
+def _best_text(units: pa.Array, texts: Templates, idf: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Header or full text that each statement is, or -1, and the cosine."""
     found = _words(pc.replace_substring_regex(pc.fill_null(units, ""), MARKS, ""))
     vectors = texts.counts * idf[:-1, None]
     vectors /= np.sqrt((vectors ** 2).sum(axis=0))
     place = texts.place(found.hashes)
-    best, cosine = np.full(part.num_rows, -1), np.zeros(part.num_rows)
+    best, cosine = np.full(len(units), -1), np.zeros(len(units))
     for i in np.flatnonzero(found.counts):
         _, first, counts = np.unique(found.hashes[found.bounds[i]:found.bounds[i + 1]], return_index=True, return_counts=True)
         rows = place[found.bounds[i]:found.bounds[i + 1]][first]
@@ -193,8 +200,9 @@ def _matches(templates: Templates, idf: np.ndarray, texts: Templates, text_idf:
                             if cosine[unit] > score[i]:
                                 name[i], score[i] = best[unit], cosine[unit]
                 names = [templates.names[k] if k >= 0 else None for k in name]
-                best, cosine = _best_text(part, texts, text_idf, needed)
-                tags = pc.struct_field(pc.extract_regex(part.column("text"), TAG), "id").to_pylist()
+                statements = _statements(part)
+                best, cosine = _best_text(statements, texts, text_idf, needed)
+                tags = pc.struct_field(pc.extract_regex(statements, TAG), "id").to_pylist()
                 for i in range(part.num_rows):
                     if tags[i]:
                         names[i], score[i] = tags[i].strip("()") if " " not in tags[i] else tags[i], 1.0
@@ -214,9 +222,12 @@ def scan_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTIC
     Returns ``doc_id``, ``path``, ``licence`` (SPDX identifier, missing where
     none applies), ``score`` (cosine of the file's own notice) and
     ``inherited_from`` (the directory whose licence file decided, ``''`` for
-    the top one). Of equally good notices the first in ``notices`` counts; of
-    several licence files in a directory the one with the smallest path. A
-    file without a path inherits nothing; a missing text has no notice.
+    the top one; with a missing ``licence``, its terms are not known). Of
+    equally good notices the first in ``notices`` counts; of several licence
+    files in a directory the known one with the smallest path. NOTICE files
+    count only where they name a licence. A file without a path inherits
+    nothing; a missing text has no notice. Repeated rows get equal results, no
+    rows give none, and other columns are not read.
     """
     templates = Templates.of(notices)
     rows = files.select(
@@ -232,7 +243,9 @@ def scan_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTIC
     parts = F.split("path", "/")
     found = found.withColumn("dir", F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/"))
 
-    speaking = found.where("speaks and own is not null").groupBy("dir").agg(F.min_by("own", "path").alias("licence"))
+    only_notices = F.element_at(parts, -1).rlike(NOTICE_FILE)
+    speaking = found.where(F.col("speaks") & (F.col("own").isNotNull() | ~only_notices)).groupBy("dir").agg(
+        F.min_by("own", F.struct(F.col("own").isNull(), "path")).alias("licence"))
     steps = F.split("dir", "/")
     above = found.where("own is null and dir is not null").select("dir").distinct().select("dir", F.explode(
         F.transform(F.sequence(F.lit(0), F.size(steps)), lambda i: F.struct(
