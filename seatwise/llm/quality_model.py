@@ -139,12 +139,19 @@ def fit(documents: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = (),
         text_column: str = "text") -> FactorisationMachine:
     """Fit on at most ``SAMPLE_ROWS`` documents of ``labels(id, label)``.
 
-    Labels other than 0 and 1 and documents without one are left out. Without
-    any labelled document the model gives every text a chance of one half.
+    The sample is drawn from the ids alone; then each task takes the chosen
+    texts from its own part of the documents. Of several texts with one id the
+    smallest counts. Labels other than 0 and 1 and documents without one are
+    left out. Without any labelled document the model gives every text a chance
+    of one half.
     """
     known = labels.select(F.col(id_column), F.col("label").cast("int").alias("_label")).where("_label in (0, 1)").distinct()
-    sample = documents.select(id_column, F.col(text_column).alias("text"), *metadata).join(known, id_column).orderBy(
-        F.xxhash64(id_column), id_column, "_label").limit(SAMPLE_ROWS)
+    order = F.xxhash64(id_column)
+    chosen = known.join(documents.select(id_column), id_column, "left_semi").orderBy(
+        order, id_column, "_label").limit(SAMPLE_ROWS)
+    sample = documents.select(id_column, F.struct(F.col(text_column).alias("text"), *metadata).alias("document")).join(
+        F.broadcast(chosen), id_column).groupBy(order.alias("_order"), id_column, "_label").agg(
+        F.min("document").alias("document")).select("_order", "_label", "document.*")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,10 +160,11 @@ def fit(documents: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = (),
                     part.column("text"), _metadata([part.column(c) for c in metadata], part.num_rows))
                 ends = pa.array(np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("_label"), pa.ListArray.from_arrays(ends, pa.array(feature.astype(np.int32))),
-                     pa.ListArray.from_arrays(ends, pa.array(value))], names=["label", "features", "values"])
+                    [part.column("_order"), part.column("_label"), pa.ListArray.from_arrays(ends, pa.array(feature.astype(np.int32))),
+                     pa.ListArray.from_arrays(ends, pa.array(value))], names=["order", "label", "features", "values"])
 
-    rows = sample.mapInArrow(extract, "label int, features array<int>, values array<float>").toArrow()
+    rows = sample.mapInArrow(extract, "order bigint, label int, features array<int>, values array<float>").toArrow().sort_by(
+        [("order", "ascending"), ("label", "ascending")])
     found = [(f.values.to_numpy(), v.values.to_numpy()) for f, v in zip(rows.column("features"), rows.column("values"))]
     return fit_machine(found, rows.column("label").to_numpy(), BUCKETS + N_STATISTICS + len(metadata))
 
