@@ -3,21 +3,28 @@
 The model is learned from the training documents of the corpus itself. Counts
 of word pairs go into a Bloom filter by their logarithm: a pair seen at least
 ``2**j`` times is entered for every level up to ``j``, and is read back by
-probing level after level until one is missing. Pair probabilities are mixed
-with exact word frequencies.
+probing level after level until one is missing. Levels read back as their
+smallest count, so the pairs of a context never add up to more than it has.
+
+The filter also reports a few pairs that never occurred. A pair counts less the
+likelier it is such an error, given how often its two words occur, and room for
+the errors is left in each context. What remains goes to the words' own
+frequencies, so the probabilities after any word add up to at most 1, but for
+chance in the errors.
 
 Texts are read once. Each task turns its texts into blocks: a sorted list of
 the block's distinct word hashes, and the texts as places in that list. Only
 these lists are shuffled to add up counts, one row per block and segment of
 the hash range, so a very frequent word costs one number per block. The
-filter is built in the same segments, each by its own task. Segments are sent
-to the workers in groups of at most ``FILTER_BYTES``; a larger model takes
-more passes over the blocks, never a larger broadcast.
+filter is built in segments too, as many as keep each below half of
+``FILTER_BYTES``. They are sent to the workers in groups of at most that size; a
+larger model takes more passes over the blocks, never a larger broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +40,15 @@ from seatwise.llm.textscan import mixed, scan_words, slices
 BLOCK_BYTES = 8 << 20
 #: Size of one broadcast.
 FILTER_BYTES = 64 << 20
-BITS_PER_ENTRY, PROBES = 8, 5
+BITS_PER_ENTRY, PROBES = 12, 8
 #: Pairs looked up at once.
 PROBED = 1 << 17
 #: Added to every word count.
 ADDED = 0.1
-#: Share of the pair model in the mixture; the rest is the word's own frequency.
-PAIR_SHARE = 0.2
+#: Occurrences of a context that the words' own frequencies weigh as much as.
+PRIOR = 100
+#: How much likelier two words follow each other than in any order.
+AFFINITY = 10
 
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, and before its first word
 
@@ -132,12 +141,14 @@ def _pair_packets(n: int):
     return send
 
 
-def _probes(pairs: np.ndarray, level: int, sizes: np.ndarray | np.uint64) -> Iterator[np.ndarray]:
-    """Bit positions of each pair at a level, one array per hash function."""
-    h = mixed(pairs.astype(np.uint64) + np.uint64(level << 32))
+def _level_hash(pairs: np.ndarray, level: int) -> np.ndarray:
+    return mixed(pairs.astype(np.uint64) + np.uint64(level << 32))
+
+
+def _bit(h: np.ndarray, probe: int, sizes: np.ndarray | np.uint64) -> np.ndarray:
+    """Position of a probe's bit in a segment of ``sizes`` bits."""
     step = h >> np.uint64(32) | np.uint64(1)
-    for i in range(PROBES):
-        yield (h + np.uint64(i) * step & np.uint64(0xFFFFFFFF)) * sizes >> np.uint64(32)
+    return (h + np.uint64(probe) * step & np.uint64(0xFFFFFFFF)) * sizes >> np.uint64(32)
 
 
 def _build_segment(table: pa.Table) -> pa.Table:
@@ -147,9 +158,11 @@ def _build_segment(table: pa.Table) -> pa.Table:
     size = max(64, int((levels + 1).sum()) * BITS_PER_ENTRY)
     bits = np.zeros(size, bool)
     for level in range(int(levels.max(initial=-1)) + 1):
-        for at in _probes(pairs[levels >= level], level, np.uint64(size)):
-            bits[at] = True
+        h = _level_hash(pairs[levels >= level], level)
+        for probe in range(PROBES):
+            bits[_bit(h, probe, np.uint64(size))] = True
     return pa.table({"segment": table.column("segment").slice(0, 1), "size": pa.array([size]),
+                     "errors": pa.array([float(bits.mean()) ** PROBES]),
                      "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
 
@@ -169,21 +182,42 @@ class PairFilter:
         return (at >= 0) & (at < len(self.sizes))
 
     def counts(self, pairs: np.ndarray) -> np.ndarray:
-        """0 for a pair never seen, else the middle of its level's counts."""
+        """0 for a pair never seen, else the smallest count of its level."""
         segment = _segments(pairs, self.segments) - self.first
         sizes, starts, short = self.sizes[segment], self.starts[segment], pairs.astype(np.uint32)
         counts, left, level = np.zeros(len(pairs)), np.arange(len(pairs)), 0
         while len(left):
-            found = np.ones(len(left), bool)
-            for at in _probes(short[left], level, sizes[left]):
-                at += starts[left]
-                found &= self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0
-            left = left[found]
-            counts[left] = 1.0 if level == 0 else 1.5 * 2 ** level
+            h = _level_hash(short[left], level)
+            for probe in range(PROBES):
+                at = _bit(h, probe, sizes[left]) + starts[left]
+                found = self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0
+                left, h = left[found], h[found]
+            counts[left] = 2.0 ** level
             level += 1
         return counts
 
 
+@dataclass
+class Mixture:
+    """Probability of a word, alone and after another one."""
+
+    trained: int  #: tokens learned from
+    types: int  #: distinct ones
+    errors: float  #: chance that the filter reports a pair that never occurred
+
+    def alone(self, count: np.ndarray) -> np.ndarray:
+        return (count + ADDED) / (self.trained + ADDED * (self.types + 1))
+
+    def after(self, seen: np.ndarray, context: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """Given the pair's count and those of its first and second word."""
+        seen = np.minimum(seen, np.minimum(context, count))
+        likely = AFFINITY * context * count / max(self.trained, 1)
+        trust = likely / np.maximum(likely + self.errors, 1e-300)
+        wrong = np.minimum(self.errors * self.types, AFFINITY * context)
+        room = context * (1 + 2 * self.errors) + wrong + 4 * np.sqrt(wrong)
+        return (seen * trust + PRIOR * self.alone(count)) / (room + PRIOR)
+
+
 def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """Log10 probability of every whole text.
@@ -204,16 +238,20 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
     totals = stored(blocks.select("block", "words", "counts").mapInArrow(
         _word_packets(n), "segment bigint, block bigint, words binary, counts binary"
     ).groupBy("segment").applyInArrow(_add_up, "segment bigint, block bigint, totals binary, types bigint"), "totals")
-    segments = stored(blocks.select("lengths", "training", "places", "words").mapInArrow(
-        _pair_packets(n), "segment bigint, pairs binary, counts binary"
-    ).groupBy("segment").applyInArrow(_build_segment, "segment bigint, size bigint, bits binary"), "filter")
     trained = blocks.agg(F.sum("trained")).first()[0] or 0
+    # A pair seen k times makes at most k entries.
+    parts_needed = max(n, -(-trained * BITS_PER_ENTRY // (4 * FILTER_BYTES)))
+    segments = stored(blocks.select("lengths", "training", "places", "words").mapInArrow(
+        _pair_packets(parts_needed), "segment bigint, pairs binary, counts binary"
+    ).groupBy("segment").applyInArrow(_build_segment, "segment bigint, size bigint, errors double, bits binary"), "filter")
     types = totals.groupBy("segment").agg(F.any_value("types").alias("t")).agg(F.sum("t")).first()[0] or 0
 
     lists = totals.groupBy("block").agg(F.transform(
         F.sort_array(F.collect_list(F.struct("segment", "totals"))), lambda x: x["totals"]).alias("totals"))
     ready = blocks.drop("counts", "trained").join(lists, "block")
-    sizes = [r["size"] for r in segments.orderBy("segment").select("size").collect()]
+    built = segments.orderBy("segment").select("size", "errors").collect()
+    sizes = [r["size"] for r in built]
+    mixture = Mixture(trained, types, max((r["errors"] for r in built), default=0.0))
     groups, held = [[]], 0
     for i, size in enumerate(sizes):
         if held + size // 8 > FILTER_BYTES and groups[-1]:
@@ -227,8 +265,8 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
     for group in groups:
         first, last = (group[0], group[-1]) if group else (0, -1)
         chosen = segments.where(F.col("segment").between(first, last)).orderBy("segment").select("size", "bits")
-        sent = spark.sparkContext.broadcast(PairFilter(n, first, chosen.toArrow()))
-        part = ready.mapInArrow(_scorer(sent, trained, types), SCORES)
+        sent = spark.sparkContext.broadcast(PairFilter(parts_needed, first, chosen.toArrow()))
+        part = ready.mapInArrow(_scorer(sent, mixture), SCORES)
         parts.append(part if len(groups) == 1 else stored(part, "scores"))
     scores = parts[0]
     for part in parts[1:]:
@@ -245,7 +283,7 @@ SCORES = ("block bigint, place bigint, doc_id bigint, held_out boolean, n_tokens
           "base_score double, score double")
 
 
-def _scorer(sent, trained: int, types: int):
+def _scorer(sent, mixture: Mixture):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = sent.value
         for batch in batches:
@@ -254,15 +292,13 @@ def _scorer(sent, trained: int, types: int):
                 totals = np.concatenate([np.frombuffer(x.as_py(), "<i8") for x in row.column("totals").flatten()])
                 places, lengths = _column(row, "places", "<i4"), row.column("lengths").flatten().to_numpy()
                 pairs, before = _pairs(_column(row, "words", "<u8"), places, lengths)
-                alone = ((totals + ADDED) / (trained + ADDED * (types + 1)))[places]
+                alone = mixture.alone(totals)[places]
                 mine = np.flatnonzero(known.covers(pairs))
-                context = totals[before[mine]]
                 # Probing takes many times a part's size, so parts are small.
                 seen = np.concatenate([np.zeros(0), *(
                     known.counts(pairs[mine[at:at + PROBED]]) for at in range(0, len(mine), PROBED))])
-                seen = np.minimum(seen, context)
                 both = np.zeros(len(places))
-                both[mine] = np.log10(PAIR_SHARE * seen / np.maximum(context, 1) + (1 - PAIR_SHARE) * alone[mine])
+                both[mine] = np.log10(mixture.after(seen, totals[before[mine]], totals[places[mine]]))
                 starts = np.cumsum(lengths) - lengths
                 n = len(lengths)
                 yield pa.RecordBatch.from_arrays(

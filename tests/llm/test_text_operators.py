@@ -202,6 +202,21 @@ def test_language_model_base_and_pairs(documents, empty, texts):
     assert bloom_lm.score_texts(empty, training).count() == 0
 
 
+@pytest.mark.parametrize("limit", [bloom_lm.FILTER_BYTES, 256])
+def test_probabilities_of_all_short_texts_add_up_to_one_at_most(spark, monkeypatch, limit):
+    monkeypatch.setattr(bloom_lm, "FILTER_BYTES", limit)
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value.bits.nbytes) or broadcast(value))
+    learned = ["a b", "a b", "a c", "a c", "b", "b", "c", "c a", "c a", "c a", "", "b b b"] * 200
+    words = ["a", "b", "c", "never"]
+    asked = ["", *words, *(f"{v} {w}" for v in words for w in words)]
+    rows = list(enumerate([*asked, *learned]))
+    scored = bloom_lm.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") >= len(asked))
+    found = scored.where("held_out").collect()
+    assert sum(10 ** r.base_score for r in found) < sum(10 ** r.score for r in found) <= 1
+    assert max(sent) <= limit and (len(sent) > 1) == (limit == 256)
+
+
 def test_quality_model_learns_from_held_in_rows(spark, documents):
     rows = [(i, prose(i, 80) if i % 2 else prose(i, 80).replace(" ", " *** "), i % 2) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
@@ -240,6 +255,22 @@ def test_real_licence_wording_is_found(spark):
     assert [found[i].licence for i in range(200, 204)] == ["Apache-2.0", "MIT", "MIT OR Apache-2.0", None]
 
 
+def test_unknown_terms_end_the_search_and_quoted_tags_do_not_count(spark):
+    notice = dict(licences.NOTICES)["MIT"]
+    closed = "All use needs a signed contract with the owner."  # made up for the test
+    rows = [
+        (1, "LICENSE", notice), (2, "vendor/LICENSE", closed), (3, "vendor/src/a.c", "int a;"), (4, "b/c.c", "int b;"),
+        (5, "b/NOTICE", "Made by many hands."), (6, "vendor/COPYING.ok", None), (6, "vendor/COPYING.ok", None),
+        (7, "guide.md", "# Guide\n\nWrite SPDX-License-Identifier: GPL-3.0-only at the top."),
+    ]
+    table = spark.createDataFrame(rows, "doc_id bigint, path string, text string").withColumn("own", F.lit(1)).withColumn("dir", F.lit(2))
+    found = licences.scan_licences(table).collect()
+    assert len(found) == len(rows)
+    assert {r.doc_id: (r.licence, r.inherited_from) for r in found} == {
+        1: ("MIT", None), 2: (None, "vendor"), 3: (None, "vendor"), 4: ("MIT", ""), 5: ("MIT", ""), 6: (None, "vendor"), 7: ("MIT", "")}
+    assert licences.scan_licences(table.where("false")).count() == 0
+
+
 def test_repeated_notice_among_other_words_is_found(spark):
     line = " ".join(["Released under the MIT License."] * 5 + prose(8, 40).replace(".", "").split())
     found = licences.scan_licences(spark.createDataFrame([(1, "a.txt", line)], "doc_id bigint, path string, text string"))
