@@ -1,10 +1,10 @@
 """Language-model scores from a log-frequency Bloom filter.
 
 The model is learned from the training documents of the corpus itself. Counts
-of word pairs go into a Bloom filter by their logarithm: a pair seen at least
-``2**j`` times is entered for every level up to ``j``, and is read back by
-probing level after level until one is missing. Levels read back as their
-smallest count, so the pairs of a context never add up to more than it has.
+of word pairs go into a Bloom filter by their logarithm: a pair is entered for
+every level of ``LEVELS`` that its count reaches, and is read back by probing
+level after level until one is missing. That gives the level's smallest count,
+so the pairs of a context never add up to more than it has.
 
 The filter also reports a few pairs that never occurred. A pair counts less the
 likelier it is such an error, given how often its two words occur, and room for
@@ -41,6 +41,8 @@ BLOCK_BYTES = 8 << 20
 #: Size of one broadcast.
 FILTER_BYTES = 64 << 20
 BITS_PER_ENTRY, PROBES = 12, 8
+#: Smallest count of each level: every number at first, then four to a doubling.
+LEVELS = np.unique(np.rint(2.0 ** (np.arange(160) / 4)))
 #: Pairs looked up at once.
 PROBED = 1 << 17
 #: Added to every word count.
@@ -154,7 +156,7 @@ def _bit(h: np.ndarray, probe: int, sizes: np.ndarray | np.uint64) -> np.ndarray
 def _build_segment(table: pa.Table) -> pa.Table:
     pairs, counts = (np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in table.column(c)]) for c in ("pairs", "counts"))
     pairs, where = np.unique(pairs, return_inverse=True)
-    levels = np.log2(np.maximum(np.bincount(where, counts), 1)).astype(np.int64)
+    levels = np.searchsorted(LEVELS, np.bincount(where, counts), side="right") - 1
     size = max(64, int((levels + 1).sum()) * BITS_PER_ENTRY)
     bits = np.zeros(size, bool)
     for level in range(int(levels.max(initial=-1)) + 1):
@@ -192,7 +194,7 @@ class PairFilter:
                 at = _bit(h, probe, sizes[left]) + starts[left]
                 found = self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0
                 left, h = left[found], h[found]
-            counts[left] = 2.0 ** level
+            counts[left] = LEVELS[level]
             level += 1
         return counts
 

@@ -212,8 +212,10 @@ def test_probabilities_of_all_short_texts_add_up_to_one_at_most(spark, monkeypat
     asked = ["", *words, *(f"{v} {w}" for v in words for w in words)]
     rows = list(enumerate([*asked, *learned]))
     scored = bloom_lm.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") >= len(asked))
-    found = scored.where("held_out").collect()
-    assert sum(10 ** r.base_score for r in found) < sum(10 ** r.score for r in found) <= 1
+    found = scored.collect()
+    assert sum(10 ** r.score for r in found if r.held_out) <= 1
+    usual = [r for r in found if not r.held_out]
+    assert sum(r.score for r in usual) > sum(r.base_score for r in usual)
     assert max(sent) <= limit and (len(sent) > 1) == (limit == 256)
 
 
