@@ -1,10 +1,11 @@
 """Language-model scores from a log-frequency Bloom filter.
 
 The model is learned from the training documents of the corpus itself. Counts
-of word pairs go into a Bloom filter by their logarithm: a pair is entered for
-every level of ``LEVELS`` that its count reaches, and is read back by probing
-level after level until one is missing. That gives the level's smallest count,
-so the pairs of a context never add up to more than it has.
+of word pairs go into a Bloom filter by their logarithm: a pair seen at least
+``2**j`` times is entered for every level up to ``j``, once more if its count lies
+in the upper half of its last level, and is read back by probing level after
+level until one is missing. That gives the smallest count it can have, so the
+pairs of a context never add up to more than it has.
 
 The filter also reports a few pairs that never occurred. A pair counts less the
 likelier it is such an error, given how often its two words occur, and room for
@@ -41,8 +42,8 @@ BLOCK_BYTES = 8 << 20
 #: Size of one broadcast.
 FILTER_BYTES = 64 << 20
 BITS_PER_ENTRY, PROBES = 12, 8
-#: Smallest count of each level: every number at first, then four to a doubling.
-LEVELS = np.unique(np.rint(2.0 ** (np.arange(160) / 4)))
+#: Added to a level for the entry that marks its upper half.
+UPPER = 64
 #: Pairs looked up at once.
 PROBED = 1 << 17
 #: Added to every word count.
@@ -156,13 +157,16 @@ def _bit(h: np.ndarray, probe: int, sizes: np.ndarray | np.uint64) -> np.ndarray
 def _build_segment(table: pa.Table) -> pa.Table:
     pairs, counts = (np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in table.column(c)]) for c in ("pairs", "counts"))
     pairs, where = np.unique(pairs, return_inverse=True)
-    levels = np.searchsorted(LEVELS, np.bincount(where, counts), side="right") - 1
-    size = max(64, int((levels + 1).sum()) * BITS_PER_ENTRY)
+    totals = np.maximum(np.bincount(where, counts), 1)
+    levels = np.log2(totals).astype(np.int64)
+    upper = totals >= 1.5 * 2.0 ** levels
+    size = max(64, int((levels + 1 + upper).sum()) * BITS_PER_ENTRY)
     bits = np.zeros(size, bool)
     for level in range(int(levels.max(initial=-1)) + 1):
-        h = _level_hash(pairs[levels >= level], level)
-        for probe in range(PROBES):
-            bits[_bit(h, probe, np.uint64(size))] = True
+        for h in (_level_hash(pairs[levels >= level], level),
+                  _level_hash(pairs[upper & (levels == level)], UPPER + level)):
+            for probe in range(PROBES):
+                bits[_bit(h, probe, np.uint64(size))] = True
     return pa.table({"segment": table.column("segment").slice(0, 1), "size": pa.array([size]),
                      "errors": pa.array([float(bits.mean()) ** PROBES]),
                      "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
@@ -184,18 +188,25 @@ class PairFilter:
         return (at >= 0) & (at < len(self.sizes))
 
     def counts(self, pairs: np.ndarray) -> np.ndarray:
-        """0 for a pair never seen, else the smallest count of its level."""
+        """0 for a pair never seen, else the smallest count it can have."""
         segment = _segments(pairs, self.segments) - self.first
         sizes, starts, short = self.sizes[segment], self.starts[segment], pairs.astype(np.uint32)
-        counts, left, level = np.zeros(len(pairs)), np.arange(len(pairs)), 0
-        while len(left):
+
+        def entered(left: np.ndarray, level: int) -> np.ndarray:
             h = _level_hash(short[left], level)
             for probe in range(PROBES):
                 at = _bit(h, probe, sizes[left]) + starts[left]
                 found = self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0
                 left, h = left[found], h[found]
-            counts[left] = LEVELS[level]
-            level += 1
+            return left
+
+        counts, left, level = np.zeros(len(pairs)), entered(np.arange(len(pairs)), 0), 0
+        while len(left):
+            counts[left] = 2.0 ** level
+            above = entered(left, level + 1)
+            if level:  # a single occurrence has no upper half
+                counts[entered(np.setdiff1d(left, above, assume_unique=True), UPPER + level)] *= 1.5
+            left, level = above, level + 1
         return counts
 
 
