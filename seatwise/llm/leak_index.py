@@ -8,15 +8,18 @@ A window is ``WINDOW`` neighbouring words of an item; a shorter item is one
 window. Of each window, the postings of its two rarest words are shifted back
 by their places in the item and intersected: what agrees is an alignment, a
 place in a document where the item may begin. Only alignments are compared
-word by word, again through postings. So a window of which even one word is
+word by word, with the text they lie in. So a window of which even one word is
 rare costs few rows, however frequent its other words are.
 
+What grows with the documents is joined by shuffles and never broadcast; the
+anchors grow with the items only.
+
 Everything is a DataFrame or SQL expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.storage import stored
@@ -72,8 +75,34 @@ def _alignments(anchors: DataFrame, index: DataFrame) -> DataFrame:
     """Places ``doc, item, shift`` where both words of a pair stand as in the item."""
     shifted = index.withColumnRenamed("at", "place").join(anchors, "term").select(
         "doc", "item", "pair", "needed", (F.col("place") - F.col("at")).alias("shift"), "at")
-    both = shifted.groupBy("doc", "item", "pair", "needed", "shift").agg(F.count_distinct("at").alias("found"))
-    return both.where("found = needed").select("doc", "item", "shift").distinct()
+    both = shifted.groupBy("doc", "item", "pair", "needed", "shift").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    return both.where("needed = 1 OR first < last").select("doc", "item", "shift").distinct()
+
+
+def _compared(words: Column, places: Column) -> Column:
+    """For each of ``places`` (``id, words, shift`` of an item): its ``id``, the
+    places in ``words`` that lie inside windows of it, and whether it is near."""
+    def same(place: Column) -> Column:
+        marks = F.transform(place["words"], lambda w, i: F.when(F.get(words, place["shift"] + i) == w, "1").otherwise("0"))
+        length = F.size(place["words"])
+        return F.struct(place["id"].alias("id"), place["shift"].alias("shift"), length.alias("length"),
+                        F.least(length, F.lit(WINDOW)).alias("window"), F.array_join(marks, "").alias("same"))
+
+    def begins(item: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), item["length"] - item["window"]), lambda i: ~F.contains(
+            F.substr(item["same"], i + 1, item["window"]), F.lit("0")))
+        return F.struct(item.alias("item"), starts.alias("starts"))
+
+    def judged(found: Column) -> Column:
+        item, starts = found["item"], found["starts"]
+        inside = F.flatten(F.transform(starts, lambda i: F.sequence(
+            item["shift"] + i, item["shift"] + i + item["window"] - 1)))
+        alike = F.exists(F.sequence(F.lit(0), item["length"] - 1), lambda i: F.length(
+            F.replace(F.substr(item["same"], i + 1, F.lit(WINDOW)), F.lit("0"), F.lit(""))) >= NEAR)
+        return F.struct(item["id"].alias("id"), inside.alias("hit"),
+                        ((F.size(starts) > 0) | ((item["length"] >= WINDOW) & alike)).alias("near"))
+
+    return F.transform(F.transform(F.transform(places, same), begins), judged)
 
 
 def find_passages(documents: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -95,24 +124,22 @@ def find_passages(documents: DataFrame, items: DataFrame, id_column: str = "doc_
         F.col(item_column).cast("string").alias("id"), words_of(F.col(item_text_column)).alias("words")).distinct()
     sought = sought.where(F.size("words") > 0).select(F.struct("id", F.xxhash64("words").alias("text")).alias("item"), "words")
 
-    item_words = sought.select("item", F.size("words").alias("length"), F.posexplode("words").alias("in_item", "term"))
-    index = build_index(rows, item_words.select("term").distinct())
+    index = build_index(rows, sought.select(F.explode("words").alias("term")).distinct())
     # Stored, so that Spark knows how small they are before it joins them.
-    expected = stored(_alignments(_anchors(sought, index), index).join(item_words, "item").withColumn(
-        "at", F.col("shift") + F.col("in_item")), "alignments")
-    found = expected.join(index, ["doc", "at", "term"]).distinct()
-    along = Window.partitionBy("doc", "item", "shift").orderBy("in_item")
-    ahead = found.withColumn("matching", F.count("*").over(along.rangeBetween(0, WINDOW - 1)))
-    exact = F.col("matching") == F.least(F.col("length"), F.lit(WINDOW))
-    judged = ahead.withColumn("hit", F.max(exact).over(along.rangeBetween(1 - WINDOW, 0)))
-    near = exact | ((F.col("length") >= WINDOW) & (F.col("matching") >= NEAR))
-    of_doc = stored(judged.groupBy(F.col("doc").alias("found_in")).agg(
-        F.count_distinct(F.when(F.col("hit"), F.col("at"))).alias("n_hit"),
-        F.array_sort(F.collect_set(F.when(F.col("hit"), F.col("item.id")))).alias("items"),
-        F.array_sort(F.collect_set(F.when(near, F.col("item.id")))).alias("near_items")), "passages")
+    anchors = stored(_anchors(sought, index), "anchors")
+    places = _alignments(anchors, index).join(sought, "item").groupBy(F.col("doc").alias("found_in")).agg(
+        F.collect_list(F.struct(F.col("item.id").alias("id"), "words", "shift")).alias("places"))
+    beside = rows.withColumn("n_words", _count_words(F.col("text"))).join(
+        places.hint("shuffle_hash"), F.col("doc") == F.col("found_in"), "left")
+    # One lambda variable holds the split text, which is then split only once.
+    found = F.when(F.col("places").isNotNull(), F.transform(
+        F.array(_split(F.col("text"))), lambda words: _compared(words, F.col("places")))[0])
+
+    def ids(which) -> Column:
+        return F.array_sort(F.array_distinct(F.transform(F.filter("found", which), lambda x: x["id"])))
 
     none = F.array().cast("array<string>")
-    return rows.withColumn("n_words", _count_words(F.col("text"))).join(
-        of_doc, F.col("doc") == F.col("found_in"), "left").select(
-        "row", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
-        F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items"))
+    n_hit = F.size(F.array_distinct(F.flatten(F.transform("found", lambda x: x["hit"]))))
+    return beside.select("row", "n_words", found.alias("found")).select(
+        "row", "n_words", F.when(F.col("found").isNull(), 0).otherwise(n_hit).cast("bigint").alias("n_hit"),
+        F.coalesce(ids(lambda x: F.size(x["hit"]) > 0), none).alias("items"), F.coalesce(ids(lambda x: x["near"]), none).alias("near_items"))

@@ -118,6 +118,13 @@ def test_benchmark_windows_are_found_word_by_word(spark, documents, empty, rows)
     assert leak_index.find_passages(documents, spark.createDataFrame([], "item_id string, text string")).where("n_hit > 0").count() == 0
 
 
+def test_what_grows_with_documents_is_not_broadcast(spark, documents, capsys):
+    items = spark.createDataFrame([("short", "mill stone")], "item_id string, text string")
+    leak_index.find_passages(documents, items).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "found_in" in line]
+    assert len(joins) == 1 and "ShuffledHashJoin" in joins[0]
+
+
 def test_repeated_runs_of_sentences_go_however_short(spark):
     rng = np.random.default_rng(8)
     sentences = [" ".join("".join(rng.choice(list("abcdeiou"), 6)) for _ in range(6)) + "." for _ in range(25)]
