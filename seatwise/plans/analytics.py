@@ -9,25 +9,25 @@ from pyspark.sql import functions as F
 
 from seatwise.functions import day_number, from_day_number, open_end_date, upper_trim
 from seatwise.operators import intervals
-from seatwise.operators.measures import MEASURES, approx_headcount, seat_measures
+from seatwise.operators.measures import approx_headcount, seat_measures, seat_measures_by_value
 from seatwise.plans.model import WorkforceModel
 
 
 def measures(model: WorkforceModel, by: list[str]) -> DataFrame:
     """The four measures sliced by position or employee columns."""
-    return seat_measures(model.measure_rows, by)
+    return seat_measures(model.measure_rows(*by), by)
 
 
 def measures_by_change_type(model: WorkforceModel) -> DataFrame:
-    return seat_measures(model.measure_rows_by_event("change_type_sk"), ["change_type_sk"])
+    return seat_measures_by_value(model.measure_rows(), model.fact, "change_type_sk")
 
 
 def measures_over_time(model: WorkforceModel, grain: str = "month") -> DataFrame:
     """Measures bucketed by ``grain`` (week, month, quarter, year) of the
     seat's hire-event dates; NULL dates form their own bucket."""
     column = f"{grain}_start"
-    rows = model.measure_rows_by_event(column, F.date_trunc(grain, "effective_date").cast("date"))
-    return seat_measures(rows, [column]).select(column, *MEASURES)
+    buckets = model.fact.select("position_id", F.date_trunc(grain, "effective_date").cast("date").alias(column))
+    return seat_measures_by_value(model.measure_rows(), buckets, column)
 
 
 def measures_by_month(model: WorkforceModel) -> DataFrame:
@@ -45,14 +45,13 @@ def position_event_summary(model: WorkforceModel) -> DataFrame:
     Occupants and events are aggregated per seat before they meet, so the
     result grows with seats and events and not with their product.
     """
-    rows = model.measure_rows
-    people = rows.groupBy(F.col("position_id").alias("seat")).agg(
+    people = model.measure_rows().groupBy(F.col("position_id").alias("seat")).agg(
         F.count_distinct("employee_id").alias("occupants"),
         F.coalesce(F.max("is_overlap"), F.lit(False)).alias("double_filled"),
         F.max(F.col("employee_id").isNull()).alias("vacant"),
     )
     events = model.fact.groupBy("position_id", "change_type_sk", "effective_date").agg(F.count("*").alias("events"))
-    seats = rows.select("position_id", "position_title", "department_id", "cost_center").distinct()
+    seats = model.dim_position.where(F.col("is_current")).select("position_id", "position_title", "department_id", "cost_center").distinct()
     return seats.join(events, "position_id", "left").join(people, F.col("position_id").eqNullSafe(F.col("seat"))).select(
         "position_id", "position_title", "department_id", "cost_center", "change_type_sk", "effective_date",
         F.coalesce("events", F.lit(0)).cast("bigint").alias("events"), "occupants", "double_filled", "vacant",

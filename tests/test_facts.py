@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from seatwise.operators.measures import approx_headcount
+from seatwise.operators.measures import approx_headcount, seat_measures_by_value
 from seatwise.plans.warehouse import fact_position_occupancy_event
 from seatwise.sources.store import TableStore
 
@@ -47,3 +47,16 @@ def test_second_load_leaves_earlier_files_alone(spark, tmp_path):
     assert opened and not opened & {str(f) for f in earlier}
     after = store.upsert("t", spark.createDataFrame([("a", 3)], "k string, v int"), "k")
     assert {tuple(r) for r in after.collect()} == {("a", 3), ("b", 2), ("c", None)}
+
+
+def test_pooled_seat_counts_once_in_each_of_many_months(spark):
+    people = spark.range(500).selectExpr("'pool' as position_id", "concat('E', id) as employee_id", "true as is_overlap")
+    alone = spark.createDataFrame([("desk", "E1", False), ("empty", None, None), (None, "X", False)],
+                                  "position_id string, employee_id string, is_overlap boolean")
+    months = spark.range(200).selectExpr("'pool' as position_id", "add_months(date'2010-01-01', int(id)) as month").union(
+        spark.sql("select 'desk', date'2010-03-01' union all select 'pool', null"))
+    found = seat_measures_by_value(people.union(alone), months, "month")
+    rows = {str(r.month): tuple(r)[1:] for r in found.collect()}
+    assert len(rows) == 201 and rows.pop("2010-03-01") == (500, 1, 0, 2)
+    assert rows.pop("None") == (501, 1, 1, 2)
+    assert set(rows.values()) == {(500, 1, 0, 1)}
