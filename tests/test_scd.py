@@ -113,6 +113,20 @@ def test_replay_is_order_independent_and_repeatable(spark):
     assert len(scd.POSITION_SPEC.columns) == len(POSITION_COLUMNS)
 
 
+def test_entities_share_batches_and_a_long_history_spans_several(spark, monkeypatch):
+    monkeypatch.setattr(scd, "_BATCH_ROWS", 7)
+    dim = initial(spark, [(f"P{i:03d}", "T0") for i in range(60)])
+    reqs = [(f"R{i:03d}", "UPDATE", f"P{i:03d}", D(2026, 1, 1), {"position_title": f"T{i}"}) for i in range(60)]
+    reqs += [(f"L{i:03d}", "UPDATE", "P007", D(2026, 2, 1) + dt.timedelta(days=i), {"position_title": f"L{i}"}) for i in range(40)]
+    versions, outcome = run(spark, dim, reqs)
+    assert len(versions) == 60 * 2 + 40 and set(outcome.values()) == {"applied"} and len(outcome) == 100
+    assert [v[1] for v in versions if v[4]] == ["L39" if i == 7 else f"T{i}" for i in range(60)]
+    # A data frame for every entity would cost far more than its replay.
+    requests = spark.createDataFrame([("R1", "POSITION", "UPDATE", "P001", D(2026, 5, 1), {})], REQ_SCHEMA)
+    plan = scd.replay_type2(scd.POSITION_SPEC, dim, requests)[0]._jdf.queryExecution().toString()
+    assert "MapInArrow" in plan and "FlatMapGroupsInPandas" not in plan
+
+
 def test_department_type1_changes(spark):
     dim = spark.createDataFrame(
         [("D1", "D1", "Ops", "North", "Lee", True), ("D2", "D2", "Sales", None, None, False)],
