@@ -6,9 +6,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from seatwise.llm import collocations, leak_index, repeated_spans, source_audit
+from seatwise.llm.textscan import scan_words
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n int, term string, words string"  # names that clash with results
 
@@ -69,6 +71,14 @@ def test_sources_are_compared_on_all_kept_terms(documents, empty, rows):
     assert source_audit.compare_sources(empty).count() == 0
 
 
+def test_windows_of_one_frequent_word_are_dealt_to_all_segments():
+    words = scan_words(pa.array([" ".join(f"w{i}" for i in range(200))])).hashes
+    windows = np.array([[1, a, b, 0, 0] for a in range(2, 200) for b in (0, 5, 9)])
+    sizes = np.bincount(collocations._dealt(words, windows, 8), minlength=8)
+    assert sizes.sum() == len(windows) and sizes.max() < 2 * len(windows) / 8
+    assert len(collocations._dealt(words, windows[:0], 8)) == 0
+
+
 def test_collocations_match_plain_counting(documents, empty, rows):
     counts, total = defaultdict(Counter), Counter()
     for _, text, lang, _ in rows:
