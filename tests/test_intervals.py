@@ -5,6 +5,7 @@ import random
 import statistics
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from seatwise.operators import intervals
@@ -79,6 +80,24 @@ def test_overlap_matches_pairwise_definition(spark):
             assert got[row] == {w}, (seed, row)
 
 
+@pytest.mark.parametrize("few", [0, 10**6])
+def test_pooled_and_ordinary_seats_follow_the_same_rule(spark, monkeypatch, few):
+    monkeypatch.setattr(intervals, "_FEW", few)
+    rows = random_rows(7)
+    df = spark.createDataFrame(rows, "position_id string, employee_id string, assignment_start date, assignment_end_date date")
+    ordinary, pooled, seatless = (part.collect() for part in intervals.overlap_parts(df))
+    assert (len(ordinary), len(pooled))[few == 0] == len(rows) - len(seatless)
+    flags = {tuple(r)[:4]: r.is_overlap for r in ordinary + pooled + seatless}
+    assert [flags[row] for row in rows] == brute_overlap(rows)
+
+
+def test_ordinary_seats_are_shuffled_once(spark):
+    df = spark.createDataFrame(random_rows(1), "position_id string, employee_id string, assignment_start date, assignment_end_date date")
+    stays = intervals.overlap_parts(df)[0].groupBy("position_id", "employee_id").agg(F.max("is_overlap"))
+    plan = stays._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # one of them counts the rows of each seat
+
+
 def _usable(spark, rows):
     df = spark.createDataFrame(
         [(m, None, g, None, "D1" if g != "P3" else None, None, s, "" if e == OPEN else e.isoformat()) for g, m, s, e in rows],
