@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from seatwise.plans import maintenance
+from seatwise.plans import maintenance, requests
 from seatwise import jobs
 from seatwise.operators import quality
 from seatwise.plans.maintenance import Maintenance
@@ -67,3 +67,10 @@ def test_history_of_entities_awaiting_approval(spark):
         "entity_type string, entity_id string, version_no int")
     found = maintenance.history_of(history, maintenance.awaiting_approval(requests)).collect()
     assert sorted(tuple(r) for r in found) == [("POSITION", "P1", n, 2, dt.date(2026, 5, 1)) for n in (1, 2)]
+
+
+def test_requests_are_folded_once_for_all_dimensions(spark, small_dir):
+    mt = Maintenance(WorkforceModel(RawTables(spark, small_dir)))
+    assert mt.folded.storageLevel.useMemory and mt.folded.storageLevel.useDisk
+    folded = requests.pivot_entity_request_fields(mt.raw.entity_requests)
+    assert folded._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
