@@ -8,6 +8,8 @@
 They are distinct counts, so every slice is recomputed from rows and never
 summed from finer slices. Each row counts for its seat and for its employee, so
 one aggregation per group and id serves all four, without an ``Expand`` for each.
+Hardly any rows have a person in common before they are shuffled, so they are
+dealt out first and aggregated once, in tasks that are small enough for memory.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ MEASURES = ["total_headcount", "double_filled", "vacant_seats", "total_positions
 
 #: Values that share one number in :func:`seat_measures_by_value`.
 _BITS = 63
+#: Tasks that share the occupants of one seat in :func:`seat_measures`.
+_SHARES = 4
 
 
 def _seat_counts() -> list:
@@ -36,13 +40,17 @@ def seat_measures(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``rows`` needs ``position_id``, ``employee_id`` and ``is_overlap``. With
     no ``by`` the result is exactly one row.
     """
-    text = F.lit(None).cast("string")
-    seat = F.struct(F.col("position_id").alias("position_id"), text.alias("person"),
-                    F.coalesce("is_overlap", F.lit(False)).alias("overlap"), F.col("employee_id").isNull().alias("vacant"))
-    person = F.struct(text.alias("position_id"), F.col("employee_id").alias("person"), F.lit(False).alias("overlap"), F.lit(False).alias("vacant"))
-    found = rows.select(*by, F.inline(F.array(seat, person))).groupBy(*by, "position_id", "person").agg(
+    text, no, all_of_it = F.lit(None).cast("string"), F.lit(False), F.lit(0).cast("bigint")
+    seat = F.struct(F.col("position_id").alias("position_id"), text.alias("person"), F.pmod(F.xxhash64("employee_id"), F.lit(_SHARES)).alias("share"),
+                    F.coalesce("is_overlap", no).alias("overlap"), F.col("employee_id").isNull().alias("vacant"))
+    person = F.struct(text.alias("position_id"), F.col("employee_id").alias("person"), all_of_it.alias("share"), no.alias("overlap"), no.alias("vacant"))
+    ids = [*by, "position_id", "person", "share"]
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = rows.select(*by, F.inline(F.array(seat, person))).repartition(tasks, *ids).groupBy(*ids).agg(
         F.max("overlap").alias("overlap"), F.max("vacant").alias("vacant"))
-    return found.groupBy(*by).agg(F.count("person").alias("total_headcount"), *_seat_counts())
+    seats = found.groupBy(*by, "position_id").agg(
+        F.count("person").alias("people"), F.max("overlap").alias("overlap"), F.max("vacant").alias("vacant"))
+    return seats.groupBy(*by).agg(F.coalesce(F.sum("people"), F.lit(0)).cast("bigint").alias("total_headcount"), *_seat_counts())
 
 
 def seat_measures_by_value(rows: DataFrame, values: DataFrame, column: str) -> DataFrame:

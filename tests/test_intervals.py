@@ -120,6 +120,24 @@ def brute_days(rows, limit):
     return cover
 
 
+def test_ordinary_seats_keep_their_number_of_tasks(spark):
+    """Few bytes after compression are no reason to compare all seats in one task."""
+    stays = spark.range(400).select(
+        F.concat(F.lit("P"), F.col("id") % 100).alias("position_id"), F.concat(F.lit("E"), "id").alias("employee_id"),
+        F.lit(dt.date(2024, 1, 1)).alias("assignment_start"), F.lit(dt.date(2024, 2, 1)).alias("assignment_end_date"))
+    ordinary = intervals.overlap_parts(stays)[0]
+    assert ordinary.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_measures_count_a_shared_seat_once(spark):
+    """Also when its occupants are dealt out to several tasks."""
+    rows = spark.range(300).select(
+        F.when(F.col("id") % 3 == 0, "P2").otherwise("P1").alias("position_id"), F.concat(F.lit("E"), F.col("id") % 50).alias("employee_id"),
+        (F.col("id") == 1).alias("is_overlap"))
+    assert tuple(seat_measures(rows).first()) == (50, 1, 0, 2)
+    assert tuple(seat_measures(rows.limit(0)).first()) == (0, 0, 0, 0)
+
+
 def test_double_fill_days_matches_day_by_day(spark):
     rows = random_rows(7)
     limit = D(2024, 4, 15)
